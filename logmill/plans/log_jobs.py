@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from logmill.functions import TIME_KEY_FORMATS, time_key
 from logmill.functions.render import space_message
 from logmill.operators import aggregates as agg
+from logmill.plans import sql_parts as _sql
 from logmill.operators import callbacks, ranking, weblogs
 from logmill.session import run_dir, use_utc
 from logmill.sinks import tables as keyed
@@ -210,3 +211,65 @@ def scan_log_lines_glob(spark: SparkSession, folder: str,
                         glob: str = "weblogs/dt=2024-03-1*/*.log") -> DataFrame:
     """Lines of only the files whose whole path matches ``glob``."""
     return filter_glob(_lines(spark, folder), glob).select("file_name", "line_no", "value")
+
+
+# ---- reference SQL (DuckDB) over the same tables --------------------------
+
+
+_VALID = _sql.valid_lines("log_lines", "file_name, line_no")
+_HOURLY = f"""SELECT {_sql.hour_key('event_ts')} AS hour_key, count(*) AS event_count
+FROM {_VALID} GROUP BY 1"""
+
+LINES_AND_VALID_EVENTS_SQL = f"""SELECT count(*) AS lines,
+  count(*) FILTER (WHERE reason = 'ok') AS valid_events
+FROM {_sql.classified_lines('log_lines', 'file_name')}"""
+
+LINES_AND_VALID_EVENTS_PER_FILE_SQL = f"""SELECT file_name, count(*) AS lines,
+  count(*) FILTER (WHERE reason = 'ok') AS valid_events
+FROM {_sql.classified_lines('log_lines', 'file_name')} GROUP BY file_name"""
+
+LINES_PER_REJECT_REASON_SQL = f"""SELECT reason, count(*) AS lines
+FROM {_sql.classified_lines('log_lines', 'file_name')} GROUP BY reason"""
+
+DISTINCT_HOUR_URLS_SQL = f"SELECT DISTINCT {_sql.hour_key('event_ts')} AS hour_key, url FROM {_VALID}"
+
+HITS_PER_URL_SQL = f"SELECT url, count(*) AS hits FROM {_VALID} GROUP BY url"
+
+TOP_FIVE_URLS_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY hits DESC, url DESC) AS INTEGER) AS rank,
+  url, hits FROM ({HITS_PER_URL_SQL}) ORDER BY rank LIMIT 5"""
+
+FIRST_TWENTY_LINES_SQL = """SELECT file_name, line_no, value FROM log_lines
+ORDER BY file_name, line_no LIMIT 20"""
+
+HOURLY_EVENT_COUNTS_SQL = _HOURLY
+
+HOURLY_COUNTS_FROM_FILE_PARTIALS_SQL = f"""SELECT hour_key, CAST(sum(n) AS BIGINT) AS event_count
+FROM (SELECT file_name, {_sql.hour_key('event_ts')} AS hour_key, count(*) AS n
+      FROM {_VALID} GROUP BY 1, 2) GROUP BY hour_key"""
+
+LINE_COUNTER_SQL = "SELECT 'counts' AS name, 'total' AS field, count(*) AS value FROM log_lines"
+
+TYPED_LOG_EVENTS_SQL = f"""SELECT file_name, line_no, uuid, event_ts, url, user_id, country,
+  ua_browser, ua_os, response_code, ttfb FROM {_VALID}"""
+
+EVENT_TIME_KEYS_SQL = f"""SELECT file_name, line_no, event_ts,
+  strftime(event_ts, '%Y-%m-%d:%H') AS hour_colon, strftime(event_ts, '%y-%m-%d %H') AS hour_short,
+  strftime(event_ts, '%Y-%m-%dT%H') AS hour_t, strftime(event_ts, '%Y-%m-%d %H') AS hour_space,
+  strftime(event_ts, '%Y%m%d_%H') AS hour_compact, strftime(event_ts, '%y-%m-%d') AS day_short
+FROM {_VALID}"""
+
+URL_KEYS_SQL = f"""SELECT file_name, line_no, substr(url, 21, 7) AS short_key,
+  strftime(event_ts, '%Y-%m-%d %H') || ':' || url AS hour_url,
+  split_part(strftime(event_ts, '%Y-%m-%d %H') || ':' || url, ':', 1) AS recovered_hour
+FROM {_VALID}"""
+
+SHORT_URL_KEYS_SQL = f"SELECT file_name, line_no, substr(url, 21, 7) AS short_key FROM {_VALID}"
+
+RESULT_PAIRS_SQL = f"""SELECT 'tab' AS style, hour_key AS key, event_count AS n FROM ({_HOURLY})
+UNION ALL SELECT 'tuple', hour_key, event_count FROM ({_HOURLY})"""
+
+SPACE_ROUND_TRIP_SQL = f"""SELECT file_name, line_no, uuid, event_ts, url, user_id, country,
+  ua_browser, ua_os, response_code, round(ttfb, 4) AS ttfb FROM {_VALID}"""
+
+GLOB_LINES_SQL = r"""SELECT file_name, line_no, value FROM log_lines
+WHERE regexp_full_match(file_name, 'weblogs/dt=2024-03-1[^/]*/[^/]*\.log')"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from logmill.functions import iso_instant
 from logmill.operators import aggregates as agg
+from logmill.plans import sql_parts as _sql
 from logmill.operators import weblogs
 from logmill.session import run_dir, use_utc
 from logmill.sinks import tables as keyed
@@ -80,3 +81,30 @@ def hourly_prefix_counts_to_text(spark: SparkSession, folder: str, out: str | No
     stored = result.sparkSession.read.parquet(out + "_table")
     write_lines(stored, "line", out)
     return stored
+
+
+# ---- reference SQL (DuckDB) over the same tables --------------------------
+
+
+_TYPED_RECORDS = f"""(SELECT *, CASE WHEN event_ts IS NULL THEN 'bad_time'
+    WHEN response_code IS NULL THEN 'bad_code' WHEN ttfb IS NULL THEN 'bad_ttfb' ELSE 'ok' END AS reason
+  FROM (SELECT url, {_sql.iso_instant('"timestamp"')} AS event_ts,
+               {_sql.base10_int('code')} AS response_code, {_sql.finite_decimal('ttfb')} AS ttfb
+        FROM log_records))"""
+
+RECORDS_PER_REJECT_REASON_SQL = f"SELECT reason, count(*) AS records FROM {_TYPED_RECORDS} GROUP BY reason"
+
+NORMALIZED_EVENT_TIMES_SQL = f"""SELECT "timestamp" AS raw_ts, {_sql.iso_instant('"timestamp"')} AS event_ts
+FROM log_records"""
+
+HOURLY_UNIQUE_URLS_SQL = f"""SELECT {_sql.hour_key('event_ts', '%Y-%m-%d %H')} AS datetime_hour,
+  CAST(count(DISTINCT url) AS INTEGER) AS count_unique_url
+FROM {_TYPED_RECORDS} WHERE reason = 'ok' GROUP BY 1"""
+
+HOURLY_UNIQUE_URL_CELLS_SQL = f"""SELECT {_sql.hour_key('event_ts')} AS row_key, 'url' AS family,
+  'count' AS qualifier, CAST(count(DISTINCT url) AS VARCHAR) AS value
+FROM {_TYPED_RECORDS} WHERE reason = 'ok' GROUP BY 1"""
+
+HOURLY_PREFIX_COUNTS_SQL = """SELECT substr("timestamp", 1, 13) AS hour_prefix, count(*) AS event_count,
+  '(' || substr("timestamp", 1, 13) || ',' || CAST(count(*) AS VARCHAR) || ')' AS line
+FROM log_records GROUP BY 1"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmill.operators import access, aggregates as agg, readings, reviews, traffic
+from logmill.plans import sql_parts as _sql
 from logmill.session import run_dir, use_utc
 from logmill.sinks import tables as keyed
 from logmill.sinks.text import tsv_line, write_lines
@@ -117,3 +118,111 @@ def ingest_access_lines(spark: SparkSession, folder: str, out: str | None = None
 def access_hits_per_path(spark: SparkSession, folder: str) -> DataFrame:
     """Requests and summed response bytes per requested path."""
     return access.hits_per_path(access.access_from_lines(_table(spark, folder, "access_lines")))
+
+
+# ---- reference SQL (DuckDB) over the same tables --------------------------
+
+_READING_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z"
+_READINGS = f"""(SELECT *, CASE WHEN _line = '' THEN 'empty' WHEN len(_f) < 3 THEN 'short'
+    WHEN ts IS NULL THEN 'bad_time' WHEN temp IS NULL THEN 'bad_temp' ELSE 'ok' END AS reason
+  FROM (SELECT file_name, line_no, _line, _f, _f[1] AS uuid,
+               {_sql.iso_instant('_f[2]', _READING_TIME)} AS ts, {_sql.finite_decimal('_f[3]')} AS temp
+        FROM (SELECT *, string_split(_line, ',') AS _f
+              FROM (SELECT file_name, line_no,
+                           regexp_replace(value, '^[ \\t\\n\\v\\f\\r]+|[ \\t\\n\\v\\f\\r]+$', '', 'g') AS _line
+                    FROM reading_lines))))"""
+
+TYPED_READINGS_SQL = f"SELECT file_name, line_no, uuid, ts, temp FROM {_READINGS} WHERE reason = 'ok'"
+
+READING_LINES_PER_REASON_SQL = f"SELECT reason, count(*) AS lines FROM {_READINGS} GROUP BY reason"
+
+DAILY_MAX_TEMPERATURE_SQL = f"""SELECT strftime(date_trunc('day', ts), '%y-%m-%d') AS day_key,
+  max(temp) AS max_temp FROM {_READINGS} WHERE reason = 'ok' GROUP BY 1"""
+
+_QUOTED = '^"((?:[^"]|"")*)"(,|$)'
+
+
+def _csv_first(x: str) -> tuple[str, str]:
+    value = (f"""(CASE WHEN regexp_matches({x}, '{_QUOTED}')
+        THEN replace(regexp_extract({x}, '{_QUOTED}', 1), '""', '"')
+        ELSE regexp_extract({x}, '^([^,]*)', 1) END)""")
+    raw_len = (f"""(CASE WHEN regexp_matches({x}, '{_QUOTED}')
+        THEN length(regexp_extract({x}, '{_QUOTED}', 1)) + 2
+        ELSE length(regexp_extract({x}, '^([^,]*)', 1)) END)""")
+    return value, raw_len
+
+
+_R1, _N1 = _csv_first("value")
+_R2, _ = _csv_first("_rest")
+REVIEW_FIELDS_SQL = f"""SELECT file_name, line_no, review,
+  CASE WHEN _rest IS NOT NULL THEN {_R2} END AS rating
+FROM (SELECT file_name, line_no, {_R1} AS review,
+        CASE WHEN substr(value, {_N1} + 1, 1) = ',' THEN substr(value, {_N1} + 2) END AS _rest
+      FROM review_lines WHERE line_no > 1)"""
+
+REVIEWS_PER_RATING_SQL = f"SELECT rating, count(*) AS reviews FROM ({REVIEW_FIELDS_SQL}) GROUP BY rating"
+
+CURRENT_PAYMENTS_SQL = """SELECT name, CAST(dt AS TIMESTAMP) AS dt, uuid, amt FROM (
+  SELECT *, row_number() OVER (PARTITION BY name, dt, uuid ORDER BY write_id DESC) AS _rn
+  FROM payment_writes) WHERE _rn = 1"""
+
+PAYMENTS_PER_NAME_DAY_SQL = f"""SELECT name, dt, CAST(sum(amt) AS DECIMAL(28,2)) AS total_amt
+FROM ({CURRENT_PAYMENTS_SQL}) GROUP BY name, dt"""
+
+LOADED_TRAFFIC_SQL = f"""SELECT clock, node_id, bits_sent, bits_received FROM (
+  SELECT len(_f) AS n,
+    CASE WHEN regexp_full_match(_f[1], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+         THEN try_strptime(_f[1], '%Y-%m-%d %H:%M:%S') END AS clock,
+    _f[2] AS node_id, {_sql.base10_int('_f[3]', 'BIGINT')} AS bits_sent,
+    {_sql.base10_int('_f[4]', 'BIGINT')} AS bits_received
+  FROM (SELECT string_split(value, ',') AS _f FROM traffic_lines))
+WHERE n = 4 AND clock IS NOT NULL AND bits_sent IS NOT NULL AND bits_received IS NOT NULL"""
+
+_ACC_COMMON = r'(\S+) (\S+) (\S+) \[([^\]]*)\] "([^"]*)" ([+-]?[0-9]+) (-|[0-9]+)'
+_ACC_COMBINED = _ACC_COMMON + r' "([^"]*)" "([^"]*)"'
+_ACC_IO = _ACC_COMBINED + r" (-|[0-9]+) (-|[0-9]+)"
+
+
+def _g(i: int) -> str:
+    return f"regexp_extract(value, '^{_ACC_IO}$', {i})"
+
+
+def _tail(i: int) -> str:
+    return f"regexp_extract(value, ' (-|[0-9]+) (-|[0-9]+)$', {i})"
+
+
+def _gc(i: int) -> str:
+    return f"regexp_extract(value, '^{_ACC_COMBINED}$', {i})"
+
+
+def _gm(i: int) -> str:
+    return f"regexp_extract(value, '^{_ACC_COMMON}$', {i})"
+
+
+def _pick(i: int) -> str:
+    return f"(CASE fmt WHEN 'combinedio' THEN {_g(i)} WHEN 'combined' THEN {_gc(i)} ELSE {_gm(i)} END)"
+
+
+def _nd(x: str) -> str:
+    return f"NULLIF({x}, '-')"
+
+
+TYPED_ACCESS_LINES_SQL = f"""SELECT * FROM (
+  SELECT file_name, line_no, fmt, {_nd(_pick(1))} AS host, {_nd(_pick(2))} AS ident,
+    {_nd(_pick(3))} AS user_name,
+    CAST(try_strptime({_pick(4)}, '%d/%b/%Y:%H:%M:%S %z') AS TIMESTAMP) AS ts,
+    {_pick(5)} AS request, TRY_CAST({_pick(6)} AS INTEGER) AS status,
+    TRY_CAST({_nd(_pick(7))} AS BIGINT) AS bytes,
+    CASE WHEN fmt <> 'common' THEN {_nd(_pick(8))} END AS referer,
+    CASE WHEN fmt <> 'common' THEN {_nd(_pick(9))} END AS agent,
+    CASE WHEN fmt = 'combinedio' THEN TRY_CAST({_nd(_tail(1))} AS BIGINT) END AS bytes_in,
+    CASE WHEN fmt = 'combinedio' THEN TRY_CAST({_nd(_tail(2))} AS BIGINT) END AS bytes_out
+  FROM (SELECT *, CASE WHEN regexp_full_match(value, '{_ACC_IO}') THEN 'combinedio'
+                       WHEN regexp_full_match(value, '{_ACC_COMBINED}') THEN 'combined'
+                       WHEN regexp_full_match(value, '{_ACC_COMMON}') THEN 'common' END AS fmt
+        FROM access_lines))
+WHERE fmt IS NOT NULL AND ts IS NOT NULL AND status IS NOT NULL"""
+
+ACCESS_HITS_PER_PATH_SQL = f"""SELECT string_split(request, ' ')[2] AS path, count(*) AS hits,
+  CAST(sum(bytes) AS BIGINT) AS total_bytes
+FROM ({TYPED_ACCESS_LINES_SQL}) WHERE len(string_split(request, ' ')) >= 2 GROUP BY 1"""

@@ -102,3 +102,33 @@ def pipe_map_reduce_word_count(spark: SparkSession, folder: str) -> DataFrame:
 def line_counts_per_text_file(spark: SparkSession, folder: str) -> DataFrame:
     """Lines and empty lines per text file."""
     return words.line_counts(_text(spark, folder))
+
+
+# ---- reference SQL (DuckDB) over the same tables --------------------------
+
+_WS = r"[ \t\n\v\f\r]+"
+
+WHITESPACE_WORD_COUNTS_SQL = f"""SELECT word, count(*) AS count FROM (
+  SELECT unnest(regexp_split_to_array(value, '{_WS}')) AS word FROM text_lines)
+WHERE word <> '' GROUP BY word"""
+
+SINGLE_SPACE_TOKEN_COUNTS_SQL = """SELECT word, count(*) AS count FROM (
+  SELECT unnest(string_split(value, ' ')) AS word FROM text_lines) GROUP BY word"""
+
+NORMALIZED_WORD_COUNTS_SQL = """SELECT word, count(*) AS count FROM (
+  SELECT unnest(regexp_split_to_array(lower(value), '[^A-Za-z0-9_]+')) AS word FROM text_lines)
+WHERE word <> '' GROUP BY word"""
+
+TOP_TEN_WORDS_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY count DESC, word DESC) AS INTEGER) AS rank,
+  word, count FROM ({WHITESPACE_WORD_COUNTS_SQL}) ORDER BY rank LIMIT 10"""
+
+SORTED_WORD_POSITIONS_SQL = f"""SELECT row_number() OVER (ORDER BY word) AS pos, word, count
+FROM ({WHITESPACE_WORD_COUNTS_SQL})"""
+
+WORD_POSITIONS_SQL = f"""SELECT file_name, line_no, CAST(unnest(generate_series(1, len(_t))) AS INTEGER) AS pos,
+  unnest(_t) AS token
+FROM (SELECT file_name, line_no,
+        list_filter(regexp_split_to_array(value, '{_WS}'), lambda x: x <> '') AS _t FROM text_lines)"""
+
+LINE_COUNTS_PER_FILE_SQL = """SELECT file_name, count(*) AS lines,
+  count(*) FILTER (WHERE value = '') AS empty_lines FROM text_lines GROUP BY file_name"""
