@@ -19,6 +19,7 @@ from logmill.operators import callbacks, ranking, weblogs
 from logmill.session import run_dir, use_utc
 from logmill.sinks import tables as keyed
 from logmill.sinks.text import tsv_line, tuple_line, write_lines
+from logmill.sinks.topics import write_topic
 from logmill.sources.files import filter_glob
 from logmill.sources.tables import read_table
 
@@ -207,6 +208,19 @@ def space_log_round_trip(spark: SparkSession, folder: str) -> DataFrame:
                                                       *weblogs.EVENT_COLUMNS)
 
 
+def publish_log_files_to_topic(spark: SparkSession, folder: str, location: str | None = None,
+                               topic: str = "weblogs-text", fmt: str = "parquet") -> DataFrame:
+    """Backfill stored log files into a topic: one space-separated message per
+    valid line, no key.  Returns the published message values."""
+    location = location or f"{run_dir(spark, 'publish_log_files')}/topic"
+    messages = _events(spark, folder, keep=()).select(
+        F.lit(None).cast("binary").alias("key"), space_message().cast("binary").alias("value"))
+    write_topic(messages, location, topic, fmt)
+    if fmt == "kafka":
+        return messages.select(F.decode("value", "UTF-8").alias("value"))
+    return spark.read.parquet(location).select(F.decode("value", "UTF-8").alias("value"))
+
+
 def scan_log_lines_glob(spark: SparkSession, folder: str,
                         glob: str = "weblogs/dt=2024-03-1*/*.log") -> DataFrame:
     """Lines of only the files whose whole path matches ``glob``."""
@@ -273,3 +287,7 @@ SPACE_ROUND_TRIP_SQL = f"""SELECT file_name, line_no, uuid, event_ts, url, user_
 
 GLOB_LINES_SQL = r"""SELECT file_name, line_no, value FROM log_lines
 WHERE regexp_full_match(file_name, 'weblogs/dt=2024-03-1[^/]*/[^/]*\.log')"""
+
+PUBLISHED_SPACE_MESSAGES_SQL = f"""SELECT concat_ws(' ', uuid, strftime(event_ts, '%Y-%m-%dT%H:%M:%S.%fZ'),
+  url, user_id, country, ua_browser, ua_os, CAST(response_code AS VARCHAR), printf('%.4f', ttfb)) AS value
+FROM {_VALID}"""
