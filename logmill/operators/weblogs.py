@@ -84,7 +84,7 @@ def classify_space_messages(messages: DataFrame, topic: str | None = "weblogs-te
                             ) -> DataFrame:
     """Space-separated log messages: spaces become commas, then the line rules apply."""
     src = messages if topic is None else messages.where(F.col("topic") == topic)
-    text = src.withColumn("msg_ts", F.col("timestamp")) \
+    text = src.withColumn("msg_ts", F.col("timestamp").cast("timestamp")) \
               .withColumn("_text", F.translate(decode_value("value"), " ", ","))
     return parse_delimited(text, "_text", ",", keep=keep)
 

@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmill.operators import json_logs, weblogs
+from logmill.plans import log_jobs as _log
+from logmill.plans import message_jobs as _msg
+from logmill.plans import table_jobs as _tab
 from logmill.session import run_dir, use_utc
 from logmill.sinks.tables import latest_by_key
 from logmill.sources.tables import table_path
@@ -215,3 +218,52 @@ def stream_late_row_drops(spark: SparkSession, folder: str, work: str | None = N
                                         f"{work}/_checkpoint", size=size, delay=delay)
     report = jobs.late_row_report(query)
     return spark.createDataFrame(report, "batch_id bigint, input_rows bigint, dropped_rows bigint")
+
+
+# ---- reference SQL (DuckDB) for the final state of each stream -------------
+
+
+HOURLY_EVENT_COUNTS_SQL = _log.HOURLY_EVENT_COUNTS_SQL
+
+RUNNING_TOTAL_SQL = "SELECT 'counts' AS name, count(*) AS total FROM log_lines"
+
+PARTITION_COUNTS_SQL = """SELECT topic, "partition", count(*) AS messages FROM log_messages
+GROUP BY topic, "partition"
+UNION ALL SELECT NULL, NULL, count(*) FROM log_messages"""
+
+ALL_LINES_SQL = "SELECT file_name, line_no, value FROM log_lines"
+
+SHIPPED_LINES_SQL = """SELECT file_name, line_no, value FROM text_lines
+WHERE value <> '' AND octet_length(encode(value)) <= 1000000"""
+
+TYPED_SPACE_MESSAGES_SQL = _msg.TYPED_SPACE_MESSAGES_SQL
+
+CURRENT_PAYMENTS_SQL = _tab.CURRENT_PAYMENTS_SQL
+
+CLOSED_OS_WINDOWS_SQL = f"""WITH ev AS (SELECT msg_ts, ua_os FROM ({_msg.TYPED_SPACE_MESSAGES_SQL}))
+SELECT ua_os, time_bucket(INTERVAL 5 SECOND, msg_ts) AS window_start,
+  time_bucket(INTERVAL 5 SECOND, msg_ts) + INTERVAL 5 SECOND AS window_end, count(*) AS cnt,
+  '(' || ua_os || ',' || CAST(count(*) AS VARCHAR) || ')' AS message
+FROM ev GROUP BY 1, 2
+HAVING time_bucket(INTERVAL 5 SECOND, msg_ts) + INTERVAL 5 SECOND
+       <= (SELECT max(msg_ts) FROM ev) - INTERVAL 1 SECOND"""
+
+OS_MINUTE_COUNTS_SQL = f"""SELECT ua_os, time_bucket(INTERVAL 60 SECOND, event_ts) AS win_start,
+  time_bucket(INTERVAL 60 SECOND, event_ts) + INTERVAL 60 SECOND AS win_end, count(*) AS os_count
+FROM {_msg._JSON_TIMES} WHERE event_ts IS NOT NULL AND ua_os IS NOT NULL GROUP BY 1, 2"""
+
+OS_MINUTE_CHANGELOG_SQL = f"""SELECT ua_os, time_bucket(INTERVAL 60 SECOND, event_ts) AS win_start,
+  time_bucket(INTERVAL 60 SECOND, event_ts) + INTERVAL 60 SECOND AS win_end,
+  row_number() OVER (PARTITION BY ua_os, time_bucket(INTERVAL 60 SECOND, event_ts)) AS os_count
+FROM {_msg._JSON_TIMES} WHERE event_ts IS NOT NULL AND ua_os IS NOT NULL"""
+
+TYPED_JSON_EVENTS_SQL = f"""SELECT * FROM (SELECT
+  {_msg._json_str('uuid')} AS uuid, {_msg._json_time(_msg._json_str('eventTimestamp'))} AS event_ts,
+  {_msg._json_str('url')} AS url, {_msg._json_str('userId')} AS user_id,
+  {_msg._json_str('country')} AS country, {_msg._json_str('uaBrowser')} AS ua_browser,
+  {_msg._json_str('uaOs')} AS ua_os,
+  CASE WHEN json_type(v, '$.responseCode') IN ('UBIGINT', 'BIGINT')
+       THEN TRY_CAST(json_extract_string(v, '$.responseCode') AS INTEGER) END AS response_code,
+  CASE WHEN json_type(v, '$.ttfb') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+       THEN CAST(json_extract_string(v, '$.ttfb') AS DOUBLE) END AS ttfb
+  FROM {_msg._JSON_OBJECTS}) WHERE event_ts IS NOT NULL"""
