@@ -48,8 +48,14 @@ def latest_by_key(df: DataFrame, keys: list[str], values: list[str],
     """One row per key holding ``values`` from the row greatest in ``order``.
 
     ``max_by`` is a partial aggregate: each partition keeps one candidate per
-    key before the shuffle, so repeated writes of a hot key shrink early.
+    key before the shuffle, so repeated writes of a hot key shrink early.  A
+    single value ordered by a single column is aggregated as it is, which
+    keeps fixed-width values (numbers, decimals up to 18 digits) in hash
+    aggregation instead of a sort.
     """
+    if len(values) == 1 and len(order) == 1:
+        o = F.col(order[0]) if isinstance(order[0], str) else order[0]
+        return df.groupBy(*keys).agg(F.max_by(F.col(values[0]), o).alias(values[0]))
     ordering = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])
     picked = df.groupBy(*keys).agg(F.max_by(F.struct(*values), ordering).alias("_latest"))
     return picked.select(*keys, *[F.col(f"_latest.{v}").alias(v) for v in values])
