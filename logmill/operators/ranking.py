@@ -27,3 +27,12 @@ def first_n(df: DataFrame, n: int, order: list[str]) -> DataFrame:
     """The first ``n`` rows in ``order``; ``n == 0`` means all rows, sorted."""
     ordered = df.orderBy(*order)
     return ordered.limit(n) if n else ordered
+
+
+def sort_by_key(df: DataFrame, keys: list[str], within_partitions: bool = False) -> DataFrame:
+    """Sort by key text in byte (code-point) order.
+
+    ``within_partitions`` sorts each partition only, for sorted part files
+    after a range or hash partitioning by the same keys.
+    """
+    return df.sortWithinPartitions(*keys) if within_partitions else df.orderBy(*keys)

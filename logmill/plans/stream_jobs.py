@@ -112,15 +112,20 @@ def stream_typed_json_events(spark: SparkSession, folder: str, work: str | None
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """A typed event stream over the JSON topic, persisted as the named stream
     ``name``; a second stream reads it, and its rows are returned."""
+    if work is None:
+        # A fresh run starts a fresh named stream; the table is external, so
+        # dropping an earlier definition removes only its catalog entry.
+        spark.sql(f"DROP TABLE IF EXISTS `{name}`")
     work = _work(spark, "stream_typed_json", work)
     messages = topic_stream(spark, table_path(folder, "log_messages"),
                             max_files_per_trigger=max_files_per_trigger)
     typed = json_logs.typed_json_events(messages, keep=("topic", "partition", "offset"))
-    passing = typed.where(F.col("event_ts").isNotNull())
     to_files(typed.where(F.col("event_ts").isNull()).select("topic", "partition", "offset"),
              f"{work}/set_aside", f"{work}/_checkpoint_set_aside")
-    jobs.derived_stream(passing.select(*weblogs.EVENT_COLUMNS), name, f"{work}/{name}",
-                        f"{work}/_checkpoint_{name}")
+    declared = jobs.stream_select(
+        typed, f"{name}_source",
+        f"SELECT {', '.join(weblogs.EVENT_COLUMNS)} FROM `{name}_source` WHERE event_ts IS NOT NULL")
+    jobs.derived_stream(declared, name, f"{work}/{name}", f"{work}/_checkpoint_{name}")
     to_files(spark.readStream.table(name), f"{work}/second_hop", f"{work}/_checkpoint_hop")
     return spark.read.parquet(f"{work}/second_hop")
 

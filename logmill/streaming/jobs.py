@@ -282,6 +282,15 @@ def late_row_report(query: StreamingQuery) -> list[tuple[int, int, int]]:
     return out
 
 
+def stream_select(stream: DataFrame, view: str, query: str | None = None) -> DataFrame:
+    """Name a typed stream as a view and select from it with Spark SQL.
+
+    Without ``query`` every arriving row is emitted (``SELECT *``).
+    """
+    stream.createOrReplaceTempView(view)
+    return stream.sparkSession.sql(query or f"SELECT * FROM `{view}`")
+
+
 def derived_stream(stream: DataFrame, name: str, path: str, checkpoint: str,
                    available_now: bool = True) -> StreamingQuery:
     """Persist a stream as a named table that later streams read with ``readStream.table``."""
@@ -298,5 +307,6 @@ __all__ = ["hourly_counts_stream", "read_hourly_counts", "running_total_stream",
            "read_running_total", "partition_counts_stream", "read_latest_report",
            "upsert_stream", "read_upserted", "split_stream", "read_appended",
            "tumbling_counts_stream", "windowed_table_stream", "read_windowed_table",
-           "changelog_stream", "proctime_counts_stream", "late_row_report", "derived_stream",
+           "changelog_stream", "proctime_counts_stream", "late_row_report", "stream_select",
+           "derived_stream",
            "to_files", "run"]
