@@ -19,7 +19,8 @@ from pyspark.sql.types import StructType
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
 
-def read_text_lines(spark: SparkSession, root: str, glob: str = "**") -> DataFrame:
+def read_text_lines(spark: SparkSession, root: str, glob: str = "**",
+                    max_broadcast_splits: int = 1_000_000) -> DataFrame:
     """Lines of the files under ``root`` matching ``glob`` (Hadoop glob syntax).
 
     Returns ``file_name`` (path relative to ``root``), ``line_no`` (1-based)
@@ -40,7 +41,12 @@ def read_text_lines(spark: SparkSession, root: str, glob: str = "**") -> DataFra
         F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("file_path").orderBy("block_start") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))) \
+        .persist()
+    # One row per file split (data size / split size): broadcast it when the
+    # count proves it small, else fall back to a shuffle join.
+    if splits.count() <= max_broadcast_splits:
+        splits = F.broadcast(splits)
     # Paths without scheme and authority, so file:/x and file:///x compare alike.
     root_path = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", root)
     rel = F.regexp_replace(F.col("file_path"), r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
