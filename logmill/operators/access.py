@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logmill.functions import access_log_time
+from logmill.operators.materialize import stop_pushdown
 
 _COMMON = r'(\S+) (\S+) (\S+) \[([^\]]*)\] "([^"]*)" ([+-]?[0-9]+) (-|[0-9]+)'
 _COMBINED = _COMMON + r' "([^"]*)" "([^"]*)"'
@@ -52,7 +53,7 @@ def classify_access_lines(lines: DataFrame) -> DataFrame:
         F.when(~lacks_io, F.col("bytes_in")).alias("bytes_in"),
         F.when(~lacks_io, F.col("bytes_out")).alias("bytes_out"))
     ok = F.col("fmt").isNotNull() & F.col("ts").isNotNull() & F.col("status").isNotNull()
-    return typed.withColumn("reason", F.when(ok, "ok").otherwise("unmatched"))
+    return stop_pushdown(typed.withColumn("reason", F.when(ok, "ok").otherwise("unmatched")))
 
 
 ACCESS_COLUMNS = ("file_name", "line_no", "fmt", "host", "ident", "user_name", "ts", "request",

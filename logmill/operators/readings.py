@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logmill.functions import finite_decimal, iso_instant_z
+from logmill.operators.materialize import stop_pushdown
 
 READING_REASONS = ("empty", "short", "bad_time", "bad_temp")
 
@@ -32,7 +33,7 @@ def classify_readings(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "l
               .when(F.col("ts").isNull(), "bad_time")
               .when(F.col("temp").isNull(), "bad_temp")
               .otherwise("ok"))
-    return typed.withColumn("reason", reason).drop("_line")
+    return stop_pushdown(typed.withColumn("reason", reason).drop("_line"))
 
 
 def readings_from_lines(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")

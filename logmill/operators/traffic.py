@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logmill.functions import base10_long, plain_datetime
+from logmill.operators.materialize import stop_pushdown
 
 
 def classify_traffic(lines: DataFrame) -> DataFrame:
@@ -24,7 +25,7 @@ def classify_traffic(lines: DataFrame) -> DataFrame:
         base10_long(F.get("_p", 3)).alias("bits_received"))
     loaded = ((F.col("n_fields") == 4) & F.col("clock").isNotNull()
               & F.col("bits_sent").isNotNull() & F.col("bits_received").isNotNull())
-    return typed.withColumn("loaded", loaded)
+    return stop_pushdown(typed.withColumn("loaded", loaded))
 
 
 TRAFFIC_SCHEMA = "clock timestamp, node_id string, bits_sent bigint, bits_received bigint"

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logmill.functions import base10_int, finite_decimal, iso_instant
+from logmill.operators.materialize import stop_pushdown
 
 EVENT_COLUMNS = ("uuid", "event_ts", "url", "user_id", "country",
                  "ua_browser", "ua_os", "response_code", "ttfb")
@@ -58,7 +59,7 @@ def parse_delimited(df: DataFrame, value: str = "value", sep: str = ",",
               .when(F.col("event_ts").isNull(), "bad_time")
               .when(F.col("response_code").isNull() | F.col("ttfb").isNull(), "bad_number")
               .otherwise("ok"))
-    return typed.withColumn("reason", reason).drop("_line")
+    return stop_pushdown(typed.withColumn("reason", reason).drop("_line"))
 
 
 def classify_lines(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no", "value")
@@ -111,7 +112,7 @@ def classify_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
               .when(F.col("response_code").isNull(), "bad_code")
               .when(F.col("ttfb").isNull(), "bad_ttfb")
               .otherwise("ok"))
-    return typed.withColumn("reason", reason)
+    return stop_pushdown(typed.withColumn("reason", reason))
 
 
 def events_from_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
