@@ -28,41 +28,50 @@ def _dash_null(c):
     return F.when(c != "-", c)
 
 
-def classify_access_lines(lines: DataFrame) -> DataFrame:
-    """Every access line with ``fmt`` (null when no form matches) and typed fields."""
+FIELDS = ("host", "ident", "user_name", "ts", "request", "status", "bytes", "referer", "agent",
+          "bytes_in", "bytes_out")
+ACCESS_COLUMNS = ("file_name", "line_no", "fmt", *FIELDS)
+
+
+def _fields(v, fmt) -> dict:
+    g = {i: F.regexp_extract(v, _ANY, i) for i in range(1, 12)}
+    has_agent = fmt.isin("combined", "combinedio")
+    has_io = fmt == "combinedio"
+    return {
+        "host": _dash_null(g[1]).alias("host"),
+        "ident": _dash_null(g[2]).alias("ident"),
+        "user_name": _dash_null(g[3]).alias("user_name"),
+        "ts": access_log_time(g[4]).alias("ts"),
+        "request": g[5].alias("request"),
+        "status": g[6].try_cast("int").alias("status"),
+        "bytes": _dash_null(g[7]).try_cast("bigint").alias("bytes"),
+        "referer": F.when(has_agent, _dash_null(g[8])).alias("referer"),
+        "agent": F.when(has_agent, _dash_null(g[9])).alias("agent"),
+        "bytes_in": F.when(has_io, _dash_null(g[10]).try_cast("bigint")).alias("bytes_in"),
+        "bytes_out": F.when(has_io, _dash_null(g[11]).try_cast("bigint")).alias("bytes_out"),
+    }
+
+
+def classify_access_lines(lines: DataFrame, columns: tuple[str, ...] = FIELDS) -> DataFrame:
+    """Every access line with ``fmt`` (null when no form matches), the requested
+    typed fields and ``reason`` ('ok' or 'unmatched')."""
     v = F.col("value")
     fmt = (F.when(v.rlike(FORMATS["combinedio"]), "combinedio")
            .when(v.rlike(FORMATS["combined"]), "combined")
            .when(v.rlike(FORMATS["common"]), "common"))
-    g = {i: F.regexp_extract(v, _ANY, i) for i in range(1, 12)}
-    typed = lines.select(
-        "file_name", "line_no", fmt.alias("fmt"),
-        _dash_null(g[1]).alias("host"), _dash_null(g[2]).alias("ident"),
-        _dash_null(g[3]).alias("user_name"), access_log_time(g[4]).alias("ts"),
-        g[5].alias("request"), g[6].try_cast("int").alias("status"),
-        _dash_null(g[7]).try_cast("bigint").alias("bytes"),
-        _dash_null(g[8]).alias("referer"), _dash_null(g[9]).alias("agent"),
-        _dash_null(g[10]).try_cast("bigint").alias("bytes_in"),
-        _dash_null(g[11]).try_cast("bigint").alias("bytes_out"))
-    lacks_agent = F.col("fmt") == "common"
-    lacks_io = F.col("fmt") != "combinedio"
-    typed = typed.select(
-        *[c for c in typed.columns if c not in ("referer", "agent", "bytes_in", "bytes_out")],
-        F.when(~lacks_agent, F.col("referer")).alias("referer"),
-        F.when(~lacks_agent, F.col("agent")).alias("agent"),
-        F.when(~lacks_io, F.col("bytes_in")).alias("bytes_in"),
-        F.when(~lacks_io, F.col("bytes_out")).alias("bytes_out"))
+    with_fmt = lines.select("file_name", "line_no", "value", fmt.alias("fmt"))
+    fields = _fields(F.col("value"), F.col("fmt"))
+    needed = [c for c in FIELDS if c in set(columns) | {"ts", "status"}]
+    typed = with_fmt.select("file_name", "line_no", "fmt", *[fields[c] for c in needed])
     ok = F.col("fmt").isNotNull() & F.col("ts").isNotNull() & F.col("status").isNotNull()
-    return stop_pushdown(typed.withColumn("reason", F.when(ok, "ok").otherwise("unmatched")))
-
-
-ACCESS_COLUMNS = ("file_name", "line_no", "fmt", "host", "ident", "user_name", "ts", "request",
-                  "status", "bytes", "referer", "agent", "bytes_in", "bytes_out")
+    return stop_pushdown(typed.withColumn("reason", F.when(ok, "ok").otherwise("unmatched"))
+                         .select("file_name", "line_no", "fmt", *columns, "reason"))
 
 
-def access_from_lines(lines: DataFrame) -> DataFrame:
+def access_from_lines(lines: DataFrame, columns: tuple[str, ...] = FIELDS) -> DataFrame:
     """Access lines that match a form in full, typed."""
-    return classify_access_lines(lines).where(F.col("reason") == "ok").select(*ACCESS_COLUMNS)
+    return classify_access_lines(lines, columns).where(F.col("reason") == "ok") \
+        .select("file_name", "line_no", "fmt", *columns)
 
 
 def hits_per_path(access: DataFrame) -> DataFrame:

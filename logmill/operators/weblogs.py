@@ -27,52 +27,65 @@ LINE_REASONS = ("empty", "short", "bad_time", "bad_number")
 RECORD_REASONS = ("bad_time", "bad_code", "bad_ttfb")
 
 
-def _typed(raw: dict[str, Column]) -> list[Column]:
-    return [
-        raw["uuid"].alias("uuid"),
-        iso_instant(raw["event_ts"]).alias("event_ts"),
-        raw["url"].alias("url"),
-        raw["user_id"].alias("user_id"),
-        raw["country"].alias("country"),
-        raw["ua_browser"].alias("ua_browser"),
-        raw["ua_os"].alias("ua_os"),
-        base10_int(raw["response_code"]).alias("response_code"),
-        finite_decimal(raw["ttfb"]).alias("ttfb"),
-    ]
+def _typed(raw: dict[str, Column]) -> dict[str, Column]:
+    return {
+        "uuid": raw["uuid"].alias("uuid"),
+        "event_ts": iso_instant(raw["event_ts"]).alias("event_ts"),
+        "url": raw["url"].alias("url"),
+        "user_id": raw["user_id"].alias("user_id"),
+        "country": raw["country"].alias("country"),
+        "ua_browser": raw["ua_browser"].alias("ua_browser"),
+        "ua_os": raw["ua_os"].alias("ua_os"),
+        "response_code": base10_int(raw["response_code"]).alias("response_code"),
+        "ttfb": finite_decimal(raw["ttfb"]).alias("ttfb"),
+    }
+
+
+# Fields every validity check reads.
+_CHECKED = ("event_ts", "response_code", "ttfb")
+
+
+def _needed(columns: tuple[str, ...]) -> list[str]:
+    return [c for c in EVENT_COLUMNS if c in set(columns) | set(_CHECKED)]
 
 
 def parse_delimited(df: DataFrame, value: str = "value", sep: str = ",",
-                    keep: tuple[str, ...] = ()) -> DataFrame:
-    """Split ``value`` at every ``sep`` into the nine typed event fields.
+                    keep: tuple[str, ...] = (), columns: tuple[str, ...] = EVENT_COLUMNS
+                    ) -> DataFrame:
+    """Split ``value`` at every ``sep`` into typed event fields.
 
-    Adds ``n_fields`` and ``reason`` (``'ok'`` or the first of LINE_REASONS).
-    Columns named in ``keep`` are carried along unchanged.
+    Returns ``keep`` columns unchanged, the requested event ``columns``,
+    ``n_fields`` and ``reason`` (``'ok'`` or the first of LINE_REASONS).
+    Fields a job does not request are parsed only when a check needs them.
     """
     parts = F.split(F.col(value), sep, -1)
     split = df.select(*[F.col(k) for k in keep], F.col(value).alias("_line"),
                       parts.alias("_parts"))
     raw = {name: F.get(F.col("_parts"), i) for i, name in enumerate(EVENT_COLUMNS)}
+    typed_fields = _typed(raw)
     typed = split.select(*[F.col(k) for k in keep], "_line",
-                         F.size("_parts").alias("n_fields"), *_typed(raw))
+                         F.size("_parts").alias("n_fields"),
+                         *[typed_fields[c] for c in _needed(columns)])
     reason = (F.when(F.col("_line") == "", "empty")
               .when(F.col("n_fields") < 9, "short")
               .when(F.col("event_ts").isNull(), "bad_time")
               .when(F.col("response_code").isNull() | F.col("ttfb").isNull(), "bad_number")
               .otherwise("ok"))
-    return stop_pushdown(typed.withColumn("reason", reason).drop("_line"))
+    return stop_pushdown(typed.withColumn("reason", reason)
+                         .select(*keep, *columns, "n_fields", "reason"))
 
 
-def classify_lines(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no", "value")
-                   ) -> DataFrame:
+def classify_lines(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no", "value"),
+                   columns: tuple[str, ...] = EVENT_COLUMNS) -> DataFrame:
     """Every raw comma-separated log line with its typed fields and reason."""
-    return parse_delimited(lines, "value", ",", keep=keep)
+    return parse_delimited(lines, "value", ",", keep=keep, columns=columns)
 
 
-def events_from_lines(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")
-                      ) -> DataFrame:
+def events_from_lines(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no"),
+                      columns: tuple[str, ...] = EVENT_COLUMNS) -> DataFrame:
     """Valid raw log lines as typed events (repeats included)."""
-    parsed = parse_delimited(lines, "value", ",", keep=keep)
-    return parsed.where(F.col("reason") == "ok").select(*keep, *EVENT_COLUMNS)
+    parsed = parse_delimited(lines, "value", ",", keep=keep, columns=columns)
+    return parsed.where(F.col("reason") == "ok").select(*keep, *columns)
 
 
 def decode_value(col: str = "value") -> Column:
@@ -81,21 +94,21 @@ def decode_value(col: str = "value") -> Column:
 
 
 def classify_space_messages(messages: DataFrame, topic: str | None = "weblogs-text",
-                            keep: tuple[str, ...] = ("topic", "partition", "offset", "msg_ts")
-                            ) -> DataFrame:
+                            keep: tuple[str, ...] = ("topic", "partition", "offset", "msg_ts"),
+                            columns: tuple[str, ...] = EVENT_COLUMNS) -> DataFrame:
     """Space-separated log messages: spaces become commas, then the line rules apply."""
     src = messages if topic is None else messages.where(F.col("topic") == topic)
     text = src.withColumn("msg_ts", F.col("timestamp").cast("timestamp")) \
               .withColumn("_text", F.translate(decode_value("value"), " ", ","))
-    return parse_delimited(text, "_text", ",", keep=keep)
+    return parse_delimited(text, "_text", ",", keep=keep, columns=columns)
 
 
 def events_from_space_messages(messages: DataFrame, topic: str | None = "weblogs-text",
-                               keep: tuple[str, ...] = ("topic", "partition", "offset", "msg_ts")
-                               ) -> DataFrame:
+                               keep: tuple[str, ...] = ("topic", "partition", "offset", "msg_ts"),
+                               columns: tuple[str, ...] = EVENT_COLUMNS) -> DataFrame:
     """Valid space-separated messages as typed events with their topic coordinates."""
-    parsed = classify_space_messages(messages, topic, keep)
-    return parsed.where(F.col("reason") == "ok").select(*keep, *EVENT_COLUMNS)
+    parsed = classify_space_messages(messages, topic, keep, columns)
+    return parsed.where(F.col("reason") == "ok").select(*keep, *columns)
 
 
 # Avro export field names for the nine event fields.
@@ -104,29 +117,33 @@ RECORD_FIELDS = {"uuid": "uuid", "event_ts": "timestamp", "url": "url", "user_id
                  "response_code": "code", "ttfb": "ttfb"}
 
 
-def classify_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def classify_records(records: DataFrame, keep: tuple[str, ...] = (),
+                     columns: tuple[str, ...] = EVENT_COLUMNS) -> DataFrame:
     """Avro log records (nine strings) typed, with ``reason``: ok or RECORD_REASONS."""
     raw = {name: F.col(src) for name, src in RECORD_FIELDS.items()}
-    typed = records.select(*[F.col(k) for k in keep], *_typed(raw))
+    typed_fields = _typed(raw)
+    typed = records.select(*[F.col(k) for k in keep],
+                           *[typed_fields[c] for c in _needed(columns)])
     reason = (F.when(F.col("event_ts").isNull(), "bad_time")
               .when(F.col("response_code").isNull(), "bad_code")
               .when(F.col("ttfb").isNull(), "bad_ttfb")
               .otherwise("ok"))
-    return stop_pushdown(typed.withColumn("reason", reason))
+    return stop_pushdown(typed.withColumn("reason", reason).select(*keep, *columns, "reason"))
 
 
-def events_from_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def events_from_records(records: DataFrame, keep: tuple[str, ...] = (),
+                        columns: tuple[str, ...] = EVENT_COLUMNS) -> DataFrame:
     """Valid Avro log records as typed events (repeats included)."""
-    return classify_records(records, keep).where(F.col("reason") == "ok") \
-        .select(*keep, *EVENT_COLUMNS)
+    return classify_records(records, keep, columns).where(F.col("reason") == "ok") \
+        .select(*keep, *columns)
 
 
-def union_events(**sources: DataFrame) -> DataFrame:
+def union_events(columns: tuple[str, ...] = EVENT_COLUMNS, **sources: DataFrame) -> DataFrame:
     """Concatenate typed events from several sources, tagging each with ``source``.
 
     Duplicates within and across sources are kept (UNION ALL).
     """
-    frames = [df.select(F.lit(name).alias("source"), *EVENT_COLUMNS)
+    frames = [df.select(F.lit(name).alias("source"), *columns)
               for name, df in sources.items()]
     out = frames[0]
     for df in frames[1:]:

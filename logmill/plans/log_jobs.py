@@ -29,41 +29,43 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "log_lines")
 
 
-def _events(spark: SparkSession, folder: str, keep=("file_name", "line_no")) -> DataFrame:
-    return weblogs.events_from_lines(_lines(spark, folder), keep=keep)
+def _events(spark: SparkSession, folder: str, keep=("file_name", "line_no"),
+            columns=weblogs.EVENT_COLUMNS) -> DataFrame:
+    return weblogs.events_from_lines(_lines(spark, folder), keep=keep, columns=columns)
 
 
 def count_events(spark: SparkSession, folder: str) -> DataFrame:
     """All log lines and the valid events among them, as one row."""
-    classified = weblogs.classify_lines(_lines(spark, folder), keep=())
+    classified = weblogs.classify_lines(_lines(spark, folder), keep=(), columns=())
     return agg.count_lines_and_events(classified)
 
 
 def events_per_file(spark: SparkSession, folder: str) -> DataFrame:
     """Each log file's line count and valid event count."""
-    classified = weblogs.classify_lines(_lines(spark, folder), keep=("file_name",))
+    classified = weblogs.classify_lines(_lines(spark, folder), keep=("file_name",), columns=())
     return agg.count_lines_and_events(classified, "file_name")
 
 
 def log_line_reject_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Lines per reason: ok, or the first check a line fails."""
-    classified = weblogs.classify_lines(_lines(spark, folder), keep=())
+    classified = weblogs.classify_lines(_lines(spark, folder), keep=(), columns=())
     return agg.count_by(classified, "reason", "lines")
 
 
 def distinct_hour_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct (UTC hour, url) among valid events."""
-    return agg.distinct_hour_urls(_events(spark, folder, keep=()))
+    return agg.distinct_hour_urls(_events(spark, folder, keep=(), columns=("event_ts", "url")))
 
 
 def hits_per_url(spark: SparkSession, folder: str) -> DataFrame:
     """Requests per full URL over valid events."""
-    return agg.hits_per_url(_events(spark, folder, keep=()))
+    return agg.hits_per_url(_events(spark, folder, keep=(), columns=("url",)))
 
 
 def top_urls(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """The ``k`` most requested URLs; equal hits go to the larger URL."""
-    return ranking.top_k(agg.hits_per_url(_events(spark, folder, keep=())), k, "hits", "url")
+    hits = agg.hits_per_url(_events(spark, folder, keep=(), columns=("url",)))
+    return ranking.top_k(hits, k, "hits", "url")
 
 
 def first_n_events(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
@@ -74,14 +76,14 @@ def first_n_events(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
 
 def hourly_event_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Valid events per UTC hour (``hour_key``, ``event_count``)."""
-    return agg.events_per_hour(_events(spark, folder, keep=()))
+    return agg.events_per_hour(_events(spark, folder, keep=(), columns=("event_ts",)))
 
 
 def hourly_event_counts_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Read every log file, set invalid lines aside with a reason, count valid
     events per UTC hour and write ``hour_key<TAB>event_count`` text lines."""
     out = out or run_dir(spark, "hourly_event_counts")
-    classified = weblogs.classify_lines(_lines(spark, folder))
+    classified = weblogs.classify_lines(_lines(spark, folder), columns=("event_ts",))
     classified.where(F.col("reason") != "ok").select("file_name", "line_no", "value", "reason") \
         .write.mode("overwrite").parquet(f"{out}/rejects")
     counts = agg.events_per_hour(classified.where(F.col("reason") == "ok"))
@@ -93,13 +95,13 @@ def hourly_event_counts_job(spark: SparkSession, folder: str, out: str | None =
 
 def merge_partial_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per-file hourly partial counts merged into hourly totals."""
-    partials = agg.partial_hourly_counts(_events(spark, folder))
+    partials = agg.partial_hourly_counts(_events(spark, folder, columns=("event_ts",)))
     return agg.merge_partial_counts(partials)
 
 
 def reduce_by_key_sum(spark: SparkSession, folder: str) -> DataFrame:
     """Per-file hourly partial counts folded with a user-supplied addition."""
-    partials = agg.partial_hourly_counts(_events(spark, folder))
+    partials = agg.partial_hourly_counts(_events(spark, folder, columns=("event_ts",)))
     folded = callbacks.reduce_by_key(partials.select("hour_key", "n"), "hour_key", "n",
                                      lambda a, b: a + b, "bigint")
     return folded.select("hour_key", F.col("n").alias("event_count"))
@@ -107,7 +109,8 @@ def reduce_by_key_sum(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_unique_urls_per_hour(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct URLs per UTC hour (HyperLogLog++ sketch per hour)."""
-    return agg.approx_unique_urls_per_hour(_events(spark, folder, keep=()), rsd)
+    events = _events(spark, folder, keep=(), columns=("event_ts", "url"))
+    return agg.approx_unique_urls_per_hour(events, rsd)
 
 
 def event_counter_total(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
@@ -137,7 +140,7 @@ def ingest_csv_log_lines(spark: SparkSession, folder: str, out: str | None = Non
 
 def event_time_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid event with its hour and day keys in each spelling."""
-    events = _events(spark, folder)
+    events = _events(spark, folder, columns=("event_ts",))
     return events.select("file_name", "line_no", "event_ts",
                          *[time_key("event_ts", name).alias(name) for name in TIME_KEY_FORMATS])
 
@@ -149,7 +152,7 @@ def _short_key(url):
 def url_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Short URL key (characters 21-27), composite ``hour:url`` key and the
     hour recovered from it."""
-    events = _events(spark, folder)
+    events = _events(spark, folder, columns=("event_ts", "url"))
     hour_url = F.concat_ws(":", time_key("event_ts", "hour_space"), F.col("url"))
     return events.select("file_name", "line_no", _short_key(F.col("url")).alias("short_key"),
                          hour_url.alias("hour_url")) \
@@ -158,7 +161,7 @@ def url_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def map_records_url_keys(spark: SparkSession, folder: str) -> DataFrame:
     """A user-supplied one-to-one function (short URL key) applied per event."""
-    events = _events(spark, folder)
+    events = _events(spark, folder, columns=("url",))
     return callbacks.map_records(events, "url", lambda url: url[20:27], "string", "short_key") \
         .select("file_name", "line_no", "short_key")
 

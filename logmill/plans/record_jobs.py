@@ -33,7 +33,8 @@ def _records(spark: SparkSession, folder: str) -> DataFrame:
 
 def log_records_reject_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Records per reason: ok, bad_time, bad_code or bad_ttfb (first failing check)."""
-    return agg.count_by(weblogs.classify_records(_records(spark, folder)), "reason", "records")
+    classified = weblogs.classify_records(_records(spark, folder), columns=())
+    return agg.count_by(classified, "reason", "records")
 
 
 def normalize_event_times(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +46,7 @@ def normalize_event_times(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_unique_urls(spark: SparkSession, folder: str, key_format: str = "hour_space"
                        ) -> DataFrame:
     """Exact distinct URLs per UTC hour over valid records."""
-    events = weblogs.events_from_records(_records(spark, folder))
+    events = weblogs.events_from_records(_records(spark, folder), columns=("event_ts", "url"))
     return agg.unique_urls_per_hour(events, key_format, "hour", "unique_urls")
 
 

@@ -161,7 +161,8 @@ def stream_os_tumbling_counts(spark: SparkSession, folder: str, work: str | None
     work = _work(spark, "stream_os_tumbling", work)
     messages = topic_stream(spark, table_path(folder, "log_messages"), topic="weblogs-text",
                             max_files_per_trigger=max_files_per_trigger)
-    events = weblogs.events_from_space_messages(messages, topic=None, keep=("msg_ts",))
+    events = weblogs.events_from_space_messages(messages, topic=None, keep=("msg_ts",),
+                                                columns=("ua_os",))
     jobs.tumbling_counts_stream(events, f"{work}/windows", f"{work}/topic", f"{work}/_checkpoint",
                                 size=size, delay=delay)
     result = jobs.read_appended(spark, f"{work}/windows", jobs.WINDOW_SCHEMA)
@@ -218,7 +219,8 @@ def stream_late_row_drops(spark: SparkSession, folder: str, work: str | None = N
     work = _work(spark, "stream_late_rows", work)
     messages = topic_stream(spark, table_path(folder, "log_messages"), topic="weblogs-text",
                             max_files_per_trigger=max_files_per_trigger)
-    events = weblogs.events_from_space_messages(messages, topic=None, keep=("msg_ts",))
+    events = weblogs.events_from_space_messages(messages, topic=None, keep=("msg_ts",),
+                                                columns=("ua_os",))
     query = jobs.tumbling_counts_stream(events, f"{work}/windows", f"{work}/topic",
                                         f"{work}/_checkpoint", size=size, delay=delay)
     report = jobs.late_row_report(query)

@@ -110,14 +110,15 @@ def ingest_access_lines(spark: SparkSession, folder: str, out: str | None = None
     """Typed access lines of the three forms; unmatched lines set aside."""
     out = out or run_dir(spark, "ingest_access")
     classified = access.classify_access_lines(_table(spark, folder, "access_lines"))
-    classified.where(F.col("reason") != "ok").select("file_name", "line_no") \
+    classified.where(F.col("reason") != "ok").select("file_name", "line_no", "reason") \
         .write.mode("overwrite").parquet(f"{out}/unmatched")
     return classified.where(F.col("reason") == "ok").select(*access.ACCESS_COLUMNS)
 
 
 def access_hits_per_path(spark: SparkSession, folder: str) -> DataFrame:
     """Requests and summed response bytes per requested path."""
-    return access.hits_per_path(access.access_from_lines(_table(spark, folder, "access_lines")))
+    lines = _table(spark, folder, "access_lines")
+    return access.hits_per_path(access.access_from_lines(lines, ("request", "bytes")))
 
 
 # ---- reference SQL (DuckDB) over the same tables --------------------------

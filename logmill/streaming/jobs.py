@@ -32,7 +32,7 @@ def hourly_counts_stream(lines: DataFrame, table: str, checkpoint: str,
     No lateness bound and no state store: each batch adds its own hourly
     counts, so a late event still updates its hour.
     """
-    events = weblogs.events_from_lines(lines, keep=())
+    events = weblogs.events_from_lines(lines, keep=(), columns=("event_ts",))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         keyed.write_batch(agg.events_per_hour(batch), table, batch_id)

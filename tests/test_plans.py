@@ -53,3 +53,15 @@ def test_hourly_counts_add_up_to_valid_lines(spark):
     folder = data_dir("sf0.01")
     total = sum(r.event_count for r in log_jobs.hourly_event_counts(spark, folder).collect())
     assert total == log_jobs.count_events(spark, folder).collect()[0].valid_events
+
+
+def test_record_scan_reads_only_checked_and_used_fields(spark):
+    from logmill.plans import record_jobs
+    plan = _plan(record_jobs.hourly_unique_urls(spark, data_dir("sf0.001")))
+    assert "ReadSchema: struct<timestamp:string,url:string,code:string,ttfb:string>" in plan \
+        or "struct<timestamp:string,url:string,code:string,ttfb:string>" in plan
+
+
+def test_parsing_runs_once_per_row(spark):
+    plan = _plan(log_jobs.hourly_event_counts(spark, data_dir("sf0.001")))
+    assert plan.count("gettimestamp") == 1
