@@ -149,7 +149,8 @@ def stream_payment_upserts(spark: SparkSession, folder: str, work: str | None =
     work = _work(spark, "stream_payment_upserts", work)
     writes = table_stream(spark, table_path(folder, "payment_writes"), max_files_per_trigger)
     keys, values = ["name", "dt", "uuid"], ["amt"]
-    jobs.upsert_stream(writes, f"{work}/payments", f"{work}/_checkpoint", keys, values, "write_id")
+    jobs.upsert_stream(writes, f"{work}/payments", f"{work}/_checkpoint", keys, values, "write_id",
+                       schema=PAYMENT_SCHEMA)
     return jobs.read_upserted(spark, f"{work}/payments", keys, values, "write_id",
                               PAYMENT_SCHEMA)
 

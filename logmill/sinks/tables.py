@@ -32,15 +32,70 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> str:
     return path
 
 
-def read_batches(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
-    """All batches of ``table`` with their ``batch`` id; empty when none exist."""
+SNAPSHOTS = "_snapshots"
+
+
+def latest_snapshot(spark: SparkSession, table: str, upto: int | None = None) -> int | None:
+    """Id of the newest snapshot of ``table`` taken at or before batch ``upto``."""
+    try:
+        snaps = spark.read.parquet(f"{table.rstrip('/')}/{SNAPSHOTS}")
+    except AnalysisException:
+        return None
+    ids = snaps.select(F.col("upto").cast("bigint").alias("upto"))
+    if upto is not None:
+        ids = ids.where(F.col("upto") <= upto)
+    # One value from the folder listing; it prunes the batches read below.
+    return ids.agg(F.max("upto")).first()[0]
+
+
+def read_batches(spark: SparkSession, table: str, schema: str | None = None,
+                 upto: int | None = None) -> DataFrame:
+    """The rows of ``table`` with their ``batch`` id, as of batch ``upto`` (default: all).
+
+    The newest snapshot stands in for every batch it covers (its rows carry
+    the snapshot's batch id); later batches follow.  Empty when nothing exists.
+    """
+    root = table.rstrip("/")
+    snap = latest_snapshot(spark, root, upto)
     try:
-        return spark.read.option("basePath", table).parquet(f"{table.rstrip('/')}/{BATCH_COL}=*") \
+        batches = spark.read.option("basePath", root).parquet(f"{root}/{BATCH_COL}=*") \
             .withColumn(BATCH_COL, F.col(BATCH_COL).cast("bigint"))
     except AnalysisException:
         if schema is None:
             raise
-        return spark.createDataFrame([], f"{schema}, {BATCH_COL} bigint")
+        batches = spark.createDataFrame([], f"{schema}, {BATCH_COL} bigint")
+    if upto is not None:
+        batches = batches.where(F.col(BATCH_COL) <= upto)
+    if snap is None:
+        return batches
+    later = batches.where(F.col(BATCH_COL) > snap)
+    rows = spark.read.parquet(f"{root}/{SNAPSHOTS}/upto={snap:020d}") \
+        .withColumn(BATCH_COL, F.lit(snap).cast("bigint"))
+    return rows.unionByName(later)
+
+
+def compact(spark: SparkSession, table: str, schema: str, merge, upto: int) -> str:
+    """Write the merged state of ``table`` as of batch ``upto`` as a snapshot.
+
+    ``merge`` turns the rows of ``read_batches`` into the table's current rows
+    (same columns, no batch id).  Later reads start from the snapshot, so they
+    no longer grow with the number of batches.  Rerunning it rewrites the same
+    snapshot.
+    """
+    path = f"{table.rstrip('/')}/{SNAPSHOTS}/upto={upto:020d}"
+    merge(read_batches(spark, table, schema, upto)).write.mode("overwrite").parquet(path)
+    return path
+
+
+def compacting(every: int | None, spark: SparkSession, table: str, schema: str, merge,
+               batch_id: int) -> None:
+    """Compact ``table`` up to the previous batch when ``batch_id`` is a multiple of ``every``.
+
+    Called at the start of a micro-batch, so a replayed batch sees the same
+    snapshot as its first run.
+    """
+    if every and batch_id > 0 and batch_id % every == 0:
+        compact(spark, table, schema, merge, batch_id - 1)
 
 
 def latest_by_key(df: DataFrame, keys: list[str], values: list[str],
@@ -147,11 +202,12 @@ def recreate_table(spark: SparkSession, namespace: str, table: str, schema: str,
 
     The table is external, stored at ``<location>/<table>``, so dropping the
     namespace later removes catalog entries, never data written elsewhere.
+    Before an existing namespace is dropped it is pointed at an empty folder
+    of this run, because dropping a namespace removes its folder.
     """
     for db in spark.catalog.listDatabases():
         if db.name == namespace:
-            for t in spark.catalog.listTables(namespace):
-                spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{t.name}`")
+            spark.sql(f"ALTER DATABASE `{namespace}` SET LOCATION '{location}/_dropped.db'")
             spark.sql(f"DROP DATABASE IF EXISTS `{namespace}` CASCADE")
     spark.sql(f"CREATE DATABASE `{namespace}` LOCATION '{location}/{namespace}.db'")
     spark.sql(f"CREATE TABLE `{namespace}`.`{table}` ({schema}) USING parquet "

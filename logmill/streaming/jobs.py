@@ -25,16 +25,24 @@ from logmill.streaming.sinks import for_each_batch, run, to_files
 HOURLY_SCHEMA = "hour_key string, event_count bigint"
 
 
+def _sum_hours(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("hour_key").agg(F.sum("event_count").cast("bigint").alias("event_count"))
+
+
 def hourly_counts_stream(lines: DataFrame, table: str, checkpoint: str,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True, compact_every: int | None = 100
+                         ) -> StreamingQuery:
     """Valid events per UTC hour of each micro-batch, merged into ``table``.
 
     No lateness bound and no state store: each batch adds its own hourly
-    counts, so a late event still updates its hour.
+    counts, so a late event still updates its hour.  Every ``compact_every``
+    batches the sums so far become a snapshot that later reads start from.
     """
     events = weblogs.events_from_lines(lines, keep=(), columns=("event_ts",))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        keyed.compacting(compact_every, batch.sparkSession, table, HOURLY_SCHEMA, _sum_hours,
+                         batch_id)
         keyed.write_batch(agg.events_per_hour(batch), table, batch_id)
 
     return for_each_batch(events, merge, checkpoint, available_now=available_now)
@@ -42,17 +50,23 @@ def hourly_counts_stream(lines: DataFrame, table: str, checkpoint: str,
 
 def read_hourly_counts(spark: SparkSession, table: str) -> DataFrame:
     """Current hourly counts: the batches' counts summed per hour."""
-    return keyed.read_batches(spark, table, HOURLY_SCHEMA).groupBy("hour_key") \
-        .agg(F.sum("event_count").cast("bigint").alias("event_count"))
+    return _sum_hours(keyed.read_batches(spark, table, HOURLY_SCHEMA))
 
 
 # ---- shared running total -------------------------------------------------
 
+def _sum_counters(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("name", "field").agg(F.sum("value").cast("bigint").alias("value"))
+
+
 def running_total_stream(lines: DataFrame, table: str, checkpoint: str, name: str = "counts",
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True, compact_every: int | None = 100
+                         ) -> StreamingQuery:
     """Add each micro-batch's line count to the shared counter ``(name, 'total')``."""
 
     def add(batch: DataFrame, batch_id: int) -> None:
+        keyed.compacting(compact_every, batch.sparkSession, table, keyed.COUNTER_SCHEMA,
+                         _sum_counters, batch_id)
         delta = batch.agg(F.count(F.lit(1)).alias("value")) \
             .select(F.lit(name).alias("name"), F.lit("total").alias("field"), "value")
         keyed.add_to_counters(delta, table, batch_id)
@@ -71,8 +85,14 @@ def read_running_total(spark: SparkSession, table: str) -> DataFrame:
 PARTITION_COUNTS_SCHEMA = "topic string, partition int, messages bigint"
 
 
+def _last_report(rows: DataFrame) -> DataFrame:
+    last = rows.agg(F.max(keyed.BATCH_COL).alias(keyed.BATCH_COL))
+    return rows.join(last, keyed.BATCH_COL).drop(keyed.BATCH_COL)
+
+
 def partition_counts_stream(messages: DataFrame, table: str, checkpoint: str,
-                            available_now: bool = True) -> StreamingQuery:
+                            available_now: bool = True, compact_every: int | None = 100
+                            ) -> StreamingQuery:
     """Running message counts per (topic, partition), reported after every trigger.
 
     The count per partition is streaming state (one row per partition);
@@ -81,6 +101,8 @@ def partition_counts_stream(messages: DataFrame, table: str, checkpoint: str,
     counts = messages.groupBy("topic", "partition").agg(F.count(F.lit(1)).alias("messages"))
 
     def report(batch: DataFrame, batch_id: int) -> None:
+        keyed.compacting(compact_every, batch.sparkSession, table, PARTITION_COUNTS_SCHEMA,
+                         _last_report, batch_id)
         overall = batch.agg(F.sum("messages").cast("bigint").alias("messages")).select(
             F.lit(None).cast("string").alias("topic"), F.lit(None).cast("int").alias("partition"),
             F.coalesce("messages", F.lit(0).cast("bigint")).alias("messages"))
@@ -93,19 +115,27 @@ def partition_counts_stream(messages: DataFrame, table: str, checkpoint: str,
 
 def read_latest_report(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """The rows of the most recent batch of a report table."""
-    reports = keyed.read_batches(spark, table, schema)
-    last = reports.agg(F.max(keyed.BATCH_COL).alias(keyed.BATCH_COL))
-    return reports.join(last, keyed.BATCH_COL).drop(keyed.BATCH_COL)
+    return _last_report(keyed.read_batches(spark, table, schema))
 
 
 # ---- keyed upserts ---------------------------------------------------------
 
 def upsert_stream(writes: DataFrame, table: str, checkpoint: str, keys: list[str],
-                  values: list[str], seq: str, available_now: bool = True) -> StreamingQuery:
-    """Store each batch of keyed writes; reads keep the greatest ``seq`` per key."""
+                  values: list[str], seq: str, available_now: bool = True,
+                  compact_every: int | None = 100, schema: str | None = None) -> StreamingQuery:
+    """Store each batch of keyed writes; reads keep the greatest ``seq`` per key.
+
+    Every ``compact_every`` batches the latest write per key so far becomes a
+    snapshot (``schema`` names the stored columns and types).
+    """
     cols = [*keys, *values, seq]
 
+    def latest(rows: DataFrame) -> DataFrame:
+        return keyed.latest_by_key(rows, keys, [*values, seq], [seq])
+
     def store(batch: DataFrame, batch_id: int) -> None:
+        if schema:
+            keyed.compacting(compact_every, batch.sparkSession, table, schema, latest, batch_id)
         keyed.write_batch(batch.select(*cols), table, batch_id)
 
     return for_each_batch(writes, store, checkpoint, available_now=available_now)
@@ -179,10 +209,16 @@ def tumbling_counts_stream(events: DataFrame, result: str, topic: str, checkpoin
 OS_TABLE_SCHEMA = "ua_os string, win_start timestamp, win_end timestamp, os_count bigint"
 
 
+def _latest_window_counts(rows: DataFrame) -> DataFrame:
+    return keyed.latest_by_key(rows, ["ua_os", "win_start", "win_end"], ["os_count"],
+                               [keyed.BATCH_COL])
+
+
 def windowed_table_stream(events: DataFrame, table: str, checkpoint: str,
                           time_col: str = "event_ts", key: str = "ua_os",
                           size: str = "60 seconds", lateness: str = "24 hours",
-                          available_now: bool = True) -> StreamingQuery:
+                          available_now: bool = True, compact_every: int | None = 100
+                          ) -> StreamingQuery:
     """A continuously updated table of counts per (key, window).
 
     Update mode emits the new count of every window a batch touched; the
@@ -194,6 +230,8 @@ def windowed_table_stream(events: DataFrame, table: str, checkpoint: str,
         F.col("window_end").alias("win_end"), F.col("cnt").alias("os_count"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        keyed.compacting(compact_every, batch.sparkSession, table, OS_TABLE_SCHEMA,
+                         _latest_window_counts, batch_id)
         keyed.write_batch(batch, table, batch_id)
 
     return for_each_batch(counts, merge, checkpoint, output_mode="update",
@@ -202,13 +240,13 @@ def windowed_table_stream(events: DataFrame, table: str, checkpoint: str,
 
 def read_windowed_table(spark: SparkSession, table: str) -> DataFrame:
     """The current window counts: per (ua_os, win_start) the latest emitted count."""
-    return keyed.latest_by_key(keyed.read_batches(spark, table, OS_TABLE_SCHEMA),
-                               ["ua_os", "win_start"], ["win_end", "os_count"], [keyed.BATCH_COL])
+    return _latest_window_counts(keyed.read_batches(spark, table, OS_TABLE_SCHEMA))
 
 
 def changelog_stream(events: DataFrame, changelog: str, counts: str, checkpoint: str,
                      time_col: str = "event_ts", key: str = "ua_os", size: str = "60 seconds",
-                     available_now: bool = True) -> StreamingQuery:
+                     available_now: bool = True, compact_every: int | None = 100
+                     ) -> StreamingQuery:
     """Emit the new count of a (key, window) after every record.
 
     A batch holding n records of a window whose stored count is c emits the
@@ -222,13 +260,14 @@ def changelog_stream(events: DataFrame, changelog: str, counts: str, checkpoint:
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        keyed.compacting(compact_every, spark, counts, OS_TABLE_SCHEMA, _latest_window_counts,
+                         batch_id)
         w = F.window(time_col, size)
         parts = (batch.select(F.col(key).alias("ua_os"), w.start.alias("win_start"),
                               w.end.alias("win_end"), F.spark_partition_id().alias("_pid"))
                  .groupBy("ua_os", "win_start", "win_end", "_pid")
                  .agg(F.count(F.lit(1)).alias("_n"))).persist()
-        stored = keyed.read_batches(spark, counts, OS_TABLE_SCHEMA) \
-            .where(F.col(keyed.BATCH_COL) < batch_id)
+        stored = keyed.read_batches(spark, counts, OS_TABLE_SCHEMA, upto=batch_id - 1)
         before = keyed.latest_by_key(stored, ["ua_os", "win_start"], ["os_count"],
                                      [keyed.BATCH_COL]).withColumnRenamed("os_count", "_prev")
         earlier = Window.partitionBy("ua_os", "win_start").orderBy("_pid") \

@@ -34,11 +34,12 @@ def test_hourly_counts_survive_restart_and_replay(spark):
     def stream():
         return table_stream(spark, src, max_files_per_trigger=1)
 
-    jobs.hourly_counts_stream(stream(), f"{work}/t", f"{work}/cp")
+    jobs.hourly_counts_stream(stream(), f"{work}/t", f"{work}/cp", compact_every=2)
     write_arrivals(lines, src, parts[2:], start=2)
-    jobs.hourly_counts_stream(stream(), f"{work}/t", f"{work}/cp")
+    jobs.hourly_counts_stream(stream(), f"{work}/t", f"{work}/cp", compact_every=2)
     forget_last_commit(f"{work}/cp")
-    jobs.hourly_counts_stream(stream(), f"{work}/t", f"{work}/cp")
+    jobs.hourly_counts_stream(stream(), f"{work}/t", f"{work}/cp", compact_every=2)
+    assert os.path.isdir(f"{work}/t/_snapshots")
     got = jobs.read_hourly_counts(spark, f"{work}/t").collect()
     want = log_jobs.hourly_event_counts(spark, data_dir("sf0.01")).collect()
     assert not diff(got, want)
@@ -49,12 +50,14 @@ def test_running_total_survives_restart(spark):
     parts = split_rows(lines, 3)
     src, work = new_dir("src"), new_dir("work")
     write_arrivals(lines, src, parts[:1])
-    jobs.running_total_stream(table_stream(spark, src, 1), f"{work}/c", f"{work}/cp")
+    jobs.running_total_stream(table_stream(spark, src, 1), f"{work}/c", f"{work}/cp",
+                              compact_every=1)
     first = jobs.read_running_total(spark, f"{work}/c").collect()[0].total
     assert first == parts[0].num_rows
     write_arrivals(lines, src, parts[1:], start=1)
     forget_last_commit(f"{work}/cp")
-    jobs.running_total_stream(table_stream(spark, src, 1), f"{work}/c", f"{work}/cp")
+    jobs.running_total_stream(table_stream(spark, src, 1), f"{work}/c", f"{work}/cp",
+                              compact_every=1)
     assert jobs.read_running_total(spark, f"{work}/c").collect()[0].total == lines.num_rows
 
 
@@ -63,14 +66,13 @@ def test_payment_upserts_any_batching(spark):
     src, work = new_dir("src"), new_dir("work")
     write_arrivals(writes, src, split_rows(writes, 5))
     keys, values = ["name", "dt", "uuid"], ["amt"]
+    schema = "name string, dt timestamp, uuid string, amt decimal(18,2), write_id bigint"
     jobs.upsert_stream(table_stream(spark, src, 2), f"{work}/p", f"{work}/cp", keys, values,
-                       "write_id")
+                       "write_id", compact_every=1, schema=schema)
     forget_last_commit(f"{work}/cp")
     jobs.upsert_stream(table_stream(spark, src, 2), f"{work}/p", f"{work}/cp", keys, values,
-                       "write_id")
-    got = jobs.read_upserted(spark, f"{work}/p", keys, values, "write_id",
-                             "name string, dt timestamp, uuid string, amt decimal(18,2), "
-                             "write_id bigint").collect()
+                       "write_id", compact_every=1, schema=schema)
+    got = jobs.read_upserted(spark, f"{work}/p", keys, values, "write_id", schema).collect()
     want = table_jobs.payments_table_load(spark, data_dir("odd"), namespace="payments_check") \
         .collect()
     assert not diff(got, want)
@@ -138,10 +140,10 @@ def test_changelog_numbers_each_record_once(spark):
     write_arrivals(groups[0], src, groups)
     from logmill.operators import json_logs
     times = json_logs.json_event_times(table_stream(spark, src, 1))
-    jobs.changelog_stream(times, f"{work}/log", f"{work}/counts", f"{work}/cp")
+    jobs.changelog_stream(times, f"{work}/log", f"{work}/counts", f"{work}/cp", compact_every=1)
     forget_last_commit(f"{work}/cp")
     jobs.changelog_stream(json_logs.json_event_times(table_stream(spark, src, 1)),
-                          f"{work}/log", f"{work}/counts", f"{work}/cp")
+                          f"{work}/log", f"{work}/counts", f"{work}/cp", compact_every=1)
     counts = sorted(r.os_count for r in
                     jobs.read_appended(spark, f"{work}/log", jobs.OS_TABLE_SCHEMA).collect())
     assert counts == list(range(1, 13))
@@ -163,3 +165,18 @@ def test_counters_accumulate(spark):
     first = log_jobs.event_counter_total(spark, data_dir("odd"), table=table).collect()[0].value
     second = log_jobs.event_counter_total(spark, data_dir("odd"), table=table).collect()[0].value
     assert second == 2 * first
+
+
+def test_windowed_table_with_compaction(spark):
+    from logmill.operators import json_logs
+    messages = _table("log_messages")
+    src, work = new_dir("src"), new_dir("work")
+    write_arrivals(messages, src, split_rows(messages, 3))
+    times = json_logs.json_event_times(table_stream(spark, src, 1))
+    usable = times.where(F.col("event_ts").isNotNull() & F.col("ua_os").isNotNull())
+    jobs.windowed_table_stream(usable, f"{work}/t", f"{work}/cp", compact_every=1)
+    got = jobs.read_windowed_table(spark, f"{work}/t").collect()
+    from logmill.plans import stream_jobs
+    from tests.conftest import duck
+    want = duck(data_dir("sf0.01")).sql(stream_jobs.OS_MINUTE_COUNTS_SQL).fetchall()
+    assert not diff([(r.ua_os, r.win_start, r.win_end, r.os_count) for r in got], want)
