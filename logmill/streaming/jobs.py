@@ -18,7 +18,7 @@ from logmill.functions.render import json_row
 from logmill.operators import aggregates as agg
 from logmill.operators import json_logs, weblogs
 from logmill.sinks import tables as keyed
-from logmill.streaming.sinks import for_each_batch, run, to_files
+from logmill.streaming.sinks import for_each_batch
 
 # ---- hourly counts merged by hour ----------------------------------------
 
@@ -347,5 +347,4 @@ __all__ = ["hourly_counts_stream", "read_hourly_counts", "running_total_stream",
            "upsert_stream", "read_upserted", "split_stream", "read_appended",
            "tumbling_counts_stream", "windowed_table_stream", "read_windowed_table",
            "changelog_stream", "proctime_counts_stream", "late_row_report", "stream_select",
-           "derived_stream",
-           "to_files", "run"]
+           "derived_stream"]
