@@ -297,8 +297,9 @@ def proctime_counts_stream(messages: DataFrame, table: str, checkpoint: str,
     closes windows as the clock moves.  Update mode reports each touched
     window's count at every trigger.
     """
-    times = json_logs.json_event_times(messages).where(F.col("ua_os").isNotNull())
-    stamped = times.withColumn("proc_ts", clock if clock is not None else F.current_timestamp())
+    stamp = clock if clock is not None else F.current_timestamp()
+    times = json_logs.json_event_times(messages.withColumn("proc_ts", stamp), keep=("proc_ts",))
+    stamped = times.where(F.col("ua_os").isNotNull())
     counts = windowed_counts(stamped, "proc_ts", "ua_os", size, "0 seconds")
 
     def publish(batch: DataFrame, batch_id: int) -> None:

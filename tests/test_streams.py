@@ -180,3 +180,26 @@ def test_windowed_table_with_compaction(spark):
     from tests.conftest import duck
     want = duck(data_dir("sf0.01")).sql(stream_jobs.OS_MINUTE_COUNTS_SQL).fetchall()
     assert not diff([(r.ua_os, r.win_start, r.win_end, r.os_count) for r in got], want)
+
+
+def test_processing_time_counts_with_injected_clock(spark):
+    from tests.conftest import duck
+    messages = _table("log_messages", "odd")
+    src, work = new_dir("src"), new_dir("work")
+    write_arrivals(messages, src, [messages])
+    stream = table_stream(spark, src, 1)
+    # The message timestamp stands in for the processing clock, so windows are reproducible.
+    jobs.proctime_counts_stream(stream, f"{work}/j", f"{work}/cp",
+                                clock=F.col("timestamp").cast("timestamp"))
+    rows = jobs.read_appended(spark, f"{work}/j", jobs.WINDOW_SCHEMA + ", json string")
+    got = [(r.ua_os, r.window_end, r.cnt) for r in rows.collect()]
+    sql = """SELECT ua_os, time_bucket(INTERVAL 5 SECOND, ts) + INTERVAL 5 SECOND, count(*)
+      FROM (SELECT CASE WHEN json_valid(v) AND json_type(v, '$.uaOs') = 'VARCHAR'
+                        THEN json_extract_string(v, '$.uaOs') END AS ua_os, ts
+            FROM (SELECT decode(value) AS v, CAST("timestamp" AS TIMESTAMP) AS ts
+                  FROM log_messages WHERE topic = 'weblogs-json')
+            WHERE (CASE WHEN json_valid(v) THEN json_type(v) END) = 'OBJECT')
+      WHERE ua_os IS NOT NULL GROUP BY 1, 2"""
+    want = duck(data_dir("odd")).sql(sql).fetchall()
+    assert not diff(got, want)
+    assert all(r.json.startswith('{"uaOs":') for r in rows.collect())
