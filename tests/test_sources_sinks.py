@@ -153,3 +153,46 @@ def test_uppercase_uses_full_case_mapping(spark):
     want = [(None if r.value is None else bytes(r.value).decode("utf-8", "replace").upper(),)
             for r in raw]
     assert not diff([tuple(r) for r in got], want)
+
+
+def test_quoted_csv_files_match_line_parser(spark):
+    from logmill.operators import reviews
+    from logmill.sources.files import read_quoted_csv
+    lines = spark.read.parquet(os.path.join(data_dir("sf0.01"), "review_lines.parquet"))
+    folder = new_dir("reviews")
+    by_file = {}
+    for r in lines.orderBy("file_name", "line_no").collect():
+        by_file.setdefault(r.file_name, []).append(r.value)
+    for i, (name, values) in enumerate(sorted(by_file.items())):
+        with open(os.path.join(folder, f"r{i}.csv"), "w", encoding="utf-8") as fh:
+            fh.write("\n".join(values) + "\n")
+    from_files = read_quoted_csv(spark, folder, "review string, rating string")
+    parsed = reviews.reviews_from_lines(lines)
+    # Ratings that are exactly 1-5 read the same through both paths.
+    ok = [str(i) for i in range(1, 6)]
+    a = from_files.where(F.col("rating").isin(ok)).groupBy("rating").count().collect()
+    b = parsed.where(F.col("rating").isin(ok)).groupBy("rating").count().collect()
+    assert not diff(a, b)
+
+
+def test_bulk_load_csv_with_time_format(spark):
+    from logmill.sources.files import bulk_load_csv
+    folder = new_dir("traffic")
+    # Made-up traffic counters.
+    with open(os.path.join(folder, "t.csv"), "w") as fh:
+        fh.write("2024-03-04 00:17:52,n000-000,87544,850947\n"
+                 "2024-03-04 01:25:16,core-gw-01,-1,216768\n")
+    from logmill.operators.traffic import TRAFFIC_SCHEMA
+    rows = bulk_load_csv(spark, folder, TRAFFIC_SCHEMA).orderBy("clock").collect()
+    import datetime as dt
+    assert [tuple(r) for r in rows] == [
+        (dt.datetime(2024, 3, 4, 0, 17, 52), "n000-000", 87544, 850947),
+        (dt.datetime(2024, 3, 4, 1, 25, 16), "core-gw-01", -1, 216768)]
+
+
+def test_preview_takes_first_rows_in_order(spark):
+    from logmill.sinks.text import preview
+    lines = spark.read.parquet(os.path.join(data_dir("odd"), "log_lines.parquet"))
+    got = preview(lines.select("file_name", "line_no"), 3, ["file_name", "line_no"]).collect()
+    want = sorted((r.file_name, r.line_no) for r in lines.select("file_name", "line_no").collect())
+    assert [tuple(r) for r in got] == want[:3]
