@@ -38,8 +38,3 @@ def shared_root(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/logmill/{job}/{uuid.uuid4().hex}"
-
-
-def set_lineage_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` write under the shared root."""
-    spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/logmill/_lineage")
