@@ -19,24 +19,22 @@ from pyspark.sql.types import StructType
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
 
-def read_text_lines(spark: SparkSession, root: str, glob: str = "**",
-                    max_broadcast_splits: int = 1_000_000) -> DataFrame:
-    """Lines of the files under ``root`` matching ``glob`` (Hadoop glob syntax).
+def split_positions(lines: DataFrame) -> DataFrame:
+    """Text-reader rows with their split (``file_path``, ``block_start``) and a
+    row id that rises in file order within each split."""
+    return lines.select(F.col("_metadata.file_path").alias("file_path"),
+                        F.col("_metadata.file_block_start").alias("block_start"),
+                        F.monotonically_increasing_id().alias("_row"), "value")
 
-    Returns ``file_name`` (path relative to ``root``), ``line_no`` (1-based)
-    and ``value`` (the line without its newline).  A final line without a
-    newline counts; a trailing newline adds nothing.
+
+def number_lines(raw: DataFrame, root: str, max_broadcast_splits: int = 1_000_000
+                 ) -> DataFrame:
+    """``file_name`` (relative to ``root``), ``line_no`` and ``value`` for rows
+    from ``split_positions``.
+
+    A line's number is the count of lines in its file's earlier splits plus
+    its position in its own split.  The split table has one row per split.
     """
-    root = root.rstrip("/")
-    pattern = f"{root}/{glob}" if glob != "**" else root
-    reader = spark.read.format("text")
-    if glob == "**":
-        reader = reader.option("recursiveFileLookup", "true")
-    raw = reader.load(pattern).select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("_row"),
-        "value")
     splits = raw.groupBy("file_path", "block_start").agg(
         F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy("file_path").orderBy("block_start") \
@@ -48,7 +46,7 @@ def read_text_lines(spark: SparkSession, root: str, glob: str = "**",
     if splits.count() <= max_broadcast_splits:
         splits = F.broadcast(splits)
     # Paths without scheme and authority, so file:/x and file:///x compare alike.
-    root_path = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", root)
+    root_path = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", root.rstrip("/"))
     rel = F.regexp_replace(F.col("file_path"), r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
     return (raw.join(splits, ["file_path", "block_start"])
             .select(F.substring(rel, len(root_path) + 2, 1 << 30).alias("file_name"),
@@ -56,6 +54,22 @@ def read_text_lines(spark: SparkSession, root: str, glob: str = "**",
                     "value"))
 
 
+def read_text_lines(spark: SparkSession, root: str, glob: str = "**",
+                    max_broadcast_splits: int = 1_000_000) -> DataFrame:
+    """Lines of the files under ``root`` matching ``glob`` (Hadoop glob syntax).
+
+    Returns ``file_name`` (path relative to ``root``), ``line_no`` (1-based)
+    and ``value`` (the line without its newline).  A final line without a
+    newline counts; a trailing newline adds nothing.
+    """
+    root = root.rstrip("/")
+    pattern = f"{root}/{glob}" if glob != "**" else root
+    reader = spark.read.format("text")
+    if glob == "**":
+        reader = reader.option("recursiveFileLookup", "true")
+    return number_lines(split_positions(reader.load(pattern)), root, max_broadcast_splits)
+
+
 def glob_regex(glob: str) -> str:
     """Regular expression matching a whole path against a glob.
 

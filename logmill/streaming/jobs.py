@@ -322,6 +322,25 @@ def late_row_report(query: StreamingQuery) -> list[tuple[int, int, int]]:
     return out
 
 
+def text_lines_stream(lines: DataFrame, root: str, table: str, checkpoint: str,
+                      available_now: bool = True) -> StreamingQuery:
+    """Number the lines of arriving text files and append them to ``table``.
+
+    ``lines`` comes from ``text_file_stream``.  Each micro-batch holds whole
+    new files, so lines are numbered within the batch, split by split.
+    """
+    from logmill.sources.files import number_lines, split_positions
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        numbered = number_lines(split_positions(batch), root)
+        keyed.write_batch(numbered, table, batch_id)
+
+    return for_each_batch(lines, append, checkpoint, available_now=available_now)
+
+
+TEXT_LINES_SCHEMA = "file_name string, line_no bigint, value string"
+
+
 def stream_select(stream: DataFrame, view: str, query: str | None = None) -> DataFrame:
     """Name a typed stream as a view and select from it with Spark SQL.
 
@@ -348,4 +367,5 @@ __all__ = ["hourly_counts_stream", "read_hourly_counts", "running_total_stream",
            "upsert_stream", "read_upserted", "split_stream", "read_appended",
            "tumbling_counts_stream", "windowed_table_stream", "read_windowed_table",
            "changelog_stream", "proctime_counts_stream", "late_row_report", "stream_select",
+           "text_lines_stream",
            "derived_stream"]

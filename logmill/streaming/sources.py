@@ -38,13 +38,17 @@ def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
 
 def text_file_stream(spark: SparkSession, folder: str, glob: str | None = None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lines of text files as they arrive in ``folder``, with each line's file path."""
+    """Lines of text files as they arrive in ``folder`` (files complete on arrival).
+
+    Rows keep the text reader's metadata; ``logmill.sources.files.number_lines``
+    over ``split_positions`` of a micro-batch gives file names and line numbers.
+    """
     reader = spark.readStream.format("text")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(folder).selectExpr("_metadata.file_path AS file_name", "value")
+    return reader.load(folder).select("value", "_metadata")
 
 
 def topic_stream(spark: SparkSession, location: str, topic: str | None = None,

@@ -203,3 +203,25 @@ def test_processing_time_counts_with_injected_clock(spark):
     want = duck(data_dir("odd")).sql(sql).fetchall()
     assert not diff(got, want)
     assert all(r.json.startswith('{"uaOs":') for r in rows.collect())
+
+
+def test_text_files_stream_each_line_once(spark):
+    from logmill.streaming.sources import text_file_stream
+    src, work = new_dir("text-src"), new_dir("work")
+    # Made-up text files arriving in two drops.
+    drops = [{"a.log": "one\n\ntwo words\n", "b.log": "x\ny"}, {"c.log": "late file\n" * 3}]
+    stamp = 1_700_000_000
+    for i, drop in enumerate(drops):
+        for name, text in drop.items():
+            path = os.path.join(src, name)
+            with open(path, "w", encoding="utf-8") as fh:
+                fh.write(text)
+            os.utime(path, (stamp + i * 10, stamp + i * 10))
+        jobs.text_lines_stream(text_file_stream(spark, src, "*.log", 1), src, f"{work}/t",
+                               f"{work}/cp")
+    got = sorted(tuple(r) for r in
+                 jobs.read_appended(spark, f"{work}/t", jobs.TEXT_LINES_SCHEMA).collect())
+    want = sorted((name, i + 1, line) for drop in drops for name, text in drop.items()
+                  for i, line in enumerate(text.split("\n"))
+                  if not (i == len(text.split("\n")) - 1 and line == ""))
+    assert got == want
