@@ -2,3 +2,25 @@
 tables, runs its whole plan (writes included) and returns the result as a
 DataFrame.  Jobs that write put their files in a fresh folder under the
 shared ``spark.checkpoint.dir`` root."""
+
+
+def jobs() -> dict:
+    """Every runnable job by name."""
+    from logmill.plans import (log_jobs, message_jobs, record_jobs, stream_jobs, table_jobs,
+                               text_jobs)
+    found = {}
+    for module in (log_jobs, record_jobs, message_jobs, table_jobs, text_jobs, stream_jobs):
+        for name, fn in vars(module).items():
+            if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") \
+                    == module.__name__ and _takes_folder(fn):
+                found[name] = fn
+    return found
+
+
+def _takes_folder(fn) -> bool:
+    import inspect
+    try:
+        params = list(inspect.signature(fn).parameters)
+    except (TypeError, ValueError):
+        return False
+    return params[:2] == ["spark", "folder"]
