@@ -71,25 +71,35 @@ def reduce_by_key(df: DataFrame, key: str, value: str, fn: Callable, value_type:
 
 def pipe_map_reduce(lines: DataFrame, mapper: list[str], reducer: list[str],
                     value: str = "value", partitions: int | None = None,
-                    env: dict[str, str] | None = None) -> DataFrame:
+                    env: dict[str, str] | None = None,
+                    combiner: list[str] | None = None) -> DataFrame:
     """Run external mapper and reducer programs over stdin/stdout.
 
     The mapper gets one input line per record and writes ``key<TAB>value``
     lines.  Its output is hash-partitioned by key and sorted within each
     partition, so every reducer process sees each key's lines together and
-    in key order, then writes ``key<TAB>result`` lines.  The programs must
-    exist on every executor; ``env`` defaults to the caller's PATH.
+    in key order, then writes ``key<TAB>result`` lines.  An optional
+    ``combiner`` program (often the reducer itself) runs first on each
+    mapper partition's sorted output, so a key that holds a large share of
+    all records reaches the shuffle as one line per partition.  The programs
+    must exist on every executor; ``env`` defaults to the caller's PATH.
     """
     import os
     import shlex
 
     env = env if env is not None else {"PATH": os.environ.get("PATH", "")}
 
+    def to_pairs(rdd):
+        return rdd.map(lambda s: tuple(s.split("\t", 1)) if "\t" in s else (s, "")) \
+            .toDF("key string, value string")
+
     mapped = lines.select(value).rdd.map(lambda r: r[0]).pipe(shlex.join(mapper), env=env)
-    pairs = mapped.map(lambda s: tuple(s.split("\t", 1)) if "\t" in s else (s, "")) \
-        .toDF("key string, value string")
+    pairs = to_pairs(mapped)
+    if combiner:
+        combined = pairs.sortWithinPartitions("key").rdd.map(lambda r: f"{r[0]}\t{r[1]}") \
+            .pipe(shlex.join(combiner), env=env)
+        pairs = to_pairs(combined)
     shuffled = (pairs.repartition(partitions, "key") if partitions else pairs.repartition("key")) \
         .sortWithinPartitions("key")
     reduced = shuffled.rdd.map(lambda r: f"{r[0]}\t{r[1]}").pipe(shlex.join(reducer), env=env)
-    return reduced.map(lambda s: tuple(s.split("\t", 1)) if "\t" in s else (s, "")) \
-        .toDF("key string, value string")
+    return to_pairs(reduced)

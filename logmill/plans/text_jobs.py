@@ -91,11 +91,12 @@ def flat_map_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pipe_map_reduce_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Word count by external mapper and reducer programs over stdin/stdout."""
+    """Word count by external mapper and reducer programs over stdin/stdout; the
+    summing reducer also runs as the combiner on each mapper partition."""
     here = os.path.join(os.path.dirname(os.path.dirname(__file__)), "operators", "programs")
     mapper = [sys.executable, os.path.join(here, "word_mapper.py")]
     reducer = [sys.executable, os.path.join(here, "sum_reducer.py")]
-    pairs = callbacks.pipe_map_reduce(_text(spark, folder), mapper, reducer)
+    pairs = callbacks.pipe_map_reduce(_text(spark, folder), mapper, reducer, combiner=reducer)
     return pairs.select(F.col("key").alias("word"), F.col("value").cast("bigint").alias("count"))
 
 

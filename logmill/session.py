@@ -22,13 +22,22 @@ def use_utc(spark: SparkSession) -> SparkSession:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``."""
-    root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+
+    Falls back to the SparkContext's checkpoint folder when one was set with
+    ``setCheckpointDir``; on a local master only, to a fresh temporary folder.
+    """
+    sc = spark.sparkContext
+    root = sc.getConf().get(CHECKPOINT_CONF, None)
     if not root:
-        try:
-            root = spark.conf.get(CHECKPOINT_CONF)
-        except Exception:
-            root = None
+        current = sc.getCheckpointDir()
+        if current:
+            root = current
+    if not root and sc.master.startswith("local"):
+        import tempfile
+        root = tempfile.mkdtemp(prefix="logmill-")
+        sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder on shared storage")

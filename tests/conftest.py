@@ -27,7 +27,7 @@ def spark() -> SparkSession:
     session = builder.getOrCreate()
     conf = session.sparkContext.getConf()
     if not conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="logmill-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="logmill-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
