@@ -95,13 +95,15 @@ def hourly_event_counts_job(spark: SparkSession, folder: str, out: str | None =
 
 def merge_partial_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per-file hourly partial counts merged into hourly totals."""
-    partials = agg.partial_hourly_counts(_events(spark, folder, columns=("event_ts",)))
+    partials = agg.partial_hourly_counts(
+        _events(spark, folder, keep=("file_name",), columns=("event_ts",)))
     return agg.merge_partial_counts(partials)
 
 
 def reduce_by_key_sum(spark: SparkSession, folder: str) -> DataFrame:
     """Per-file hourly partial counts folded with a user-supplied addition."""
-    partials = agg.partial_hourly_counts(_events(spark, folder, columns=("event_ts",)))
+    partials = agg.partial_hourly_counts(
+        _events(spark, folder, keep=("file_name",), columns=("event_ts",)))
     folded = callbacks.reduce_by_key(partials.select("hour_key", "n"), "hour_key", "n",
                                      lambda a, b: a + b, "bigint")
     return folded.select("hour_key", F.col("n").alias("event_count"))
