@@ -225,3 +225,15 @@ def test_text_files_stream_each_line_once(spark):
                   for i, line in enumerate(text.split("\n"))
                   if not (i == len(text.split("\n")) - 1 and line == ""))
     assert got == want
+
+
+def test_counter_halves_add_up_to_the_whole(spark):
+    lines = spark.read.parquet(os.path.join(data_dir("sf0.01"), "log_lines.parquet"))
+    halves = lines.randomSplit([0.5, 0.5], seed=3)
+    table = os.path.join(new_dir("halves"), "c")
+    for half in halves:
+        delta = half.agg(F.count(F.lit(1)).alias("value")).select(
+            F.lit("counts").alias("name"), F.lit("total").alias("field"), "value")
+        keyed.add_to_counters(delta, table)
+    total = keyed.read_counters(spark, table).collect()
+    assert [tuple(r) for r in total] == [("counts", "total", lines.count())]
