@@ -63,8 +63,13 @@ def sorted_word_counts(spark: SparkSession, folder: str, out: str | None = None)
     stored = spark.read.parquet(out).select(
         "word", "count", F.col("_metadata.file_name").alias("_file"),
         F.col("_metadata.row_index").alias("_row"))
-    files = stored.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    # Part files in write order: by task number, then by chunk when a task
+    # wrote several files (numbers compared as numbers, not as text).
+    part = F.regexp_extract("_file", r"^part-([0-9]+)", 1).cast("bigint")
+    chunk = F.regexp_extract("_file", r"-c([0-9]+)[^/]*$", 1).cast("bigint")
+    files = stored.groupBy("_file").agg(F.count(F.lit(1)).alias("_n")) \
+        .withColumn("_part", part).withColumn("_chunk", chunk)
+    before = Window.orderBy("_part", "_chunk").rowsBetween(Window.unboundedPreceding, -1)
     # One row per part file: the window sorts only the file list.
     offsets = files.select("_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     return stored.join(F.broadcast(offsets), "_file") \
