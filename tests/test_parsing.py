@@ -144,3 +144,29 @@ def test_json_messages(spark):
     raw = {r.uuid: r for r in json_logs.raw_json_events(df).collect()}
     assert set(raw) == {"a", "b", "d"}
     assert float(raw["a"].ttfb) == 0.184 and raw["b"].response_code == "200"
+
+
+def test_daily_maximum_keeps_faults_and_first_readings(spark):
+    from logmill.operators import aggregates as agg
+    # Made-up readings over two days, out of order; day two starts with its maximum.
+    rows = ["a,2022-02-13T00:05:00.000Z,5.7", "b,2022-02-12T10:00:00.000Z,15.9",
+            "c,2022-02-13T09:00:00.000Z,-273.1", "d,2022-02-12T11:00:00Z,3.0",
+            "e,2022-02-13T10:00:00.000Z,4.2", "f,2022-02-12T23:59:59.999999999Z,-150.0"]
+    valid = readings.readings_from_lines(_lines(spark, rows), keep=())
+    got = {r.day_key: r.max_temp for r in agg.max_per_day(valid).collect()}
+    assert got == {"22-02-12": 15.9, "22-02-13": 5.7}
+
+
+def test_one_json_event_passes_through_unchanged(spark):
+    from logmill.streaming.jobs import stream_select
+    # A made-up event; every field must come out as it went in.
+    body = (b'{"uuid":"0f3c","eventTimestamp":"2022-09-03 13:48:01","url":"http://example.com/?url=1",'
+            b'"userId":"user-7","country":"FR","uaBrowser":"Opera","uaOs":"Linux",'
+            b'"responseCode":404,"ttfb":0.25}')
+    df = spark.createDataFrame([("weblogs-json", 0, 0, body)],
+                               "topic string, partition int, offset bigint, value binary")
+    typed = json_logs.typed_json_events(df)
+    out = stream_select(typed, "one_event").collect()
+    assert [tuple(r) for r in out] == [("0f3c", dt.datetime(2022, 9, 3, 13, 48, 1),
+                                        "http://example.com/?url=1", "user-7", "FR", "Opera",
+                                        "Linux", 404, 0.25)]
