@@ -45,9 +45,11 @@ def number_lines(raw: DataFrame, root: str, max_broadcast_splits: int = 1_000_00
     # count proves it small, else fall back to a shuffle join.
     if splits.count() <= max_broadcast_splits:
         splits = F.broadcast(splits)
-    # Paths without scheme and authority, so file:/x and file:///x compare alike.
+    # Paths without scheme and authority, so file:/x and file:///x compare alike;
+    # the reader's file paths are URIs, so percent escapes are decoded ('+' kept).
     root_path = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", root.rstrip("/"))
-    rel = F.regexp_replace(F.col("file_path"), r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    uri_path = F.regexp_replace(F.col("file_path"), r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    rel = F.url_decode(F.replace(uri_path, F.lit("+"), F.lit("%2B")))
     return (raw.join(splits, ["file_path", "block_start"])
             .select(F.substring(rel, len(root_path) + 2, 1 << 30).alias("file_name"),
                     (F.col("_offset") + F.col("_row") - F.col("_first") + 1).alias("line_no"),
@@ -55,16 +57,16 @@ def number_lines(raw: DataFrame, root: str, max_broadcast_splits: int = 1_000_00
 
 
 def read_text_lines(spark: SparkSession, root: str, glob: str = "**",
-                    max_broadcast_splits: int = 1_000_000) -> DataFrame:
+                    max_broadcast_splits: int = 1_000_000, line_sep: str = "\n") -> DataFrame:
     """Lines of the files under ``root`` matching ``glob`` (Hadoop glob syntax).
 
     Returns ``file_name`` (path relative to ``root``), ``line_no`` (1-based)
-    and ``value`` (the line without its newline).  A final line without a
-    newline counts; a trailing newline adds nothing.
+    and ``value`` (the line without its separator ``line_sep``).  A final line
+    without a separator counts; a trailing separator adds nothing.
     """
     root = root.rstrip("/")
     pattern = f"{root}/{glob}" if glob != "**" else root
-    reader = spark.read.format("text")
+    reader = spark.read.format("text").option("lineSep", line_sep)
     if glob == "**":
         reader = reader.option("recursiveFileLookup", "true")
     return number_lines(split_positions(reader.load(pattern)), root, max_broadcast_splits)

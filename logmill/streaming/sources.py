@@ -37,13 +37,16 @@ def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
 
 
 def text_file_stream(spark: SparkSession, folder: str, glob: str | None = None,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = None, line_sep: str = "\n",
+                     recursive: bool = False) -> DataFrame:
     """Lines of text files as they arrive in ``folder`` (files complete on arrival).
 
     Rows keep the text reader's metadata; ``logmill.sources.files.number_lines``
     over ``split_positions`` of a micro-batch gives file names and line numbers.
     """
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("lineSep", line_sep)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
