@@ -232,7 +232,7 @@ def scan_log_lines_glob(spark: SparkSession, folder: str,
     return filter_glob(_lines(spark, folder), glob).select("file_name", "line_no", "value")
 
 
-# ---- reference SQL (DuckDB) over the same tables --------------------------
+# ---- SQL checks (DuckDB) over the same tables --------------------------
 
 
 _VALID = _sql.valid_lines("log_lines", "file_name, line_no")

@@ -84,7 +84,7 @@ def hourly_prefix_counts_to_text(spark: SparkSession, folder: str, out: str | No
     return stored
 
 
-# ---- reference SQL (DuckDB) over the same tables --------------------------
+# ---- SQL checks (DuckDB) over the same tables --------------------------
 
 
 _TYPED_RECORDS = f"""(SELECT *, CASE WHEN event_ts IS NULL THEN 'bad_time'

@@ -1,4 +1,4 @@
-"""DuckDB SQL fragments for the reference SQL of the jobs.
+"""DuckDB SQL fragments for the SQL checks of the jobs.
 
 The jobs' results are checked against plain SQL run by DuckDB over the same
 tables.  These fragments restate the parsing rules in DuckDB's dialect, written

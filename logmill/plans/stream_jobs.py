@@ -228,7 +228,7 @@ def stream_late_row_drops(spark: SparkSession, folder: str, work: str | None = N
     return spark.createDataFrame(report, "batch_id bigint, input_rows bigint, dropped_rows bigint")
 
 
-# ---- reference SQL (DuckDB) for the final state of each stream -------------
+# ---- SQL checks (DuckDB) for the final state of each stream -------------
 
 
 HOURLY_EVENT_COUNTS_SQL = _log.HOURLY_EVENT_COUNTS_SQL

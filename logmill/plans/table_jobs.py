@@ -121,7 +121,7 @@ def access_hits_per_path(spark: SparkSession, folder: str) -> DataFrame:
     return access.hits_per_path(access.access_from_lines(lines, ("request", "bytes")))
 
 
-# ---- reference SQL (DuckDB) over the same tables --------------------------
+# ---- SQL checks (DuckDB) over the same tables --------------------------
 
 _READING_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z"
 _READINGS = f"""(SELECT *, CASE WHEN _line = '' THEN 'empty' WHEN len(_f) < 3 THEN 'short'

@@ -110,7 +110,7 @@ def line_counts_per_text_file(spark: SparkSession, folder: str) -> DataFrame:
     return words.line_counts(_text(spark, folder))
 
 
-# ---- reference SQL (DuckDB) over the same tables --------------------------
+# ---- SQL checks (DuckDB) over the same tables --------------------------
 
 _WS = r"[ \t\n\v\f\r]+"
 
