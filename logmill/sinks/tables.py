@@ -166,6 +166,11 @@ def load_catalog_mapped(spark: SparkSession, cat: dict, path: str) -> DataFrame:
     """Read a catalog-mapped table back into typed columns, one row per row key."""
     cells = spark.read.parquet(path)
     key = cat["rowkey"]
+    if len(cat["columns"]) == 1:
+        # One mapped column: one cell per row key, no pivot needed.
+        (col, (fam, qual, typ)), = cat["columns"].items()
+        return cells.where((F.col("family") == fam) & (F.col("qualifier") == qual)) \
+            .select(F.col("row_key").alias(key), F.col("value").cast(typ).alias(col))
     cols = [F.max(F.when((F.col("family") == fam) & (F.col("qualifier") == qual),
                          F.col("value"))).cast(typ).alias(col)
             for col, (fam, qual, typ) in cat["columns"].items()]
