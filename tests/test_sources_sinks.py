@@ -196,3 +196,14 @@ def test_preview_takes_first_rows_in_order(spark):
     got = preview(lines.select("file_name", "line_no"), 3, ["file_name", "line_no"]).collect()
     want = sorted((r.file_name, r.line_no) for r in lines.select("file_name", "line_no").collect())
     assert [tuple(r) for r in got] == want[:3]
+
+
+def test_catalog_with_two_columns_round_trip(spark):
+    path = os.path.join(new_dir("catalog2"), "t")
+    cat = keyed.catalog("hour", {"events": ("data", "events", "bigint"),
+                                 "urls": ("data", "urls", "int")})
+    df = spark.createDataFrame([("h1", 10, 3), ("h2", 7, 7)], "hour string, events bigint, urls int")
+    keyed.save_catalog_mapped(df, cat, path)
+    back = keyed.load_catalog_mapped(spark, cat, path)
+    assert back.columns == ["hour", "events", "urls"]
+    assert sorted(tuple(r) for r in back.collect()) == [("h1", 10, 3), ("h2", 7, 7)]
