@@ -169,7 +169,8 @@ def map_records_url_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_result_pairs(spark: SparkSession, path: str, style: str) -> DataFrame:
-    """Read ``key<TAB>n`` or ``(key,n)`` lines back; non-numeric counts are skipped."""
+    """Read ``key<TAB>n``, ``(key,n)`` or ``('key', n)`` lines back (style ``tab``,
+    ``tuple`` or ``python``); non-numeric counts are skipped."""
     lines = spark.read.text(path)
     return parse_result_pairs(lines, style)
 
@@ -181,9 +182,11 @@ def parse_result_pairs(lines: DataFrame, style: str, value: str = "value") -> Da
         parts = F.split(v, "\t", 2)
         key, n = F.get(parts, 0), F.get(parts, 1)
     else:
-        inner = F.regexp_extract(v, r"^\((.*),([^,]*)\)$", 0)
-        key = F.regexp_extract(v, r"^\((.*),([^,]*)\)$", 1)
-        n = F.when(inner != "", F.regexp_extract(v, r"^\((.*),([^,]*)\)$", 2))
+        # JVM tuples print (k,n); Python tuples print ('k', n).
+        pattern = r"^\('(.*)', ([^,]*)\)$" if style == "python" else r"^\((.*),([^,]*)\)$"
+        matched = v.rlike(pattern)
+        key = F.when(matched, F.regexp_extract(v, pattern, 1))
+        n = F.when(matched, F.regexp_extract(v, pattern, 2))
     from logmill.functions import base10_long
     typed = lines.select(F.lit(style).alias("style"), key.alias("key"), base10_long(n).alias("n"))
     return typed.where(F.col("n").isNotNull() & F.col("key").isNotNull())

@@ -72,7 +72,8 @@ def test_result_text_round_trip(spark):
     out = new_dir("pairs")
     write_lines(counts, tsv_line("hour_key", "event_count"), f"{out}/tab")
     write_lines(counts, tuple_line("hour_key", "event_count"), f"{out}/tuple")
-    for style in ("tab", "tuple"):
+    write_lines(counts, tuple_line("hour_key", "event_count", "python"), f"{out}/python")
+    for style in ("tab", "tuple", "python"):
         back = log_jobs.read_result_pairs(spark, f"{out}/{style}", style) \
             .select(F.col("key").alias("hour_key"), F.col("n").alias("event_count"))
         assert not diff(back.collect(), counts.collect())
