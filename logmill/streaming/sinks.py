@@ -34,7 +34,8 @@ def to_topic(stream: DataFrame, location: str, checkpoint: str, topic: str | Non
     """Publish ``key``/``value`` rows to Kafka, or append them to a Parquet topic store."""
     if fmt == "kafka":
         writer = (stream.writeStream.format("kafka")
-                  .option("kafka.bootstrap.servers", location).option("topic", topic))
+                  .option("kafka.bootstrap.servers", location).option("topic", topic)
+                  .option("kafka.acks", "all"))
         return run(writer, checkpoint, available_now)
     return to_files(stream, location, checkpoint, "parquet", available_now=available_now)
 
