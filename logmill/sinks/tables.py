@@ -79,10 +79,12 @@ def compact(spark: SparkSession, table: str, schema: str, merge, upto: int) -> s
 
     ``merge`` turns the rows of ``read_batches`` into the table's current rows
     (same columns, no batch id).  Later reads start from the snapshot, so they
-    no longer grow with the number of batches.  Rerunning it rewrites the same
-    snapshot.
+    no longer grow with the number of batches.  A snapshot that already
+    exists (a replayed batch) is kept as it is: it holds the same rows.
     """
     path = f"{table.rstrip('/')}/{SNAPSHOTS}/upto={upto:020d}"
+    if latest_snapshot(spark, table, upto) == upto:
+        return path
     merge(read_batches(spark, table, schema, upto)).write.mode("overwrite").parquet(path)
     return path
 

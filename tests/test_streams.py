@@ -237,3 +237,22 @@ def test_counter_halves_add_up_to_the_whole(spark):
         keyed.add_to_counters(delta, table)
     total = keyed.read_counters(spark, table).collect()
     assert [tuple(r) for r in total] == [("counts", "total", lines.count())]
+
+
+def test_replayed_compaction_keeps_its_snapshot(spark):
+    table = os.path.join(new_dir("compact"), "t")
+    schema = "k string, v bigint"
+
+    def merge(rows):
+        return rows.groupBy("k").agg(F.sum("v").cast("bigint").alias("v"))
+
+    def run_batch(batch_id):
+        keyed.compacting(1, spark, table, schema, merge, batch_id)
+        keyed.write_batch(spark.createDataFrame([("a", 1), ("b", batch_id)], schema), table,
+                          batch_id)
+
+    for batch_id in range(4):
+        run_batch(batch_id)
+    run_batch(3)  # replayed after a failure
+    got = sorted(tuple(r) for r in merge(keyed.read_batches(spark, table, schema)).collect())
+    assert got == [("a", 4), ("b", 0 + 1 + 2 + 3)]
