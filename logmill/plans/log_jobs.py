@@ -129,15 +129,22 @@ def event_counter_total(spark: SparkSession, folder: str, table: str | None = No
 
 
 def ingest_csv_log_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Typed event table from raw lines; invalid lines quarantined with a reason."""
+    """Typed event table from raw lines; invalid lines quarantined with a reason.
+
+    The table is partitioned by UTC event date, so jobs that filter on a day
+    read only that day's folder.  Log files arrive in day folders, so each
+    task writes few dates and no shuffle is needed.
+    """
     out = out or run_dir(spark, "ingest_csv_log_lines")
     classified = weblogs.classify_lines(_lines(spark, folder))
     classified.where(F.col("reason") != "ok").select("file_name", "line_no", "value", "reason") \
         .write.mode("overwrite").parquet(f"{out}/quarantine")
     classified.where(F.col("reason") == "ok") \
-        .select("file_name", "line_no", *weblogs.EVENT_COLUMNS) \
-        .write.mode("overwrite").parquet(f"{out}/events")
-    return spark.read.parquet(f"{out}/events")
+        .select("file_name", "line_no", *weblogs.EVENT_COLUMNS,
+                F.to_date("event_ts").alias("event_date")) \
+        .write.mode("overwrite").partitionBy("event_date").parquet(f"{out}/events")
+    return spark.read.parquet(f"{out}/events").select("file_name", "line_no",
+                                                       *weblogs.EVENT_COLUMNS)
 
 
 def event_time_keys(spark: SparkSession, folder: str) -> DataFrame:
