@@ -75,6 +75,22 @@ def parse_delimited(df: DataFrame, value: str = "value", sep: str = ",",
                          .select(*keep, *columns, "n_fields", "reason"))
 
 
+def apply_on_error(classified: DataFrame, on_error: str, columns: list[str],
+                   what: str = "line") -> DataFrame:
+    """Handle invalid rows: ``drop`` them, ``keep`` them with their ``reason``,
+    or ``fail`` the job at the first one (checked row by row, no extra pass)."""
+    ok = F.col("reason") == "ok"
+    if on_error == "drop":
+        return classified.where(ok).select(*columns)
+    if on_error == "keep":
+        return classified.select(*columns, "reason")
+    if on_error == "fail":
+        check = F.when(ok, F.lit(True)).otherwise(
+            F.raise_error(F.concat(F.lit(f"invalid {what}: "), F.col("reason"))))
+        return classified.where(check).select(*columns)
+    raise ValueError(f"on_error must be drop, keep or fail, not {on_error!r}")
+
+
 def classify_lines(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no", "value"),
                    columns: tuple[str, ...] = EVENT_COLUMNS) -> DataFrame:
     """Every raw comma-separated log line with its typed fields and reason."""
@@ -82,10 +98,11 @@ def classify_lines(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line
 
 
 def events_from_lines(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no"),
-                      columns: tuple[str, ...] = EVENT_COLUMNS) -> DataFrame:
-    """Valid raw log lines as typed events (repeats included)."""
+                      columns: tuple[str, ...] = EVENT_COLUMNS, on_error: str = "drop"
+                      ) -> DataFrame:
+    """Valid raw log lines as typed events (repeats included); see ``apply_on_error``."""
     parsed = parse_delimited(lines, "value", ",", keep=keep, columns=columns)
-    return parsed.where(F.col("reason") == "ok").select(*keep, *columns)
+    return apply_on_error(parsed, on_error, [*keep, *columns])
 
 
 def decode_value(col: str = "value") -> Column:
@@ -105,10 +122,11 @@ def classify_space_messages(messages: DataFrame, topic: str | None = "weblogs-te
 
 def events_from_space_messages(messages: DataFrame, topic: str | None = "weblogs-text",
                                keep: tuple[str, ...] = ("topic", "partition", "offset", "msg_ts"),
-                               columns: tuple[str, ...] = EVENT_COLUMNS) -> DataFrame:
+                               columns: tuple[str, ...] = EVENT_COLUMNS, on_error: str = "drop"
+                               ) -> DataFrame:
     """Valid space-separated messages as typed events with their topic coordinates."""
     parsed = classify_space_messages(messages, topic, keep, columns)
-    return parsed.where(F.col("reason") == "ok").select(*keep, *columns)
+    return apply_on_error(parsed, on_error, [*keep, *columns], "message")
 
 
 # Avro export field names for the nine event fields.
@@ -132,10 +150,11 @@ def classify_records(records: DataFrame, keep: tuple[str, ...] = (),
 
 
 def events_from_records(records: DataFrame, keep: tuple[str, ...] = (),
-                        columns: tuple[str, ...] = EVENT_COLUMNS) -> DataFrame:
+                        columns: tuple[str, ...] = EVENT_COLUMNS, on_error: str = "drop"
+                        ) -> DataFrame:
     """Valid Avro log records as typed events (repeats included)."""
-    return classify_records(records, keep, columns).where(F.col("reason") == "ok") \
-        .select(*keep, *columns)
+    return apply_on_error(classify_records(records, keep, columns), on_error,
+                          [*keep, *columns], "record")
 
 
 def union_events(columns: tuple[str, ...] = EVENT_COLUMNS, **sources: DataFrame) -> DataFrame:

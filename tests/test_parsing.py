@@ -170,3 +170,14 @@ def test_one_json_event_passes_through_unchanged(spark):
     assert [tuple(r) for r in out] == [("0f3c", dt.datetime(2022, 9, 3, 13, 48, 1),
                                         "http://example.com/?url=1", "user-7", "FR", "Opera",
                                         "Linux", 404, 0.25)]
+
+
+def test_on_error_choices(spark):
+    import pytest
+    lines = _lines(spark, [GOOD, "", "x,not-a-time,u,user,GB,IE,Mac,200,0.1"])
+    assert weblogs.events_from_lines(lines).count() == 1
+    kept = weblogs.events_from_lines(lines, on_error="keep").collect()
+    assert sorted(r.reason for r in kept) == ["bad_time", "empty", "ok"]
+    assert weblogs.events_from_lines(_lines(spark, [GOOD]), on_error="fail").count() == 1
+    with pytest.raises(Exception, match="invalid line: (empty|bad_time)"):
+        weblogs.events_from_lines(lines, on_error="fail").collect()
