@@ -34,46 +34,62 @@ def _work(spark: SparkSession, job: str, work: str | None) -> str:
     return work or run_dir(spark, job)
 
 
+def _input(spark: SparkSession, folder: str, table: str, source: DataFrame | None,
+           max_files_per_trigger: int | None, topic: str | None = None) -> DataFrame:
+    """The stream a job reads: ``source`` when given (for example a Kafka topic
+    from ``topic_stream(..., fmt="kafka")``), else the table in ``folder``."""
+    if source is not None:
+        return source.where(F.col("topic") == topic) if topic else source
+    if table == "log_messages":
+        return topic_stream(spark, table_path(folder, table), topic=topic,
+                            max_files_per_trigger=max_files_per_trigger)
+    return table_stream(spark, table_path(folder, table), max_files_per_trigger)
+
+
 def stream_hourly_event_counts(spark: SparkSession, folder: str, work: str | None = None,
+                               source: DataFrame | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly event counts kept current as log files arrive, merged by hour."""
     work = _work(spark, "stream_hourly_event_counts", work)
-    lines = table_stream(spark, table_path(folder, "log_lines"), max_files_per_trigger)
+    lines = _input(spark, folder, "log_lines", source, max_files_per_trigger)
     jobs.hourly_counts_stream(lines, f"{work}/hourly", f"{work}/_checkpoint")
     return jobs.read_hourly_counts(spark, f"{work}/hourly")
 
 
 def stream_running_total(spark: SparkSession, folder: str, work: str | None = None,
+                         source: DataFrame | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Shared running total of ingested log lines."""
     work = _work(spark, "stream_running_total", work)
-    lines = table_stream(spark, table_path(folder, "log_lines"), max_files_per_trigger)
+    lines = _input(spark, folder, "log_lines", source, max_files_per_trigger)
     jobs.running_total_stream(lines, f"{work}/counters", f"{work}/_checkpoint")
     return jobs.read_running_total(spark, f"{work}/counters")
 
 
 def stream_partition_counts(spark: SparkSession, folder: str, work: str | None = None,
+                            source: DataFrame | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Running message counts per topic partition plus an overall row."""
     work = _work(spark, "stream_partition_counts", work)
-    messages = topic_stream(spark, table_path(folder, "log_messages"),
-                            max_files_per_trigger=max_files_per_trigger)
+    messages = _input(spark, folder, "log_messages", source, max_files_per_trigger)
     jobs.partition_counts_stream(messages, f"{work}/report", f"{work}/_checkpoint")
     return jobs.read_latest_report(spark, f"{work}/report", jobs.PARTITION_COUNTS_SCHEMA)
 
 
 def roll_log_files(spark: SparkSession, folder: str, work: str | None = None,
+                   source: DataFrame | None = None,
                    max_records: int = 10_000, max_files_per_trigger: int | None = None
                    ) -> DataFrame:
     """Arriving log lines written into rolling part files of at most ``max_records`` rows."""
     work = _work(spark, "roll_log_files", work)
-    lines = table_stream(spark, table_path(folder, "log_lines"), max_files_per_trigger)
+    lines = _input(spark, folder, "log_lines", source, max_files_per_trigger)
     to_files(lines.select("file_name", "line_no", "value"), f"{work}/rolled",
              f"{work}/_checkpoint", max_records_per_file=max_records)
     return spark.read.parquet(f"{work}/rolled")
 
 
 def ship_text_files_to_topic(spark: SparkSession, folder: str, work: str | None = None,
+                             source: DataFrame | None = None,
                              max_bytes: int = 1_000_000, max_files_per_trigger: int | None = None
                              ) -> DataFrame:
     """Forward each non-empty text line of at most ``max_bytes`` UTF-8 bytes to a topic.
@@ -81,7 +97,7 @@ def ship_text_files_to_topic(spark: SparkSession, folder: str, work: str | None
     The message key is ``file_name:line_no``, identifying the source line.
     """
     work = _work(spark, "ship_text_files", work)
-    lines = table_stream(spark, table_path(folder, "text_lines"), max_files_per_trigger)
+    lines = _input(spark, folder, "text_lines", source, max_files_per_trigger)
     eligible = lines.where((F.col("value") != "") & (F.octet_length("value") <= max_bytes))
     messages = eligible.select(
         F.concat_ws(":", "file_name", F.col("line_no").cast("string")).cast("binary").alias("key"),
@@ -96,11 +112,11 @@ def ship_text_files_to_topic(spark: SparkSession, folder: str, work: str | None
 
 
 def stream_uppercase_messages(spark: SparkSession, folder: str, work: str | None = None,
+                              source: DataFrame | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Every message copied to another topic, text upper-cased, keys dropped."""
     work = _work(spark, "stream_uppercase", work)
-    messages = topic_stream(spark, table_path(folder, "log_messages"),
-                            max_files_per_trigger=max_files_per_trigger)
+    messages = _input(spark, folder, "log_messages", source, max_files_per_trigger)
     upper = messages.select(F.lit(None).cast("binary").alias("key"),
                             F.upper(F.decode("value", "UTF-8")).cast("binary").alias("value"))
     to_topic(upper, f"{work}/topic", f"{work}/_checkpoint")
@@ -108,6 +124,7 @@ def stream_uppercase_messages(spark: SparkSession, folder: str, work: str | None
 
 
 def stream_typed_json_events(spark: SparkSession, folder: str, work: str | None = None,
+                             source: DataFrame | None = None,
                              name: str = "typed_json_events",
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """A typed event stream over the JSON topic, persisted as the named stream
@@ -117,8 +134,7 @@ def stream_typed_json_events(spark: SparkSession, folder: str, work: str | None
         # dropping an earlier definition removes only its catalog entry.
         spark.sql(f"DROP TABLE IF EXISTS `{name}`")
     work = _work(spark, "stream_typed_json", work)
-    messages = topic_stream(spark, table_path(folder, "log_messages"),
-                            max_files_per_trigger=max_files_per_trigger)
+    messages = _input(spark, folder, "log_messages", source, max_files_per_trigger)
     typed = json_logs.typed_json_events(messages, keep=("topic", "partition", "offset"))
     to_files(typed.where(F.col("event_ts").isNull()).select("topic", "partition", "offset"),
              f"{work}/set_aside", f"{work}/_checkpoint_set_aside")
@@ -131,11 +147,12 @@ def stream_typed_json_events(spark: SparkSession, folder: str, work: str | None
 
 
 def stream_space_messages_to_table(spark: SparkSession, folder: str, work: str | None = None,
+                                   source: DataFrame | None = None,
                                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Space-separated messages typed into a table; invalid ones set aside."""
     work = _work(spark, "stream_space_messages", work)
-    messages = topic_stream(spark, table_path(folder, "log_messages"), topic="weblogs-text",
-                            max_files_per_trigger=max_files_per_trigger)
+    messages = _input(spark, folder, "log_messages", source, max_files_per_trigger,
+                      "weblogs-text")
     parsed = weblogs.classify_space_messages(messages, topic=None)
     cols = ["topic", "partition", "offset", "msg_ts", *weblogs.EVENT_COLUMNS]
     jobs.split_stream(parsed, F.col("reason") == "ok", f"{work}/table", f"{work}/set_aside",
@@ -144,10 +161,11 @@ def stream_space_messages_to_table(spark: SparkSession, folder: str, work: str |
 
 
 def stream_payment_upserts(spark: SparkSession, folder: str, work: str | None = None,
+                           source: DataFrame | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Payment writes applied batch by batch to the keyed table; latest write wins."""
     work = _work(spark, "stream_payment_upserts", work)
-    writes = table_stream(spark, table_path(folder, "payment_writes"), max_files_per_trigger)
+    writes = _input(spark, folder, "payment_writes", source, max_files_per_trigger)
     keys, values = ["name", "dt", "uuid"], ["amt"]
     jobs.upsert_stream(writes, f"{work}/payments", f"{work}/_checkpoint", keys, values, "write_id",
                        schema=PAYMENT_SCHEMA)
@@ -156,12 +174,13 @@ def stream_payment_upserts(spark: SparkSession, folder: str, work: str | None =
 
 
 def stream_os_tumbling_counts(spark: SparkSession, folder: str, work: str | None = None,
+                              source: DataFrame | None = None,
                               size: str = "5 seconds", delay: str = "1 second",
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-OS counts of closed 5-second windows on message time, published as ``(os,n)``."""
     work = _work(spark, "stream_os_tumbling", work)
-    messages = topic_stream(spark, table_path(folder, "log_messages"), topic="weblogs-text",
-                            max_files_per_trigger=max_files_per_trigger)
+    messages = _input(spark, folder, "log_messages", source, max_files_per_trigger,
+                      "weblogs-text")
     events = weblogs.events_from_space_messages(messages, topic=None, keep=("msg_ts",),
                                                 columns=("ua_os",))
     jobs.tumbling_counts_stream(events, f"{work}/windows", f"{work}/topic", f"{work}/_checkpoint",
@@ -172,38 +191,40 @@ def stream_os_tumbling_counts(spark: SparkSession, folder: str, work: str | None
                                   F.lit(")")).alias("message"))
 
 
-def _json_times(spark: SparkSession, folder: str, max_files_per_trigger: int | None):
-    messages = topic_stream(spark, table_path(folder, "log_messages"),
-                            max_files_per_trigger=max_files_per_trigger)
+def _json_times(spark: SparkSession, folder: str, max_files_per_trigger: int | None,
+                source: DataFrame | None = None) -> DataFrame:
+    messages = _input(spark, folder, "log_messages", source, max_files_per_trigger)
     times = json_logs.json_event_times(messages)
     return times.where(F.col("event_ts").isNotNull() & F.col("ua_os").isNotNull())
 
 
 def stream_windowed_os_table(spark: SparkSession, folder: str, work: str | None = None,
+                             source: DataFrame | None = None,
                              lateness: str = "24 hours",
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Continuously updated counts per OS and 60-second payload-time window."""
     work = _work(spark, "stream_windowed_os", work)
-    jobs.windowed_table_stream(_json_times(spark, folder, max_files_per_trigger),
+    jobs.windowed_table_stream(_json_times(spark, folder, max_files_per_trigger, source),
                                f"{work}/table", f"{work}/_checkpoint", lateness=lateness)
     return jobs.read_windowed_table(spark, f"{work}/table")
 
 
 def stream_os_count_changelog(spark: SparkSession, folder: str, work: str | None = None,
+                              source: DataFrame | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """The new count of an OS and 60-second window after every JSON message."""
     work = _work(spark, "stream_os_changelog", work)
-    jobs.changelog_stream(_json_times(spark, folder, max_files_per_trigger),
+    jobs.changelog_stream(_json_times(spark, folder, max_files_per_trigger, source),
                           f"{work}/changelog", f"{work}/counts", f"{work}/_checkpoint")
     return jobs.read_appended(spark, f"{work}/changelog", jobs.OS_TABLE_SCHEMA)
 
 
 def stream_proctime_os_counts(spark: SparkSession, folder: str, work: str | None = None,
+                              source: DataFrame | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-OS counts in 5-second processing-time windows as JSON rows with window end."""
     work = _work(spark, "stream_proctime_os", work)
-    messages = topic_stream(spark, table_path(folder, "log_messages"),
-                            max_files_per_trigger=max_files_per_trigger)
+    messages = _input(spark, folder, "log_messages", source, max_files_per_trigger)
     jobs.proctime_counts_stream(messages, f"{work}/json", f"{work}/_checkpoint")
     rows = jobs.read_appended(spark, f"{work}/json",
                               jobs.WINDOW_SCHEMA + ", json string")
@@ -213,13 +234,14 @@ def stream_proctime_os_counts(spark: SparkSession, folder: str, work: str | None
 
 
 def stream_late_row_drops(spark: SparkSession, folder: str, work: str | None = None,
+                          source: DataFrame | None = None,
                           delay: str = "1 second", size: str = "5 seconds",
                           max_files_per_trigger: int | None = 1) -> DataFrame:
     """Windowed counts on message time with a one-second disorder bound; reports
     per batch how many rows arrived too late for their window and were dropped."""
     work = _work(spark, "stream_late_rows", work)
-    messages = topic_stream(spark, table_path(folder, "log_messages"), topic="weblogs-text",
-                            max_files_per_trigger=max_files_per_trigger)
+    messages = _input(spark, folder, "log_messages", source, max_files_per_trigger,
+                      "weblogs-text")
     events = weblogs.events_from_space_messages(messages, topic=None, keep=("msg_ts",),
                                                 columns=("ua_os",))
     query = jobs.tumbling_counts_stream(events, f"{work}/windows", f"{work}/topic",

@@ -256,3 +256,15 @@ def test_replayed_compaction_keeps_its_snapshot(spark):
     run_batch(3)  # replayed after a failure
     got = sorted(tuple(r) for r in merge(keyed.read_batches(spark, table, schema)).collect())
     assert got == [("a", 4), ("b", 0 + 1 + 2 + 3)]
+
+
+def test_stream_job_reads_a_given_source(spark):
+    from logmill.plans import stream_jobs
+    from tests.conftest import duck
+    messages = _table("log_messages")
+    src = new_dir("topic")
+    write_arrivals(messages, src, split_rows(messages, 4))
+    got = stream_jobs.stream_partition_counts(spark, data_dir("sf0.01"),
+                                              source=table_stream(spark, src, 1)).collect()
+    want = duck(data_dir("sf0.01")).sql(stream_jobs.PARTITION_COUNTS_SQL).fetchall()
+    assert not diff(got, want)
