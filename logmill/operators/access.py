@@ -80,4 +80,5 @@ def hits_per_path(access: DataFrame) -> DataFrame:
     with_path = access.select(F.when(F.size(words) >= 2, F.get(words, 1)).alias("path"), "bytes")
     return (with_path.where(F.col("path").isNotNull())
             .groupBy("path")
-            .agg(F.count(F.lit(1)).alias("hits"), F.sum("bytes").cast("bigint").alias("total_bytes")))
+            .agg(F.count(F.lit(1)).alias("hits"),
+                 F.sum("bytes").cast("bigint").alias("total_bytes")))

@@ -27,6 +27,8 @@ EVENT_SCHEMA = ("uuid string, event_ts timestamp, url string, user_id string, co
                 "ua_browser string, ua_os string, response_code int, ttfb double")
 SPACE_SCHEMA = ("topic string, partition int, offset bigint, msg_ts timestamp, " + EVENT_SCHEMA)
 PAYMENT_SCHEMA = "name string, dt timestamp, uuid string, amt decimal(18,2), write_id bigint"
+# Files per micro-batch when a stream starts over a large existing folder.
+FILES_PER_TRIGGER = 1000
 
 
 def _work(spark: SparkSession, job: str, work: str | None) -> str:
@@ -48,7 +50,7 @@ def _input(spark: SparkSession, folder: str, table: str, source: DataFrame | Non
 
 def stream_hourly_event_counts(spark: SparkSession, folder: str, work: str | None = None,
                                source: DataFrame | None = None,
-                               max_files_per_trigger: int | None = None) -> DataFrame:
+                               max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
     """Hourly event counts kept current as log files arrive, merged by hour."""
     work = _work(spark, "stream_hourly_event_counts", work)
     lines = _input(spark, folder, "log_lines", source, max_files_per_trigger)
@@ -58,7 +60,7 @@ def stream_hourly_event_counts(spark: SparkSession, folder: str, work: str | Non
 
 def stream_running_total(spark: SparkSession, folder: str, work: str | None = None,
                          source: DataFrame | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
     """Shared running total of ingested log lines."""
     work = _work(spark, "stream_running_total", work)
     lines = _input(spark, folder, "log_lines", source, max_files_per_trigger)
@@ -68,7 +70,7 @@ def stream_running_total(spark: SparkSession, folder: str, work: str | None = No
 
 def stream_partition_counts(spark: SparkSession, folder: str, work: str | None = None,
                             source: DataFrame | None = None,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+                            max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
     """Running message counts per topic partition plus an overall row."""
     work = _work(spark, "stream_partition_counts", work)
     messages = _input(spark, folder, "log_messages", source, max_files_per_trigger)
@@ -78,7 +80,7 @@ def stream_partition_counts(spark: SparkSession, folder: str, work: str | None =
 
 def roll_log_files(spark: SparkSession, folder: str, work: str | None = None,
                    source: DataFrame | None = None,
-                   max_records: int = 10_000, max_files_per_trigger: int | None = None
+                   max_records: int = 10_000, max_files_per_trigger: int | None = FILES_PER_TRIGGER
                    ) -> DataFrame:
     """Arriving log lines written into rolling part files of at most ``max_records`` rows."""
     work = _work(spark, "roll_log_files", work)
@@ -90,7 +92,8 @@ def roll_log_files(spark: SparkSession, folder: str, work: str | None = None,
 
 def ship_text_files_to_topic(spark: SparkSession, folder: str, work: str | None = None,
                              source: DataFrame | None = None,
-                             max_bytes: int = 1_000_000, max_files_per_trigger: int | None = None
+                             max_bytes: int = 1_000_000,
+                             max_files_per_trigger: int | None = FILES_PER_TRIGGER
                              ) -> DataFrame:
     """Forward each non-empty text line of at most ``max_bytes`` UTF-8 bytes to a topic.
 
@@ -113,7 +116,7 @@ def ship_text_files_to_topic(spark: SparkSession, folder: str, work: str | None
 
 def stream_uppercase_messages(spark: SparkSession, folder: str, work: str | None = None,
                               source: DataFrame | None = None,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+                              max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
     """Every message copied to another topic, text upper-cased, keys dropped."""
     work = _work(spark, "stream_uppercase", work)
     messages = _input(spark, folder, "log_messages", source, max_files_per_trigger)
@@ -126,7 +129,7 @@ def stream_uppercase_messages(spark: SparkSession, folder: str, work: str | None
 def stream_typed_json_events(spark: SparkSession, folder: str, work: str | None = None,
                              source: DataFrame | None = None,
                              name: str = "typed_json_events",
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
     """A typed event stream over the JSON topic, persisted as the named stream
     ``name``; a second stream reads it, and its rows are returned."""
     if work is None:
@@ -140,7 +143,8 @@ def stream_typed_json_events(spark: SparkSession, folder: str, work: str | None
              f"{work}/set_aside", f"{work}/_checkpoint_set_aside")
     declared = jobs.stream_select(
         typed, f"{name}_source",
-        f"SELECT {', '.join(weblogs.EVENT_COLUMNS)} FROM `{name}_source` WHERE event_ts IS NOT NULL")
+        f"SELECT {', '.join(weblogs.EVENT_COLUMNS)} FROM `{name}_source` "
+        "WHERE event_ts IS NOT NULL")
     jobs.derived_stream(declared, name, f"{work}/{name}", f"{work}/_checkpoint_{name}")
     to_files(spark.readStream.table(name), f"{work}/second_hop", f"{work}/_checkpoint_hop")
     return spark.read.parquet(f"{work}/second_hop")
@@ -148,7 +152,9 @@ def stream_typed_json_events(spark: SparkSession, folder: str, work: str | None
 
 def stream_space_messages_to_table(spark: SparkSession, folder: str, work: str | None = None,
                                    source: DataFrame | None = None,
-                                   max_files_per_trigger: int | None = None) -> DataFrame:
+
+                                   max_files_per_trigger: int | None = FILES_PER_TRIGGER
+                                   ) -> DataFrame:
     """Space-separated messages typed into a table; invalid ones set aside."""
     work = _work(spark, "stream_space_messages", work)
     messages = _input(spark, folder, "log_messages", source, max_files_per_trigger,
@@ -162,7 +168,7 @@ def stream_space_messages_to_table(spark: SparkSession, folder: str, work: str |
 
 def stream_payment_upserts(spark: SparkSession, folder: str, work: str | None = None,
                            source: DataFrame | None = None,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
     """Payment writes applied batch by batch to the keyed table; latest write wins."""
     work = _work(spark, "stream_payment_upserts", work)
     writes = _input(spark, folder, "payment_writes", source, max_files_per_trigger)
@@ -176,7 +182,7 @@ def stream_payment_upserts(spark: SparkSession, folder: str, work: str | None =
 def stream_os_tumbling_counts(spark: SparkSession, folder: str, work: str | None = None,
                               source: DataFrame | None = None,
                               size: str = "5 seconds", delay: str = "1 second",
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+                              max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
     """Per-OS counts of closed 5-second windows on message time, published as ``(os,n)``."""
     work = _work(spark, "stream_os_tumbling", work)
     messages = _input(spark, folder, "log_messages", source, max_files_per_trigger,
@@ -201,7 +207,7 @@ def _json_times(spark: SparkSession, folder: str, max_files_per_trigger: int | N
 def stream_windowed_os_table(spark: SparkSession, folder: str, work: str | None = None,
                              source: DataFrame | None = None,
                              lateness: str = "24 hours",
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
     """Continuously updated counts per OS and 60-second payload-time window."""
     work = _work(spark, "stream_windowed_os", work)
     jobs.windowed_table_stream(_json_times(spark, folder, max_files_per_trigger, source),
@@ -211,7 +217,7 @@ def stream_windowed_os_table(spark: SparkSession, folder: str, work: str | None
 
 def stream_os_count_changelog(spark: SparkSession, folder: str, work: str | None = None,
                               source: DataFrame | None = None,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+                              max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
     """The new count of an OS and 60-second window after every JSON message."""
     work = _work(spark, "stream_os_changelog", work)
     jobs.changelog_stream(_json_times(spark, folder, max_files_per_trigger, source),
@@ -221,7 +227,7 @@ def stream_os_count_changelog(spark: SparkSession, folder: str, work: str | None
 
 def stream_proctime_os_counts(spark: SparkSession, folder: str, work: str | None = None,
                               source: DataFrame | None = None,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+                              max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
     """Per-OS counts in 5-second processing-time windows as JSON rows with window end."""
     work = _work(spark, "stream_proctime_os", work)
     messages = _input(spark, folder, "log_messages", source, max_files_per_trigger)
