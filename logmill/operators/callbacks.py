@@ -29,16 +29,27 @@ def map_records(df: DataFrame, col: str, fn: Callable, return_type: str,
 
 
 def flat_map_records(df: DataFrame, fn: Callable[[dict], Iterable[dict]],
-                     schema: StructType | str) -> DataFrame:
-    """Rows ``fn(row)`` for each input row; ``fn`` may emit any number of rows."""
+                     schema: StructType | str, chunk_rows: int = 50_000) -> DataFrame:
+    """Rows ``fn(row)`` for each input row; ``fn`` may emit any number of rows.
+
+    Output leaves in chunks of at most ``chunk_rows`` rows, so a line that
+    emits many rows never holds a whole batch's output in memory.
+    """
     spark_schema = schema
     if isinstance(schema, str):
         spark_schema = StructType.fromDDL(schema)
     names = [f.name for f in spark_schema.fields]
 
     def _apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        out: list[dict] = []
         for pdf in batches:
-            out = [r for rec in pdf.to_dict("records") for r in fn(rec)]
+            for rec in pdf.to_dict("records"):
+                for row in fn(rec):
+                    out.append(row)
+                    if len(out) >= chunk_rows:
+                        yield pd.DataFrame(out, columns=names)
+                        out = []
+        if out:
             yield pd.DataFrame(out, columns=names)
 
     return df.mapInPandas(_apply, spark_schema)
