@@ -65,3 +65,10 @@ def test_record_scan_reads_only_checked_and_used_fields(spark):
 def test_parsing_runs_once_per_row(spark):
     plan = _plan(log_jobs.hourly_event_counts(spark, data_dir("sf0.001")))
     assert plan.count("gettimestamp") == 1
+
+
+def test_first_n_zero_means_all_lines_in_order(spark):
+    folder = data_dir("odd")
+    rows = [(r.file_name, r.line_no) for r in log_jobs.first_n_events(spark, folder, n=0).collect()]
+    everything = spark.read.parquet(folder + "/log_lines.parquet").count()
+    assert len(rows) == everything and rows == sorted(rows)
