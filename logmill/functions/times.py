@@ -39,14 +39,22 @@ def _parse(c: Column | str, pattern: str) -> Column:
     return F.try_to_timestamp(F.col(c) if isinstance(c, str) else c, F.lit(pattern))
 
 
+def _iso_letters(col: Column) -> Column:
+    # Pattern parsing ignores letter case; the separator and zone letters are
+    # upper-case 'T' and 'Z' only.  Two character checks, no regex.
+    return (F.substring(col, 11, 1) == "T") & ~col.endswith("z")
+
+
 def iso_instant(c: Column | str) -> Column:
     """ISO-8601 instant with 0-9 fraction digits and Z or +/-HH:MM, as UTC."""
-    return _parse(c, ISO_INSTANT)
+    col = F.col(c) if isinstance(c, str) else c
+    return F.when(_iso_letters(col), _parse(col, ISO_INSTANT))
 
 
 def iso_instant_z(c: Column | str) -> Column:
     """ISO-8601 instant with 0-9 fraction digits and a final Z only."""
-    return _parse(c, ISO_INSTANT_Z)
+    col = F.col(c) if isinstance(c, str) else c
+    return F.when(_iso_letters(col), _parse(col, ISO_INSTANT_Z))
 
 
 def plain_datetime(c: Column | str) -> Column:
@@ -59,7 +67,7 @@ def plain_datetime(c: Column | str) -> Column:
 def json_event_time(c: Column | str) -> Column:
     """Payload time of a JSON log message: plain date-time or ISO with fraction and Z."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(plain_datetime(col), _parse(col, ISO_FRACTION_Z))
+    return F.coalesce(plain_datetime(col), F.when(_iso_letters(col), _parse(col, ISO_FRACTION_Z)))
 
 
 def access_log_time(c: Column | str) -> Column:
