@@ -65,3 +65,67 @@ def test_classification_matches_python(spark, generated):
     got = {r.line_no: r.reason for r in weblogs.classify_lines(df, columns=()).collect()}
     want = {i + 1: python_reason(v) for i, v in enumerate(generated)}
     assert got == want, [(generated[k - 1], got[k], want[k]) for k in want if got[k] != want[k]][:5]
+
+
+review_text = st.text(alphabet=st.sampled_from(list("ab ,\"'\tößñ.!?;:xyz")), max_size=40)
+ratings = st.sampled_from(["1", "5", "", "N/A", "5.0", "4 ", "five", "\"quoted\""])
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(review_text, ratings, st.booleans()), min_size=20, max_size=100))
+def test_review_fields_round_trip_through_csv(spark, generated):
+    import csv
+    import io
+
+    from logmill.operators import reviews
+
+    def render(review, rating, quote_all):
+        buf = io.StringIO()
+        csv.writer(buf, quoting=csv.QUOTE_ALL if quote_all else csv.QUOTE_MINIMAL,
+                   lineterminator="").writerow([review, rating])
+        return buf.getvalue()
+
+    rows = [("f", 1, "review,rating")] + [("f", i + 2, render(*g)) for i, g in enumerate(generated)]
+    df = spark.createDataFrame(rows, "file_name string, line_no bigint, value string")
+    got = {r.line_no: (r.review, r.rating) for r in reviews.reviews_from_lines(df).collect()}
+    want = {i + 2: (g[0], g[1]) for i, g in enumerate(generated)}
+    assert got == want
+
+
+def python_reading_reason(line: str) -> str:
+    stripped = line.strip(" \t\n\r\x0b\x0c")
+    if stripped == "":
+        return "empty"
+    f = stripped.split(",")
+    if len(f) < 3:
+        return "short"
+    m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:\.\d{1,9})?Z", f[1])
+    if not m:
+        return "bad_time"
+    try:
+        dt.datetime(*map(int, m.groups()))
+    except ValueError:
+        return "bad_time"
+    return "ok" if re.fullmatch(r"[+-]?(\d+(\.\d*)?|\.\d+)", f[2]) else "bad_temp"
+
+
+reading_times = st.one_of(
+    st.builds(lambda d, c, f, z: f"{d}T{c}{f}{z}", dates, clocks, fractions,
+              st.sampled_from(["Z", "z", "", "+00:00"])),
+    st.sampled_from(["2024-03-04 00:10:16Z", ""]))
+temps = st.sampled_from(["8.5", "-273.1", "NaN", "err", "", "12,5", "--", " 3.0", "-150"])
+pads = st.sampled_from(["", " ", "\t", "  "])
+reading_lines = st.one_of(
+    st.builds(lambda a, t, x, b: f"{a}id,{t},{x}{b}", pads, reading_times, temps, pads),
+    st.builds(lambda t: f"id,{t}", reading_times), st.sampled_from(["", "   ", "\t"]))
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(reading_lines, min_size=50, max_size=200))
+def test_reading_classification_matches_python(spark, generated):
+    from logmill.operators import readings
+    df = spark.createDataFrame([("f", i + 1, v) for i, v in enumerate(generated)],
+                               "file_name string, line_no bigint, value string")
+    got = {r.line_no: r.reason for r in readings.classify_readings(df).collect()}
+    want = {i + 1: python_reading_reason(v) for i, v in enumerate(generated)}
+    assert got == want, [(generated[k - 1], got[k], want[k]) for k in want if got[k] != want[k]][:5]
