@@ -129,3 +129,113 @@ def test_reading_classification_matches_python(spark, generated):
     got = {r.line_no: r.reason for r in readings.classify_readings(df).collect()}
     want = {i + 1: python_reading_reason(v) for i, v in enumerate(generated)}
     assert got == want, [(generated[k - 1], got[k], want[k]) for k in want if got[k] != want[k]][:5]
+
+
+def python_traffic_loads(line: str) -> bool:
+    f = line.split(",")
+    if len(f) != 4 or not re.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", f[0]):
+        return False
+    try:
+        dt.datetime.strptime(f[0], "%Y-%m-%d %H:%M:%S")
+    except ValueError:
+        return False
+    return all(re.fullmatch(r"[+-]?\d+", x) and -2**63 <= int(x) < 2**63 for x in f[2:])
+
+
+clock_texts = st.one_of(st.builds(lambda d, c: f"{d} {c}", dates, clocks),
+                        st.sampled_from(["2024-03-04T00:17:52Z", "24-03-04 00:17:52", ""]))
+counters = st.sampled_from(["87544", "-1", "", "1.5e3", "12k", "+5", "9223372036854775807",
+                            "9223372036854775808", "-9223372036854775808"])
+traffic_lines = st.one_of(
+    st.builds(lambda c, a, b: f"{c},n000-001,{a},{b}", clock_texts, counters, counters),
+    st.builds(lambda c, a: f"{c},core-gw-01,{a}", clock_texts, counters),
+    st.builds(lambda c, a, b: f"{c},n,{a},{b},extra", clock_texts, counters, counters))
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(traffic_lines, min_size=50, max_size=200))
+def test_traffic_loading_matches_python(spark, generated):
+    from logmill.operators import traffic
+    df = spark.createDataFrame([("f", i + 1, v) for i, v in enumerate(generated)],
+                               "file_name string, line_no bigint, value string")
+    got = {r.line_no: r.loaded for r in traffic.classify_traffic(df).collect()}
+    want = {i + 1: bool(python_traffic_loads(v)) for i, v in enumerate(generated)}
+    assert got == want, [(generated[k - 1], got[k], want[k]) for k in want if got[k] != want[k]][:5]
+
+
+def python_access(line: str):
+    """Hand tokenizer: (fmt, ts, status, bytes, referer, bytes_out) or None."""
+    def word(s, i):
+        j = s.find(" ", i)
+        return (s[i:], len(s)) if j < 0 else (s[i:j], j + 1)
+
+    def quoted(s, i):
+        if i >= len(s) or s[i] != '"':
+            return None, i
+        j = s.find('"', i + 1)
+        return (None, i) if j < 0 else (s[i + 1:j], j + 1)
+
+    host, i = word(line, 0)
+    ident, i = word(line, i)
+    user, i = word(line, i)
+    if not (host and ident and user) or i >= len(line) or line[i] != "[":
+        return None
+    j = line.find("] ", i)
+    if j < 0:
+        return None
+    try:
+        ts = dt.datetime.strptime(line[i + 1:j], "%d/%b/%Y:%H:%M:%S %z")
+    except ValueError:
+        return None
+    if not re.fullmatch(r"\d{2}/[A-Z][a-z]{2}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4}", line[i + 1:j]):
+        return None
+    request, i = quoted(line, j + 2)
+    if request is None or i >= len(line) or line[i] != " ":
+        return None
+    rest = line[i + 1:].split(" ", 2)
+    if len(rest) < 2 or not re.fullmatch(r"[+-]?\d+", rest[0]) or not re.fullmatch(r"-|\d+", rest[1]):
+        return None
+    status, size = int(rest[0]), None if rest[1] == "-" else int(rest[1])
+    utc = ts.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if len(rest) == 2:
+        return ("common", utc, status, size, None, None)
+    tail = " " + rest[2]
+    referer, k = quoted(tail, 1)
+    if referer is None or k >= len(tail) or tail[k] != " ":
+        return None
+    agent, k = quoted(tail, k + 1)
+    if agent is None:
+        return None
+    if k == len(tail):
+        return ("combined", utc, status, size, None if referer == "-" else referer, None)
+    io = tail[k:].split(" ")
+    if len(io) != 3 or io[0] != "" or not all(re.fullmatch(r"-|\d+", x) for x in io[1:]):
+        return None
+    return ("combinedio", utc, status, size, None if referer == "-" else referer,
+            None if io[2] == "-" else int(io[2]))
+
+
+hosts = st.sampled_from(["192.0.2.1", "-", "198.51.100.7"])
+stamps = st.sampled_from(["05/Mar/2024:13:07:55 +0000", "05/Mar/2024:13:07:55 +0100",
+                          "31/Feb/2024:00:00:00 +0000", "05/Mar/2024 13:07:55", "5/Mar/2024:1:2:3 +0000"])
+requests = st.sampled_from(["GET /?url=1 HTTP/1.1", "-", "POST /a b", ""])
+statuses = st.sampled_from(["200", "408", "-1", "OK"])
+sizes = st.sampled_from(["512", "-", "x"])
+tails = st.sampled_from(["", ' "-" "agent x"', ' "http://r" "a" 100 200', ' "r" "a" - 7', ' "r"',
+                         ' "r" "a" 1', " extra"])
+access_lines = st.builds(lambda h, t, r, s, b, tail: f'{h} - - [{t}] "{r}" {s} {b}{tail}',
+                         hosts, stamps, requests, statuses, sizes, tails)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(access_lines, min_size=30, max_size=120))
+def test_access_parsing_matches_hand_tokenizer(spark, generated):
+    from logmill.operators import access
+    df = spark.createDataFrame([("f", i + 1, v) for i, v in enumerate(generated)],
+                               "file_name string, line_no bigint, value string")
+    got = {}
+    for r in access.classify_access_lines(df).collect():
+        got[r.line_no] = None if r.reason != "ok" else (
+            r.fmt, r.ts, r.status, r.bytes, r.referer, r.bytes_out)
+    want = {i + 1: python_access(v) for i, v in enumerate(generated)}
+    assert got == want, [(generated[k - 1], got[k], want[k]) for k in want if got[k] != want[k]][:5]
