@@ -239,3 +239,85 @@ def test_access_parsing_matches_hand_tokenizer(spark, generated):
             r.fmt, r.ts, r.status, r.bytes, r.referer, r.bytes_out)
     want = {i + 1: python_access(v) for i, v in enumerate(generated)}
     assert got == want, [(generated[k - 1], got[k], want[k]) for k in want if got[k] != want[k]][:5]
+
+
+def python_typed_json(raw: bytes):
+    """The typed event of a JSON message, or None when it is set aside."""
+    import json
+    try:
+        obj = json.loads(raw.decode("utf-8"))
+    except ValueError:
+        return None
+    if not isinstance(obj, dict):
+        return None
+    t = obj.get("eventTimestamp")
+    ts = None
+    if isinstance(t, str):
+        if re.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", t):
+            try:
+                ts = dt.datetime.strptime(t, "%Y-%m-%d %H:%M:%S")
+            except ValueError:
+                ts = None
+        m = re.fullmatch(r"(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})\.(\d{1,9})Z", t)
+        if m:
+            try:
+                ts = dt.datetime.strptime(m.group(1), "%Y-%m-%dT%H:%M:%S").replace(
+                    microsecond=int(m.group(2)[:6].ljust(6, "0")))
+            except ValueError:
+                ts = None
+    if ts is None:
+        return None
+
+    def text(k):
+        v = obj.get(k)
+        return v if isinstance(v, str) else None
+
+    code = obj.get("responseCode")
+    code = code if isinstance(code, int) and not isinstance(code, bool) \
+        and -2**31 <= code < 2**31 else None
+    ttfb = obj.get("ttfb")
+    ttfb = float(ttfb) if isinstance(ttfb, (int, float)) and not isinstance(ttfb, bool) else None
+    return (text("uuid"), ts, text("url"), text("userId"), text("country"), text("uaBrowser"),
+            text("uaOs"), code, ttfb)
+
+
+json_times = st.sampled_from(["2024-03-04 00:50:24", "2024-03-04T00:06:29.740916000Z",
+                              "2024-03-04T00:06:29Z", "2024-02-30 00:00:00", "2024-03-04t00:06:29.5z",
+                              "2024-03-04T00:06:29.1Z", None, 1709510400])
+json_values = st.sampled_from(["x", None, 5, "200", 0.184, True])
+json_codes = st.sampled_from([200, "200", None, 3000000000, 4.5, -1])
+
+
+@st.composite
+def json_messages(draw):
+    import json
+    doc = {"uuid": draw(json_values), "eventTimestamp": draw(json_times),
+           draw(st.sampled_from(["userId", "userid"])): draw(json_values),
+           "uaOs": draw(json_values), "responseCode": draw(json_codes),
+           "ttfb": draw(st.sampled_from([0.1226, "0.5", None, 1, 1e-5]))}
+    if draw(st.booleans()):
+        doc.pop("url", None)
+    else:
+        doc["url"] = draw(json_values)
+    text = json.dumps(doc, separators=(draw(st.sampled_from([",", ", "])), ":"))
+    shape = draw(st.sampled_from(["whole", "whole", "cut", "array", "spaced"]))
+    if shape == "cut":
+        text = text[: draw(st.integers(1, len(text) - 1))]
+    elif shape == "array":
+        text = f"[{text}]"
+    elif shape == "spaced":
+        text = f" \n{text}  "
+    return text.encode()
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(json_messages(), min_size=20, max_size=100))
+def test_typed_json_matches_python(spark, generated):
+    from logmill.operators import json_logs
+    df = spark.createDataFrame([("weblogs-json", 0, i, v) for i, v in enumerate(generated)],
+                               "topic string, partition int, offset bigint, value binary")
+    got = {}
+    for r in json_logs.typed_json_events(df, keep=("offset",)).collect():
+        got[r.offset] = None if r.event_ts is None else tuple(r)[1:]
+    want = {i: python_typed_json(v) for i, v in enumerate(generated)}
+    assert got == want, [(generated[k], got[k], want[k]) for k in want if got[k] != want[k]][:3]
