@@ -321,3 +321,24 @@ def test_typed_json_matches_python(spark, generated):
         got[r.offset] = None if r.event_ts is None else tuple(r)[1:]
     want = {i: python_typed_json(v) for i, v in enumerate(generated)}
     assert got == want, [(generated[k], got[k], want[k]) for k in want if got[k] != want[k]][:3]
+
+
+word_chars = st.sampled_from(list("abcXYZ019_ .,;'\t\x0b\x0c\r") + ["ß", "ö", "Ñ", "İ", "K", "Σ",
+                                                                     "ﬁ", " ", " ", "é"])
+text_lines = st.text(alphabet=word_chars, max_size=30)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(text_lines, min_size=20, max_size=100))
+def test_word_counts_match_python(spark, generated):
+    from collections import Counter
+
+    from logmill.operators import words
+    df = spark.createDataFrame([(v,) for v in generated], "value string")
+    whitespace = Counter(w for v in generated for w in re.split(r"[ \t\n\x0b\x0c\r]+", v) if w)
+    single = Counter(w for v in generated for w in v.split(" "))
+    normalized = Counter(w for v in generated for w in re.split(r"[^A-Za-z0-9_]+", v.lower()) if w)
+    for tokenizer, want in (("whitespace", whitespace), ("single_space", single),
+                            ("normalized", normalized)):
+        got = {r.word: r["count"] for r in words.word_counts(df, tokenizer).collect()}
+        assert got == dict(want), tokenizer
