@@ -58,3 +58,32 @@ def valid_lines(source: str = "log_lines", keep: str = "file_name, line_no") ->
 
 def hour_key(ts: str, fmt: str = "%Y-%m-%d:%H") -> str:
     return f"strftime(date_trunc('hour', {ts}), '{fmt}')"
+
+
+# JSON log messages of the weblogs-json topic: text ``v`` and its JSON type.
+JSON_MESSAGES = """(SELECT topic, "partition", "offset", v,
+    CASE WHEN json_valid(v) THEN json_type(v) END AS jt
+  FROM (SELECT topic, "partition", "offset", decode(value) AS v FROM log_messages
+        WHERE topic = 'weblogs-json'))"""
+JSON_OBJECTS = f"(SELECT * FROM {JSON_MESSAGES} WHERE jt = 'OBJECT')"
+
+
+def json_string(key: str) -> str:
+    """A JSON message field that is a JSON string, else NULL (``v`` is the text)."""
+    return (f"(CASE WHEN json_type(v, '$.{key}') = 'VARCHAR' "
+            f"THEN json_extract_string(v, '$.{key}') END)")
+
+
+_PLAIN_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
+_ISO_FRACTION_Z = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{1,9}Z"
+
+
+def json_time(t: str) -> str:
+    """Payload time: plain date-time text or ISO-8601 with fraction and Z, else NULL."""
+    return (f"coalesce(CASE WHEN regexp_full_match({t}, '{_PLAIN_TIME}') "
+            f"THEN try_strptime({t}, '%Y-%m-%d %H:%M:%S') END, "
+            f"{iso_instant(t, _ISO_FRACTION_Z)})")
+
+
+JSON_TIMES = f"""(SELECT {json_time(json_string('eventTimestamp'))} AS event_ts,
+    {json_string('uaOs')} AS ua_os FROM {JSON_OBJECTS})"""

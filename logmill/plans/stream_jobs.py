@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from logmill.operators import json_logs, weblogs
 from logmill.plans import log_jobs as _log
 from logmill.plans import message_jobs as _msg
+from logmill.plans import sql_parts as _sql
 from logmill.plans import table_jobs as _tab
 from logmill.session import run_dir, use_utc
 from logmill.sinks.tables import latest_by_key
@@ -286,20 +287,20 @@ HAVING time_bucket(INTERVAL 5 SECOND, msg_ts) + INTERVAL 5 SECOND
 
 OS_MINUTE_COUNTS_SQL = f"""SELECT ua_os, time_bucket(INTERVAL 60 SECOND, event_ts) AS win_start,
   time_bucket(INTERVAL 60 SECOND, event_ts) + INTERVAL 60 SECOND AS win_end, count(*) AS os_count
-FROM {_msg._JSON_TIMES} WHERE event_ts IS NOT NULL AND ua_os IS NOT NULL GROUP BY 1, 2"""
+FROM {_sql.JSON_TIMES} WHERE event_ts IS NOT NULL AND ua_os IS NOT NULL GROUP BY 1, 2"""
 
 OS_MINUTE_CHANGELOG_SQL = f"""SELECT ua_os, time_bucket(INTERVAL 60 SECOND, event_ts) AS win_start,
   time_bucket(INTERVAL 60 SECOND, event_ts) + INTERVAL 60 SECOND AS win_end,
   row_number() OVER (PARTITION BY ua_os, time_bucket(INTERVAL 60 SECOND, event_ts)) AS os_count
-FROM {_msg._JSON_TIMES} WHERE event_ts IS NOT NULL AND ua_os IS NOT NULL"""
+FROM {_sql.JSON_TIMES} WHERE event_ts IS NOT NULL AND ua_os IS NOT NULL"""
 
 TYPED_JSON_EVENTS_SQL = f"""SELECT * FROM (SELECT
-  {_msg._json_str('uuid')} AS uuid, {_msg._json_time(_msg._json_str('eventTimestamp'))} AS event_ts,
-  {_msg._json_str('url')} AS url, {_msg._json_str('userId')} AS user_id,
-  {_msg._json_str('country')} AS country, {_msg._json_str('uaBrowser')} AS ua_browser,
-  {_msg._json_str('uaOs')} AS ua_os,
+  {_sql.json_string('uuid')} AS uuid, {_sql.json_time(_sql.json_string('eventTimestamp'))} AS event_ts,
+  {_sql.json_string('url')} AS url, {_sql.json_string('userId')} AS user_id,
+  {_sql.json_string('country')} AS country, {_sql.json_string('uaBrowser')} AS ua_browser,
+  {_sql.json_string('uaOs')} AS ua_os,
   CASE WHEN json_type(v, '$.responseCode') IN ('UBIGINT', 'BIGINT')
        THEN TRY_CAST(json_extract_string(v, '$.responseCode') AS INTEGER) END AS response_code,
   CASE WHEN json_type(v, '$.ttfb') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
        THEN CAST(json_extract_string(v, '$.ttfb') AS DOUBLE) END AS ttfb
-  FROM {_msg._JSON_OBJECTS}) WHERE event_ts IS NOT NULL"""
+  FROM {_sql.JSON_OBJECTS}) WHERE event_ts IS NOT NULL"""
