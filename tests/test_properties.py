@@ -342,3 +342,17 @@ def test_word_counts_match_python(spark, generated):
                             ("normalized", normalized)):
         got = {r.word: r["count"] for r in words.word_counts(df, tokenizer).collect()}
         assert got == dict(want), tokenizer
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(lines, st.booleans()), min_size=30, max_size=120))
+def test_space_messages_match_python(spark, generated):
+    # Each generated line is sent with spaces (or, for some, as it is): both forms pass.
+    values = [(line.replace(",", " ") if spaced else line) for line, spaced in generated]
+    rows = [("weblogs-text", 0, i, dt.datetime(2024, 1, 1), v.encode())
+            for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, "
+                                     "timestamp timestamp, value binary")
+    got = {r.offset: r.reason for r in weblogs.classify_space_messages(df, columns=()).collect()}
+    want = {i: python_reason(v.replace(" ", ",")) for i, v in enumerate(values)}
+    assert got == want, [(values[k], got[k], want[k]) for k in want if got[k] != want[k]][:5]
