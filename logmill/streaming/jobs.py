@@ -18,7 +18,7 @@ from logmill.functions.render import json_row
 from logmill.operators import aggregates as agg
 from logmill.operators import json_logs, weblogs
 from logmill.sinks import tables as keyed
-from logmill.streaming.sinks import for_each_batch
+from logmill.streaming.sinks import for_each_batch, start_with_state_partitions
 
 # ---- hourly counts merged by hour ----------------------------------------
 
@@ -356,7 +356,7 @@ def derived_stream(stream: DataFrame, name: str, path: str, checkpoint: str,
     writer = stream.writeStream.option("path", path).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    query = writer.toTable(name)
+    query = start_with_state_partitions(stream.sparkSession, lambda: writer.toTable(name))
     if available_now:
         query.awaitTermination()
     return query

@@ -8,12 +8,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 
-def run(writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+SHUFFLE_CONF = "spark.sql.shuffle.partitions"
+SPARK_DEFAULT_SHUFFLE = "200"
+
+
+def start_with_state_partitions(spark, start):
+    """Call ``start()`` so a new stream splits its state over the cluster's cores.
+
+    A stream fixes its number of state partitions when its checkpoint is
+    created.  When the session still has Spark's default shuffle setting, the
+    stream gets one partition per core of the cluster (``defaultParallelism``)
+    instead; an explicit setting is kept.  The session's setting is restored
+    once the query has started (it copies the configuration at start).
+    """
+    current = spark.conf.get(SHUFFLE_CONF)
+    if current != SPARK_DEFAULT_SHUFFLE:
+        return start()
+    spark.conf.set(SHUFFLE_CONF, str(max(1, spark.sparkContext.defaultParallelism)))
+    try:
+        return start()
+    finally:
+        spark.conf.set(SHUFFLE_CONF, current)
+
+
+def run(writer, checkpoint: str, available_now: bool = True, spark=None) -> StreamingQuery:
     """Start a stream with its checkpoint; with ``available_now`` drain the input and stop."""
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    query = writer.start()
+    query = start_with_state_partitions(spark, writer.start) if spark else writer.start()
     if available_now:
         query.awaitTermination()
     return query
@@ -26,7 +49,7 @@ def to_files(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet"
     writer = stream.writeStream.format(fmt).outputMode("append").option("path", path)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
-    return run(writer, checkpoint, available_now)
+    return run(writer, checkpoint, available_now, stream.sparkSession)
 
 
 def to_topic(stream: DataFrame, location: str, checkpoint: str, topic: str | None = None,
@@ -36,7 +59,7 @@ def to_topic(stream: DataFrame, location: str, checkpoint: str, topic: str | Non
         writer = (stream.writeStream.format("kafka")
                   .option("kafka.bootstrap.servers", location).option("topic", topic)
                   .option("kafka.acks", "all"))
-        return run(writer, checkpoint, available_now)
+        return run(writer, checkpoint, available_now, stream.sparkSession)
     return to_files(stream, location, checkpoint, "parquet", available_now=available_now)
 
 
@@ -44,4 +67,4 @@ def for_each_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], chec
                    output_mode: str = "append", available_now: bool = True) -> StreamingQuery:
     """Run ``fn(batch, batch_id)`` per micro-batch; ``fn`` must be idempotent per id."""
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(fn)
-    return run(writer, checkpoint, available_now)
+    return run(writer, checkpoint, available_now, stream.sparkSession)
