@@ -356,3 +356,19 @@ def test_space_messages_match_python(spark, generated):
     got = {r.offset: r.reason for r in weblogs.classify_space_messages(df, columns=()).collect()}
     want = {i: python_reason(v.replace(" ", ",")) for i, v in enumerate(values)}
     assert got == want, [(values[k], got[k], want[k]) for k in want if got[k] != want[k]][:5]
+
+
+path_parts = st.sampled_from(["weblogs", "dt=2024-03-10", "dt=2024-03-04", "node000-0.log", "a.txt",
+                              "x", "sub"])
+glob_parts = st.sampled_from(["weblogs", "dt=2024-03-1*", "*", "node???-0.log", "*.log", "[ax]*",
+                              "dt=2024-03-0[45]", "?", "sub"])
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(path_parts, min_size=1, max_size=4), st.lists(glob_parts, min_size=1, max_size=4))
+def test_glob_regex_matches_python_paths(path, pattern):
+    from pathlib import PurePosixPath
+
+    from logmill.sources.files import glob_regex
+    text, glob = "/".join(path), "/".join(pattern)
+    assert bool(re.match(glob_regex(glob), text)) == PurePosixPath(text).full_match(glob)
