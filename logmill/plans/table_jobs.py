@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,6 +101,8 @@ def traffic_bulk_load(spark: SparkSession, folder: str, location: str | None = N
     classified = traffic.classify_traffic(_table(spark, folder, "traffic_lines"))
     classified.where(~F.col("loaded")).agg(F.count(F.lit(1)).alias("rejected_lines")) \
         .write.mode("overwrite").parquet(f"{location}/_rejected_count")
+    rejected = spark.read.parquet(f"{location}/_rejected_count").first()["rejected_lines"]
+    logging.getLogger("logmill").info("traffic_bulk_load: %d lines rejected", rejected)
     classified.where(F.col("loaded")).select("clock", "node_id", "bits_sent", "bits_received") \
         .write.mode("append").parquet(f"{location}/{table}")
     return spark.read.schema(traffic.TRAFFIC_SCHEMA).parquet(f"{location}/{table}")
