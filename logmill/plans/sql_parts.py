@@ -57,6 +57,7 @@ def valid_lines(source: str = "log_lines", keep: str = "file_name, line_no") ->
 
 
 def hour_key(ts: str, fmt: str = "%Y-%m-%d:%H") -> str:
+    """The UTC hour of ``ts`` as text in the strftime format ``fmt``."""
     return f"strftime(date_trunc('hour', {ts}), '{fmt}')"
 
 
