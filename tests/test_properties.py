@@ -372,3 +372,34 @@ def test_glob_regex_matches_python_paths(path, pattern):
     from logmill.sources.files import glob_regex
     text, glob = "/".join(path), "/".join(pattern)
     assert bool(re.match(glob_regex(glob), text)) == PurePosixPath(text).full_match(glob)
+
+
+file_lines = st.lists(st.text(alphabet=st.sampled_from(list("ab é\t,.")), max_size=60), min_size=0,
+                      max_size=40)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(file_lines, st.booleans()), min_size=1, max_size=4),
+       st.integers(64, 300))
+def test_line_numbers_exact_across_splits(spark, files, split_bytes):
+    import os
+    import tempfile
+
+    from logmill.sources.files import read_text_lines
+    root = tempfile.mkdtemp(prefix="logmill-lines-")
+    want = []
+    for i, (lines_, final_newline) in enumerate(files):
+        text = "\n".join(lines_) + ("\n" if final_newline and lines_ else "")
+        with open(os.path.join(root, f"f{i}.log"), "w", encoding="utf-8") as fh:
+            fh.write(text)
+        parts = text.split("\n")
+        if parts and parts[-1] == "" and (text.endswith("\n") or text == ""):
+            parts = parts[:-1]
+        want += [(f"f{i}.log", n + 1, v) for n, v in enumerate(parts)]
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    try:
+        got = sorted(tuple(r) for r in read_text_lines(spark, root, "*.log").collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == sorted(want)
