@@ -38,6 +38,24 @@ def events_per_hour(events: DataFrame, key_format: str = "hour_colon",
             .select(time_key("_hour", key_format).alias(key_name), count_name))
 
 
+def hour_counts_and_rejects(classified: DataFrame, reject_cols: list[str]) -> DataFrame:
+    """Valid-event counts per UTC hour and the rejected rows, from one pass.
+
+    Valid rows fold map-side into one partial count per hour; each rejected
+    row is its own group (a row id keeps repeated rows apart, so no group
+    grows with repeats).  Returns ``_hour``, ``_n`` and ``reject_cols``:
+    hour rows have ``_hour`` and ``_n`` set and null ``reason``, reject rows
+    carry their columns with null ``_hour``.  Only the hourly partials and
+    the rejects shuffle.
+    """
+    ok = F.col("reason") == "ok"
+    keys = [F.when(ok, _hour()).alias("_hour"),
+            F.when(~ok, F.monotonically_increasing_id()).alias("_row"),
+            *[F.when(~ok, F.col(c)).alias(c) for c in reject_cols]]
+    return (classified.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+            .select("_hour", "_n", *reject_cols))
+
+
 def partial_hourly_counts(events: DataFrame, shard: str = "file_name") -> DataFrame:
     """Per-shard hourly counts: (shard, hour_key, n), the mapper/combiner output."""
     return (events.groupBy(F.col(shard), _hour().alias("_hour"))

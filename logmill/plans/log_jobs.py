@@ -83,10 +83,18 @@ def hourly_event_counts_job(spark: SparkSession, folder: str, out: str | None =
     """Read every log file, set invalid lines aside with a reason, count valid
     events per UTC hour and write ``hour_key<TAB>event_count`` text lines."""
     out = out or run_dir(spark, "hourly_event_counts")
-    classified = weblogs.classify_lines(_lines(spark, folder), columns=("event_ts",))
-    classified.where(F.col("reason") != "ok").select("file_name", "line_no", "value", "reason") \
+    outcome = agg.hour_counts_and_rejects(
+        weblogs.classify_lines(_lines(spark, folder), columns=("event_ts",)),
+        ["file_name", "line_no", "value", "reason"])
+    # The lines are scanned once; both outputs come from the stored outcome,
+    # which holds one row per hour plus the rejected lines.
+    outcome.write.mode("overwrite").parquet(f"{out}/outcome")
+    stored = spark.read.parquet(f"{out}/outcome")
+    stored.where(F.col("reason").isNotNull()) \
+        .select("file_name", "line_no", "value", "reason") \
         .write.mode("overwrite").parquet(f"{out}/rejects")
-    counts = agg.events_per_hour(classified.where(F.col("reason") == "ok"))
+    counts = stored.where(F.col("reason").isNull()) \
+        .select(time_key("_hour").alias("hour_key"), F.col("_n").alias("event_count"))
     write_lines(counts, tsv_line("hour_key", "event_count"), f"{out}/counts",
                 sort_within=["hour_key"])
     return read_result_pairs(spark, f"{out}/counts", "tab").select(

@@ -72,3 +72,35 @@ def test_first_n_zero_means_all_lines_in_order(spark):
     rows = [(r.file_name, r.line_no) for r in log_jobs.first_n_events(spark, folder, n=0).collect()]
     everything = spark.read.parquet(folder + "/log_lines.parquet").count()
     assert len(rows) == everything and rows == sorted(rows)
+
+
+def test_hourly_job_sets_aside_every_rejected_line_and_scans_once(spark, tmp_path):
+    folder = data_dir("odd")
+    out = str(tmp_path / "hourly")
+    counts = log_jobs.hourly_event_counts_job(spark, folder, out)
+    classified = weblogs.classify_lines(spark.read.parquet(folder + "/log_lines.parquet"))
+    expected = classified.where(F.col("reason") != "ok") \
+        .select("file_name", "line_no", "value", "reason").collect()
+    assert expected
+    assert diff(spark.read.parquet(out + "/rejects").collect(), expected) == ""
+    valid = agg.events_per_hour(classified.where(F.col("reason") == "ok"))
+    assert diff(counts.collect(), valid.collect()) == ""
+    plan = _plan(agg.hour_counts_and_rejects(classified, ["file_name", "line_no", "value",
+                                                          "reason"]))
+    assert plan.count("FileScan") == 1
+
+
+def test_hour_counts_and_rejects_keeps_repeated_rejects(spark):
+    # Made-up lines: one valid event twice, one short line twice, one empty line.
+    good = "a1,2024-03-01T10:15:00.000Z,http://x/1,u1,US,Chrome,Linux,200,0.1"
+    rows = [("f", 1, good), ("f", 1, good), ("f", 2, "bad,line"), ("f", 2, "bad,line"),
+            ("g", 1, "")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, value string")
+    outcome = agg.hour_counts_and_rejects(weblogs.classify_lines(lines, columns=("event_ts",)),
+                                          ["file_name", "line_no", "value", "reason"])
+    got = [tuple(r) for r in outcome.orderBy("file_name", "value").collect()]
+    hour = [r for r in got if r[5] is None]
+    assert len(hour) == 1 and hour[0][1] == 2
+    rejects = sorted(r[2:] for r in got if r[5] is not None)
+    assert rejects == [("f", 2, "bad,line", "short"), ("f", 2, "bad,line", "short"),
+                       ("g", 1, "", "empty")]
