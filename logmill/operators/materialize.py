@@ -18,3 +18,20 @@ from pyspark.sql import functions as F
 def stop_pushdown(df: DataFrame) -> DataFrame:
     """The same rows and columns; filters on them stay above their computation."""
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
+def write_by_reason(classified: DataFrame, path: str, columns: list[str],
+                    extra_partitions: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """Write classified rows once, partitioned by ``reason``; return the valid
+    rows and the rejected rows read back from ``path``.
+
+    Valid rows and rejects come from one scan and one write of the input;
+    each read prunes to its own ``reason`` folders.  ``reason`` has a few
+    values, so every task writes a few files and nothing shuffles.
+    ``extra_partitions`` are further partition columns of ``columns``.
+    """
+    table = classified.select(*columns, "reason")
+    table.write.mode("overwrite").partitionBy("reason", *extra_partitions).parquet(path)
+    stored = classified.sparkSession.read.schema(table.schema).parquet(path)
+    ok = F.col("reason") == "ok"
+    return stored.where(ok), stored.where(~ok)

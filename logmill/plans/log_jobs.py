@@ -15,6 +15,7 @@ from logmill.functions import TIME_KEY_FORMATS, time_key
 from logmill.functions.render import space_message
 from logmill.operators import aggregates as agg
 from logmill.operators import callbacks, ranking, weblogs
+from logmill.operators.materialize import write_by_reason
 from logmill.plans import sql_parts as _sql
 from logmill.session import run_dir, use_utc
 from logmill.sinks import tables as keyed
@@ -139,20 +140,24 @@ def event_counter_total(spark: SparkSession, folder: str, table: str | None = No
 def ingest_csv_log_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Typed event table from raw lines; invalid lines quarantined with a reason.
 
-    The table is partitioned by UTC event date, so jobs that filter on a day
-    read only that day's folder.  Log files arrive in day folders, so each
-    task writes few dates and no shuffle is needed.
+    One write holds both: rows are partitioned by ``reason`` and then by UTC
+    event date, so valid events and the quarantine are each read by pruning,
+    and jobs that filter on a day read only that day's folder.  Log files
+    arrive in day folders, so each task writes few dates and no shuffle is
+    needed.
     """
     out = out or run_dir(spark, "ingest_csv_log_lines")
     classified = weblogs.classify_lines(_lines(spark, folder))
-    classified.where(F.col("reason") != "ok").select("file_name", "line_no", "value", "reason") \
-        .write.mode("overwrite").parquet(f"{out}/quarantine")
-    classified.where(F.col("reason") == "ok") \
-        .select("file_name", "line_no", *weblogs.EVENT_COLUMNS,
-                F.to_date("event_ts").alias("event_date")) \
-        .write.mode("overwrite").partitionBy("event_date").parquet(f"{out}/events")
-    return spark.read.parquet(f"{out}/events").select("file_name", "line_no",
-                                                       *weblogs.EVENT_COLUMNS)
+    # Rejected lines keep their text and sit under reason=<why>/event_date=null.
+    ok = F.col("reason") == "ok"
+    dated = classified.select(
+        "file_name", "line_no", *weblogs.EVENT_COLUMNS,
+        F.when(~ok, F.col("value")).alias("value"),
+        F.when(ok, F.to_date("event_ts")).alias("event_date"), "reason")
+    events, _ = write_by_reason(dated, f"{out}/lines",
+                                ["file_name", "line_no", *weblogs.EVENT_COLUMNS, "value",
+                                 "event_date"], extra_partitions=("event_date",))
+    return events.select("file_name", "line_no", *weblogs.EVENT_COLUMNS)
 
 
 def event_time_keys(spark: SparkSession, folder: str) -> DataFrame:

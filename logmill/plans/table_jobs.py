@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmill.operators import access, aggregates as agg, readings, reviews, traffic
+from logmill.operators.materialize import write_by_reason
 from logmill.plans import sql_parts as _sql
 from logmill.session import run_dir, use_utc
 from logmill.sinks import tables as keyed
@@ -29,10 +30,9 @@ def ingest_reading_lines(spark: SparkSession, folder: str, out: str | None = Non
     """Typed readings; short lines, bad times and non-numeric values set aside."""
     out = out or run_dir(spark, "ingest_readings")
     classified = readings.classify_readings(_table(spark, folder, "reading_lines"))
-    classified.where(F.col("reason") != "ok").select("file_name", "line_no", "reason") \
-        .write.mode("overwrite").parquet(f"{out}/rejects")
-    return classified.where(F.col("reason") == "ok") \
-        .select("file_name", "line_no", "uuid", "ts", "temp")
+    valid, _ = write_by_reason(classified, f"{out}/readings",
+                               ["file_name", "line_no", "uuid", "ts", "temp"])
+    return valid.select("file_name", "line_no", "uuid", "ts", "temp")
 
 
 def reading_reject_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,9 +114,8 @@ def ingest_access_lines(spark: SparkSession, folder: str, out: str | None = None
     """Typed access lines of the three forms; unmatched lines set aside."""
     out = out or run_dir(spark, "ingest_access")
     classified = access.classify_access_lines(_table(spark, folder, "access_lines"))
-    classified.where(F.col("reason") != "ok").select("file_name", "line_no", "reason") \
-        .write.mode("overwrite").parquet(f"{out}/unmatched")
-    return classified.where(F.col("reason") == "ok").select(*access.ACCESS_COLUMNS)
+    valid, _ = write_by_reason(classified, f"{out}/lines", list(access.ACCESS_COLUMNS))
+    return valid.select(*access.ACCESS_COLUMNS)
 
 
 def access_hits_per_path(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from logmill.operators import aggregates as agg
@@ -104,3 +106,20 @@ def test_hour_counts_and_rejects_keeps_repeated_rejects(spark):
     rejects = sorted(r[2:] for r in got if r[5] is not None)
     assert rejects == [("f", 2, "bad,line", "short"), ("f", 2, "bad,line", "short"),
                        ("g", 1, "", "empty")]
+
+
+def test_csv_ingest_writes_events_and_quarantine_once(spark, tmp_path):
+    folder = data_dir("odd")
+    out = str(tmp_path / "ingest")
+    events = log_jobs.ingest_csv_log_lines(spark, folder, out)
+    assert re.search(r"PartitionFilters: \[isnotnull\(reason#\d+\), \(reason#\d+ = ok\)\]",
+                     _plan(events))
+    classified = weblogs.classify_lines(spark.read.parquet(folder + "/log_lines.parquet"))
+    stored = spark.read.parquet(out + "/lines")
+    quarantine = stored.where(F.col("reason") != "ok").select("file_name", "line_no", "value",
+                                                              "reason")
+    expected = classified.where(F.col("reason") != "ok") \
+        .select("file_name", "line_no", "value", "reason").collect()
+    assert expected and diff(quarantine.collect(), expected) == ""
+    assert stored.where(F.col("reason") != "ok").where(F.col("event_date").isNotNull()).count() == 0
+    assert events.count() == classified.where(F.col("reason") == "ok").count()
