@@ -52,26 +52,28 @@ def _fields(v, fmt) -> dict:
     }
 
 
-def classify_access_lines(lines: DataFrame, columns: tuple[str, ...] = FIELDS) -> DataFrame:
-    """Every access line with ``fmt`` (null when no form matches), the requested
-    typed fields and ``reason`` ('ok' or 'unmatched')."""
+def classify_access_lines(lines: DataFrame, columns: tuple[str, ...] = FIELDS,
+                          keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
+    """Every access line with the ``keep`` columns, ``fmt`` (null when no form
+    matches), the requested typed fields and ``reason`` ('ok' or 'unmatched')."""
     v = F.col("value")
     fmt = (F.when(v.rlike(FORMATS["combinedio"]), "combinedio")
            .when(v.rlike(FORMATS["combined"]), "combined")
            .when(v.rlike(FORMATS["common"]), "common"))
-    with_fmt = lines.select("file_name", "line_no", "value", fmt.alias("fmt"))
+    with_fmt = lines.select(*keep, "value", fmt.alias("fmt"))
     fields = _fields(F.col("value"), F.col("fmt"))
     needed = [c for c in FIELDS if c in set(columns) | {"ts", "status"}]
-    typed = with_fmt.select("file_name", "line_no", "fmt", *[fields[c] for c in needed])
+    typed = with_fmt.select(*keep, "fmt", *[fields[c] for c in needed])
     ok = F.col("fmt").isNotNull() & F.col("ts").isNotNull() & F.col("status").isNotNull()
     return stop_pushdown(typed.withColumn("reason", F.when(ok, "ok").otherwise("unmatched"))
-                         .select("file_name", "line_no", "fmt", *columns, "reason"))
+                         .select(*keep, "fmt", *columns, "reason"))
 
 
-def access_from_lines(lines: DataFrame, columns: tuple[str, ...] = FIELDS) -> DataFrame:
+def access_from_lines(lines: DataFrame, columns: tuple[str, ...] = FIELDS,
+                      keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
     """Access lines that match a form in full, typed."""
-    return classify_access_lines(lines, columns).where(F.col("reason") == "ok") \
-        .select("file_name", "line_no", "fmt", *columns)
+    return classify_access_lines(lines, columns, keep).where(F.col("reason") == "ok") \
+        .select(*keep, "fmt", *columns)
 
 
 def hits_per_path(access: DataFrame) -> DataFrame:

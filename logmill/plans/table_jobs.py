@@ -121,7 +121,7 @@ def ingest_access_lines(spark: SparkSession, folder: str, out: str | None = None
 def access_hits_per_path(spark: SparkSession, folder: str) -> DataFrame:
     """Requests and summed response bytes per requested path."""
     lines = _table(spark, folder, "access_lines")
-    return access.hits_per_path(access.access_from_lines(lines, ("request", "bytes")))
+    return access.hits_per_path(access.access_from_lines(lines, ("request", "bytes"), keep=()))
 
 
 # ---- SQL checks (DuckDB) over the same tables --------------------------

@@ -123,3 +123,8 @@ def test_csv_ingest_writes_events_and_quarantine_once(spark, tmp_path):
     assert expected and diff(quarantine.collect(), expected) == ""
     assert stored.where(F.col("reason") != "ok").where(F.col("event_date").isNotNull()).count() == 0
     assert events.count() == classified.where(F.col("reason") == "ok").count()
+
+
+def test_access_hits_scan_reads_only_the_line_text(spark):
+    plan = _plan(table_jobs.access_hits_per_path(spark, data_dir("sf0.001")))
+    assert "ReadSchema: struct<value:string>" in plan
