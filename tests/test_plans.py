@@ -128,3 +128,28 @@ def test_csv_ingest_writes_events_and_quarantine_once(spark, tmp_path):
 def test_access_hits_scan_reads_only_the_line_text(spark):
     plan = _plan(table_jobs.access_hits_per_path(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<value:string>" in plan
+
+
+def test_ingest_jobs_keep_every_row_by_reason(spark, tmp_path):
+    from logmill.operators import access, readings
+    folder = data_dir("odd")
+
+    def table(name):
+        return spark.read.parquet(f"{folder}/{name}.parquet")
+
+    cases = [
+        (table_jobs.ingest_reading_lines, "readings",
+         readings.classify_readings(table("reading_lines"))),
+        (table_jobs.ingest_access_lines, "lines",
+         access.classify_access_lines(table("access_lines"))),
+        (message_jobs.ingest_space_messages, "messages",
+         weblogs.classify_space_messages(table("log_messages"))),
+    ]
+    for job, sub, classified in cases:
+        out = str(tmp_path / job.__name__)
+        valid = job(spark, folder, out)
+        stored = spark.read.parquet(f"{out}/{sub}")
+        expected = classified.groupBy("reason").count().collect()
+        assert any(r.reason != "ok" for r in expected), job.__name__
+        assert diff(stored.groupBy("reason").count().collect(), expected) == "", job.__name__
+        assert valid.count() == classified.where(F.col("reason") == "ok").count()
