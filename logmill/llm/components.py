@@ -23,14 +23,14 @@ def _star(links: DataFrame, keep) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """``id, root`` for every id of ``links`` (``a, b``) that isn't the smallest of its component."""
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
-    state = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         down = _star(both, F.col("b") > F.col("a")).distinct()
         # An id's smaller neighbours, and the id itself, now point at the least of them.
         own = down.groupBy("a").agg(F.min("b").alias("b"))
         links = stored(_star(down, F.lit(True)).unionByName(own).distinct(), "components")
-        now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == state:
+        # Done once no id has two links down, or one down and another that leads to it.
+        ends = links.select(F.col("a").alias("id"), F.lit(1).alias("down"), F.lit(0).alias("up")) \
+            .unionByName(links.select(F.col("b").alias("id"), F.lit(0).alias("down"), F.lit(1).alias("up")))
+        if ends.groupBy("id").agg(F.sum("down").alias("down"), F.max("up").alias("up")).where("down + up > 1").isEmpty():
             return links.select(F.col("a").alias("id"), F.col("b").alias("root"))
-        state = now

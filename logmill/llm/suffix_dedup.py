@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,9 @@ GROUP_STRETCHES = 256
 BYTES_AT_ONCE = 4_000_000
 STRETCHES_AT_ONCE = 20_000
 
+# Strings per part of a stretch, from one level of narrowing to the next.
+WIDTHS = (43, 11, 3, 1)
+
 _U = np.uint64
 _INVERSE = _U(pow(int(BASE), -1, 2 ** 64))
 _POSITION_BITS = 24
@@ -107,6 +111,10 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 _STRETCH = "run long, doc long, open boolean, members long, at long, first long, bytes binary"
+_LEVEL = ("run", "doc", "open", "at", "first", "bytes", "low", "high")
+_NARROW = "run long, doc long, open boolean, at long, first long, bytes binary, low long, high long, near long, far long, core long, part long"
+_PARTS = pa.schema([(name, {"boolean": pa.bool_(), "binary": pa.binary()}.get(kind, pa.int64()))
+                    for name, kind in (c.split() for c in _NARROW.split(", "))])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,16 +186,49 @@ def _spans(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatc
     return pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in (doc, start, end)], names=["doc", "start", "end"])
 
 
-def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A hash of every string of each stretch."""
-    for batch in batches:
-        for run, doc, open_, _, _, first, raw in zip(*(c.to_pylist() for c in batch.columns)):
-            sums = prefix_hashes(np.frombuffer(raw, np.uint8))
-            n = len(raw) - SIZE + 1
-            hashes = _mix((sums[SIZE:] - sums[:-SIZE]) * powers(n, _INVERSE)[:n]).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(n, run)), pa.array(hashes), pa.array(np.full(n, doc)),
-                                              pa.array(np.arange(n) + first), pa.array(np.full(n, open_))],
-                                             names=["run", "string", "doc", "start", "open"])
+def _narrower(width: int):
+    """Parts of each stretch: the strings that begin ``low`` to ``low + width - 1`` bytes before the anchor.
+
+    ``part`` is a hash of all bytes of these strings and ``core`` one of the
+    bytes that all of them contain.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for r in batch.to_pylist():
+                raw, anchor = r["bytes"], r["at"] - r["first"]
+                for low in range(r["low"], min(r["high"] + 1, PLACES), width):
+                    near, far = max(low, anchor - len(raw) + SIZE), min(low + width - 1, r["high"], anchor)
+                    if near <= far:
+                        core = raw[anchor - low:anchor + SIZE - min(low + width - 1, r["high"])]
+                        rows.append(r | {"low": low, "high": min(low + width - 1, r["high"]), "near": near, "far": far,
+                                         "core": xxhash.xxh3_64_intdigest(core) - 2 ** 63,
+                                         "part": xxhash.xxh3_64_intdigest(raw[anchor - far:anchor - near + SIZE], far * SIZE + near) - 2 ** 63})
+            yield pa.RecordBatch.from_pylist(rows, schema=_PARTS)
+    return run
+
+
+def _narrowed(stretches: DataFrame) -> DataFrame:
+    """Spans of repeated strings in open stretches of runs with very many of them.
+
+    A part that occurs twice consists of repeats, and a core that occurs once
+    has none.  What is left is split into narrower parts, down to single strings.
+    """
+    key, found = ["run", "low", "core"], None
+    level = stretches.withColumn("low", F.lit(0).cast("long")).withColumn("high", F.lit(PLACES - 1).cast("long"))
+    for width in WIDTHS:
+        if level.isEmpty():
+            break
+        parts = stored(level.select(*_LEVEL).mapInArrow(_narrower(width), _NARROW), "suffix_parts")
+        kinds = parts.groupBy(*key, "part").agg(F.count("*").alias("n"), F.min(F.struct("doc", "first")).alias("one"))
+        cores = kinds.groupBy(*key).agg(F.count("*").alias("kinds"), F.min("n").alias("least"), F.sum("n").alias("all")).where("all > 1")
+        known = stored(parts.join(kinds.join(cores, key), [*key, "part"]), "suffix_narrowed")
+        spans = known.where("open and n > 1").select("doc", (F.col("at") - F.col("far")).alias("start"),
+                                                     (F.col("at") - F.col("near") + SIZE).alias("end"))
+        found = spans if found is None else found.unionByName(spans)
+        level = known.where("kinds > 1 and least = 1 and (n = 1 or one = struct(doc, first))") \
+            .withColumn("open", F.col("open") & (F.col("n") == 1))
+    return found
 
 
 def _removed(names: list[str]):
@@ -238,10 +279,8 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     stretches = stored(_pack(texts).join(asked, "doc").select("doc", "packed", "asked").mapInArrow(_cut, _STRETCH), "suffix_bytes")
     few = F.col("members") <= GROUP_STRETCHES
     sorted_ = stretches.where(few).repartition("run").sortWithinPartitions("run").mapInArrow(_repeated, "doc long, start long, end long")
-    strings = stretches.where(~few).mapInArrow(_strings, "run long, string long, doc long, start long, open boolean")
-    twice = strings.groupBy("run", "string").count().where("count > 1").select("run", "string")
-    spread = strings.where("open").join(twice, ["run", "string"], "left_semi").select("doc", "start", (F.col("start") + SIZE).alias("end"))
-    return copied.unionByName(sorted_).unionByName(spread)
+    spread = _narrowed(stretches.where(~few))
+    return copied.unionByName(sorted_) if spread is None else copied.unionByName(sorted_).unionByName(spread)
 
 
 def _pack(texts: DataFrame) -> DataFrame:
