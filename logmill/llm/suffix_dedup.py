@@ -231,8 +231,11 @@ def _narrowed(stretches: DataFrame) -> DataFrame:
     return found
 
 
-def _removed(names: list[str]):
+def _removed(names: list[str], as_text: bool):
     """Cut the spans out of each text."""
+    left = (lambda x: pa.array([b.decode("utf-8", "ignore") for b in x], pa.string())) if as_text else \
+        (lambda x: pa.array(x, pa.binary()))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, sizes, gone, count = [], [], [], []
@@ -248,7 +251,7 @@ def _removed(names: list[str]):
                 kept.append(b"".join([*parts, text[at:]]))
                 sizes.append(len(text)), gone.append(len(text) - len(kept[-1])), count.append(runs)
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), *(pa.array(x, pa.int64()) for x in (sizes, gone, count)),
-                                              pa.array(kept, pa.binary())], names=[*names, "n_bytes", "n_removed", "n_spans", "kept"])
+                                              left(kept)], names=[*names, "n_bytes", "n_removed", "n_spans", "kept"])
     return run
 
 
@@ -288,11 +291,13 @@ def _pack(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(_packed, schema)
 
 
-def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep_columns: tuple[str, ...] = ()) -> DataFrame:
+def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep_columns: tuple[str, ...] = (),
+                    as_text: bool = False) -> DataFrame:
     """Every row of ``docs`` without the bytes of strings that begin anywhere else too.
 
     Returns ``doc_id, n_bytes, n_removed, n_spans`` (removed runs), ``kept``
-    (the bytes left) and ``keep_columns``.  Texts are UTF-8 bytes, strings are
+    (the bytes left; with ``as_text`` a string, without characters that were cut
+    in two) and ``keep_columns``.  Texts are UTF-8 bytes, strings are
     ``SIZE`` bytes long and don't cross texts, and repeats are judged on the
     texts as given.  So both copies of a passage go, and a repeated row loses
     all strings.  Null counts as empty.  Texts under ``SIZE`` bytes stay whole.
@@ -302,5 +307,5 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spans = repeated_spans(rows.select("doc", "text")).groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     names = ["doc_id", *keep_columns]
     kinds = {f.name: f.dataType.simpleString() for f in rows.schema}
-    schema = ", ".join([*(f"`{c}` {kinds[c]}" for c in names), "n_bytes long, n_removed long, n_spans long, kept binary"])
-    return _pack(rows).join(spans, "doc", "left").mapInArrow(_removed(names), schema)
+    schema = ", ".join([*(f"`{c}` {kinds[c]}" for c in names), "n_bytes long, n_removed long, n_spans long", "kept " + ("string" if as_text else "binary")])
+    return _pack(rows).join(spans, "doc", "left").mapInArrow(_removed(names, as_text), schema)
