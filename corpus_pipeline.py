@@ -34,9 +34,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that occur more than once; emptied ones go."""
-    left = suffix_dedup.without_repeats(docs, keep_columns=("lang", "source"))
-    text = F.decode("kept", "UTF-8")
-    return left.withColumn("text", text).where(F.trim("text") != "") \
+    left = suffix_dedup.without_repeats(docs, keep_columns=("lang", "source"), as_text=True)
+    return left.withColumnRenamed("kept", "text").where(F.trim("text") != "") \
         .withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
