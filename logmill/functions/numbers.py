@@ -33,4 +33,5 @@ def base10_long(c: Column | str) -> Column:
 def finite_decimal(c: Column | str) -> Column:
     """A finite decimal number (no exponent, NaN or words) as double, else null."""
     col = _col(c)
-    return F.when(col.rlike(DECIMAL_TEXT), col.try_cast("double"))
+    number = col.try_cast("double")
+    return F.when(col.rlike(DECIMAL_TEXT) & (F.abs(number) < float("inf")), number)

@@ -93,7 +93,8 @@ def pipe_map_reduce(lines: DataFrame, mapper: list[str], reducer: list[str],
     ``combiner`` program (often the reducer itself) runs first on each
     mapper partition's sorted output, so a key that holds a large share of
     all records reaches the shuffle as one line per partition.  The programs
-    must exist on every executor; ``env`` defaults to the caller's PATH.
+    must exist on every executor; ``env`` defaults to the caller's PATH.  A
+    program that ends with an error fails the job.
     """
     import os
     import shlex
@@ -104,13 +105,13 @@ def pipe_map_reduce(lines: DataFrame, mapper: list[str], reducer: list[str],
         return rdd.map(lambda s: tuple(s.split("\t", 1)) if "\t" in s else (s, "")) \
             .toDF("key string, value string")
 
-    mapped = lines.select(value).rdd.map(lambda r: r[0]).pipe(shlex.join(mapper), env=env)
+    mapped = lines.select(value).rdd.map(lambda r: r[0]).pipe(shlex.join(mapper), env=env, checkCode=True)
     pairs = to_pairs(mapped)
     if combiner:
         combined = pairs.sortWithinPartitions("key").rdd.map(lambda r: f"{r[0]}\t{r[1]}") \
-            .pipe(shlex.join(combiner), env=env)
+            .pipe(shlex.join(combiner), env=env, checkCode=True)
         pairs = to_pairs(combined)
     shuffled = (pairs.repartition(partitions, "key") if partitions else pairs.repartition("key")) \
         .sortWithinPartitions("key")
-    reduced = shuffled.rdd.map(lambda r: f"{r[0]}\t{r[1]}").pipe(shlex.join(reducer), env=env)
+    reduced = shuffled.rdd.map(lambda r: f"{r[0]}\t{r[1]}").pipe(shlex.join(reducer), env=env, checkCode=True)
     return to_pairs(reduced)

@@ -11,7 +11,7 @@ code-generated stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -20,6 +20,11 @@ def stop_pushdown(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
+def reject_text() -> Column:
+    """``original`` for rows that are set aside, null for valid rows, which their columns describe."""
+    return F.when(F.col("reason") != "ok", F.col("original")).alias("original")
+
+
 def write_by_reason(classified: DataFrame, path: str, columns: list[str],
                     extra_partitions: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Write classified rows once, partitioned by ``reason``; return the valid

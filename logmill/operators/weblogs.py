@@ -106,8 +106,9 @@ def events_from_lines(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "l
 
 
 def decode_value(col: str = "value") -> Column:
-    """A topic message's binary value decoded as UTF-8 text."""
-    return F.decode(F.col(col), "UTF-8")
+    """A topic message's binary value as text; empty, and so malformed, if it isn't UTF-8."""
+    text = F.try_validate_utf8(F.col(col).cast("string"))
+    return F.when(F.col(col).isNotNull(), F.coalesce(text, F.lit("")))
 
 
 def classify_space_messages(messages: DataFrame, topic: str | None = "weblogs-text",

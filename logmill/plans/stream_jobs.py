@@ -28,7 +28,8 @@ EVENT_SCHEMA = ("uuid string, event_ts timestamp, url string, user_id string, co
                 "ua_browser string, ua_os string, response_code int, ttfb double")
 SPACE_SCHEMA = ("topic string, partition int, offset bigint, msg_ts timestamp, " + EVENT_SCHEMA)
 PAYMENT_SCHEMA = "name string, dt timestamp, uuid string, amt decimal(18,2), write_id bigint"
-# Files per micro-batch when a stream starts over a large existing folder.
+# Files per micro-batch when a stream starts over a large existing folder.  Streams with
+# a watermark have no such limit: in a later batch, rows of closed windows would be late.
 FILES_PER_TRIGGER = 1000
 
 
@@ -122,7 +123,7 @@ def stream_uppercase_messages(spark: SparkSession, folder: str, work: str | None
     work = _work(spark, "stream_uppercase", work)
     messages = _input(spark, folder, "log_messages", source, max_files_per_trigger)
     upper = messages.select(F.lit(None).cast("binary").alias("key"),
-                            F.upper(F.decode("value", "UTF-8")).cast("binary").alias("value"))
+                            F.upper(F.make_valid_utf8(F.col("value").cast("string"))).cast("binary").alias("value"))
     to_topic(upper, f"{work}/topic", f"{work}/_checkpoint")
     return spark.read.parquet(f"{work}/topic").select(F.decode("value", "UTF-8").alias("value"))
 
@@ -139,8 +140,8 @@ def stream_typed_json_events(spark: SparkSession, folder: str, work: str | None
         spark.sql(f"DROP TABLE IF EXISTS `{name}`")
     work = _work(spark, "stream_typed_json", work)
     messages = _input(spark, folder, "log_messages", source, max_files_per_trigger)
-    typed = json_logs.typed_json_events(messages, keep=("topic", "partition", "offset"))
-    to_files(typed.where(F.col("event_ts").isNull()).select("topic", "partition", "offset"),
+    typed = json_logs.typed_json_events(messages, keep=("topic", "partition", "offset", "value"))
+    to_files(typed.where(F.col("event_ts").isNull()).select("topic", "partition", "offset", "value"),
              f"{work}/set_aside", f"{work}/_checkpoint_set_aside")
     declared = jobs.stream_select(
         typed, f"{name}_source",
@@ -160,10 +161,11 @@ def stream_space_messages_to_table(spark: SparkSession, folder: str, work: str |
     work = _work(spark, "stream_space_messages", work)
     messages = _input(spark, folder, "log_messages", source, max_files_per_trigger,
                       "weblogs-text")
-    parsed = weblogs.classify_space_messages(messages, topic=None)
+    parsed = weblogs.classify_space_messages(messages, topic=None,
+                                             keep=("topic", "partition", "offset", "msg_ts", "value"))
     cols = ["topic", "partition", "offset", "msg_ts", *weblogs.EVENT_COLUMNS]
     jobs.split_stream(parsed, F.col("reason") == "ok", f"{work}/table", f"{work}/set_aside",
-                      f"{work}/_checkpoint", cols, ["topic", "partition", "offset", "reason"])
+                      f"{work}/_checkpoint", cols, ["topic", "partition", "offset", "value", "reason"])
     return jobs.read_appended(spark, f"{work}/table", SPACE_SCHEMA)
 
 
@@ -183,7 +185,7 @@ def stream_payment_upserts(spark: SparkSession, folder: str, work: str | None =
 def stream_os_tumbling_counts(spark: SparkSession, folder: str, work: str | None = None,
                               source: DataFrame | None = None,
                               size: str = "5 seconds", delay: str = "1 second",
-                              max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-OS counts of closed 5-second windows on message time, published as ``(os,n)``."""
     work = _work(spark, "stream_os_tumbling", work)
     messages = _input(spark, folder, "log_messages", source, max_files_per_trigger,
@@ -208,7 +210,7 @@ def _json_times(spark: SparkSession, folder: str, max_files_per_trigger: int | N
 def stream_windowed_os_table(spark: SparkSession, folder: str, work: str | None = None,
                              source: DataFrame | None = None,
                              lateness: str = "24 hours",
-                             max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Continuously updated counts per OS and 60-second payload-time window."""
     work = _work(spark, "stream_windowed_os", work)
     jobs.windowed_table_stream(_json_times(spark, folder, max_files_per_trigger, source),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmill.operators import access, aggregates as agg, readings, reviews, traffic
-from logmill.operators.materialize import write_by_reason
+from logmill.operators.materialize import reject_text, write_by_reason
 from logmill.plans import sql_parts as _sql
 from logmill.session import run_dir, use_utc
 from logmill.sinks import tables as keyed
@@ -29,9 +29,11 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def ingest_reading_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Typed readings; short lines, bad times and non-numeric values set aside."""
     out = out or run_dir(spark, "ingest_readings")
-    classified = readings.classify_readings(_table(spark, folder, "reading_lines"))
-    valid, _ = write_by_reason(classified, f"{out}/readings",
-                               ["file_name", "line_no", "uuid", "ts", "temp"])
+    lines = _table(spark, folder, "reading_lines").withColumn("original", F.col("value"))
+    columns = ["file_name", "line_no", "uuid", "ts", "temp"]
+    classified = readings.classify_readings(lines, keep=("file_name", "line_no", "original"))
+    valid, _ = write_by_reason(classified.select(*columns, reject_text(), "reason"), f"{out}/readings",
+                               [*columns, "original"])
     return valid.select("file_name", "line_no", "uuid", "ts", "temp")
 
 
@@ -43,16 +45,15 @@ def reading_reject_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_max_temperature_job(spark: SparkSession, folder: str, out: str | None = None
                               ) -> DataFrame:
-    """True maximum temperature per UTC day, written as ``yy-MM-dd<TAB>max``."""
+    """True maximum temperature per UTC day, also written as ``yy-MM-dd<TAB>max`` text.
+
+    The text has six decimals; the rows returned have the value itself."""
     out = out or f"{run_dir(spark, 'daily_max_temperature')}/text"
     valid = readings.readings_from_lines(_table(spark, folder, "reading_lines"), keep=())
     result = agg.max_per_day(valid)
     write_lines(result, tsv_line("day_key", "max_temp", float_digits=6), out,
                 sort_within=["day_key"])
-    lines = spark.read.text(out)
-    parts = F.split("value", "\t", 2)
-    return lines.select(F.get(parts, 0).alias("day_key"),
-                        F.get(parts, 1).cast("double").alias("max_temp"))
+    return result
 
 
 # ---- reviews --------------------------------------------------------------
@@ -113,8 +114,10 @@ def traffic_bulk_load(spark: SparkSession, folder: str, location: str | None = N
 def ingest_access_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Typed access lines of the three forms; unmatched lines set aside."""
     out = out or run_dir(spark, "ingest_access")
-    classified = access.classify_access_lines(_table(spark, folder, "access_lines"))
-    valid, _ = write_by_reason(classified, f"{out}/lines", list(access.ACCESS_COLUMNS))
+    lines = _table(spark, folder, "access_lines").withColumn("original", F.col("value"))
+    classified = access.classify_access_lines(lines, keep=("file_name", "line_no", "original"))
+    valid, _ = write_by_reason(classified.select(*access.ACCESS_COLUMNS, reject_text(), "reason"), f"{out}/lines",
+                               [*access.ACCESS_COLUMNS, "original"])
     return valid.select(*access.ACCESS_COLUMNS)
 
 

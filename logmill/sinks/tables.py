@@ -36,16 +36,15 @@ SNAPSHOTS = "_snapshots"
 
 
 def latest_snapshot(spark: SparkSession, table: str, upto: int | None = None) -> int | None:
-    """Id of the newest snapshot of ``table`` taken at or before batch ``upto``."""
-    try:
-        snaps = spark.read.parquet(f"{table.rstrip('/')}/{SNAPSHOTS}")
-    except AnalysisException:
-        return None
-    ids = snaps.select(F.col("upto").cast("bigint").alias("upto"))
-    if upto is not None:
-        ids = ids.where(F.col("upto") <= upto)
-    # One value from the folder listing; it prunes the batches read below.
-    return ids.agg(F.max("upto")).first()[0]
+    """Id of the newest complete snapshot of ``table`` taken at or before batch ``upto``.
+
+    A snapshot counts once its writer has left ``_SUCCESS`` in its folder, so
+    one that was cut short never stands in for the batches it should cover.
+    """
+    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{table.rstrip('/')}/{SNAPSHOTS}/upto=*/_SUCCESS")
+    found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers) or []
+    ids = [int(f.getPath().getParent().getName().removeprefix("upto=")) for f in found]
+    return max((i for i in ids if upto is None or i <= upto), default=None)
 
 
 def read_batches(spark: SparkSession, table: str, schema: str | None = None,

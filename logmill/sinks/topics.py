@@ -1,17 +1,27 @@
 """Publishing rows to a topic: Kafka when a broker is given, else a Parquet
-topic store with the same ``key``/``value`` columns."""
+topic store with the columns that a Kafka reader delivers."""
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def write_topic(messages: DataFrame, location: str, topic: str | None = None,
                 fmt: str = "parquet") -> str:
-    """Append ``key``/``value`` rows to a topic; every row is one message."""
+    """Append ``key``/``value`` rows to a topic; every row is one message.
+
+    In a Parquet store each writing task is a partition of the topic, and
+    offsets go on from the time of writing, so they rise from write to write.
+    """
     if fmt == "kafka":
         (messages.write.format("kafka").option("kafka.bootstrap.servers", location)
          .option("topic", topic).option("kafka.acks", "all").save())
     else:
-        messages.select("key", "value").write.mode("append").parquet(location)
+        place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+        messages.select(F.lit(topic).cast("string").alias("topic"), F.spark_partition_id().alias("partition"),
+                        (place + F.lit(time.time_ns() // 1000)).alias("offset"), F.current_timestamp().alias("timestamp"),
+                        "key", "value").write.mode("append").parquet(location)
     return location

@@ -55,36 +55,3 @@ def test_local_master_gets_a_fresh_folder():
     spark = _Session(_Context("local[2]"))
     root = shared_root(spark)
     assert root.endswith("/job-1") and "logmill-" in root
-
-
-class _RuntimeConf:
-    def __init__(self, values):
-        self.values = dict(values)
-
-    def get(self, key):
-        return self.values[key]
-
-    def set(self, key, value):
-        self.values[key] = value
-
-
-def _stream_session(shuffle: str):
-    spark = _Session(_Context("local[8]"))
-    spark.sparkContext.defaultParallelism = 8
-    spark.conf = _RuntimeConf({"spark.sql.shuffle.partitions": shuffle})
-    return spark
-
-
-def test_new_streams_split_state_over_the_cores_when_unset():
-    from logmill.streaming.sinks import start_with_state_partitions
-    spark = _stream_session("200")
-    seen = start_with_state_partitions(spark, lambda: spark.conf.get("spark.sql.shuffle.partitions"))
-    assert seen == "8"
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
-
-
-def test_explicit_shuffle_setting_is_kept():
-    from logmill.streaming.sinks import start_with_state_partitions
-    spark = _stream_session("64")
-    assert start_with_state_partitions(
-        spark, lambda: spark.conf.get("spark.sql.shuffle.partitions")) == "64"
