@@ -148,13 +148,12 @@ def test_json_messages(spark):
 
 def test_daily_maximum_keeps_faults_and_first_readings(spark):
     from logmill.operators import aggregates as agg
-    # Made-up readings over two days, out of order; day two starts with its maximum.
-    rows = ["a,2022-02-13T00:05:00.000Z,5.7", "b,2022-02-12T10:00:00.000Z,15.9",
-            "c,2022-02-13T09:00:00.000Z,-273.1", "d,2022-02-12T11:00:00Z,3.0",
-            "e,2022-02-13T10:00:00.000Z,4.2", "f,2022-02-12T23:59:59.999999999Z,-150.0"]
+    # Made-up readings, out of order; the second day starts with its maximum, the third has only faults.
+    rows = ["a,2024-06-02T00:00:00.001Z,11.25", "b,2024-06-01T17:20:00.000Z,-4.5", "c,2024-06-02T08:15:00.000Z,-273.1",
+            "d,2024-06-01T03:40:00Z,-6.0", "e,2024-06-03T23:59:59.999999999Z,-273.1", "f,2024-06-02T21:00:00.000Z,9.75"]
     valid = readings.readings_from_lines(_lines(spark, rows), keep=())
     got = {r.day_key: r.max_temp for r in agg.max_per_day(valid).collect()}
-    assert got == {"22-02-12": 15.9, "22-02-13": 5.7}
+    assert got == {"24-06-01": -4.5, "24-06-02": 11.25, "24-06-03": -273.1}
 
 
 def test_one_json_event_passes_through_unchanged(spark):

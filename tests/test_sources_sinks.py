@@ -113,9 +113,9 @@ def test_approx_distinct_within_bounds(spark):
 
 
 def test_small_word_count(spark):
-    lines = spark.createDataFrame([("foo foo quux labs foo bar quux",)], "value string")
+    lines = spark.createDataFrame([("red owl red tin owl red",)], "value string")
     got = {r.word: r["count"] for r in words.word_counts(lines).collect()}
-    assert got == {"bar": 1, "foo": 3, "labs": 1, "quux": 2}
+    assert got == {"owl": 2, "red": 3, "tin": 1}
 
 
 def test_token_rules(spark):
