@@ -93,7 +93,8 @@ def pipe_map_reduce(lines: DataFrame, mapper: list[str], reducer: list[str],
     ``combiner`` program (often the reducer itself) runs first on each
     mapper partition's sorted output, so a key that holds a large share of
     all records reaches the shuffle as one line per partition.  The programs
-    must exist on every executor; ``env`` defaults to the caller's PATH.  A
+    must exist on every executor, unless the command carries their text (as with
+    ``python -c``); ``env`` defaults to the caller's PATH.  A
     program that ends with an error fails the job.
     """
     import os

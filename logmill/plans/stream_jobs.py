@@ -253,10 +253,9 @@ def stream_late_row_drops(spark: SparkSession, folder: str, work: str | None = N
                       "weblogs-text")
     events = weblogs.events_from_space_messages(messages, topic=None, keep=("msg_ts",),
                                                 columns=("ua_os",))
-    query = jobs.tumbling_counts_stream(events, f"{work}/windows", f"{work}/topic",
-                                        f"{work}/_checkpoint", size=size, delay=delay)
-    report = jobs.late_row_report(query)
-    return spark.createDataFrame(report, "batch_id bigint, input_rows bigint, dropped_rows bigint")
+    jobs.on_time_counts_stream(events, f"{work}/windows", f"{work}/late_rows", f"{work}/_checkpoint",
+                               size=size, delay=delay)
+    return jobs.read_late_rows(spark, f"{work}/late_rows")
 
 
 # ---- SQL checks (DuckDB) for the final state of each stream -------------

@@ -3,8 +3,7 @@ sorted output, token positions and line counts."""
 
 from __future__ import annotations
 
-import os
-import sys
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -97,10 +96,13 @@ def flat_map_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def pipe_map_reduce_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Word count by external mapper and reducer programs over stdin/stdout; the
-    summing reducer also runs as the combiner on each mapper partition."""
-    here = os.path.join(os.path.dirname(os.path.dirname(__file__)), "operators", "programs")
-    mapper = [sys.executable, os.path.join(here, "word_mapper.py")]
-    reducer = [sys.executable, os.path.join(here, "sum_reducer.py")]
+    summing reducer also runs as the combiner on each mapper partition.
+
+    The programs' text travels in the command, so executors need no copy of them.
+    """
+    programs = resources.files("logmill.operators.programs")
+    mapper, reducer = ([spark.sparkContext.pythonExec, "-c", programs.joinpath(name).read_text()]
+                       for name in ("word_mapper.py", "sum_reducer.py"))
     pairs = callbacks.pipe_map_reduce(_text(spark, folder), mapper, reducer, combiner=reducer)
     return pairs.select(F.col("key").alias("word"), F.col("value").cast("bigint").alias("count"))
 

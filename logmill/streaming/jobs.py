@@ -312,14 +312,47 @@ def proctime_counts_stream(messages: DataFrame, table: str, checkpoint: str,
                           available_now=available_now)
 
 
-def late_row_report(query: StreamingQuery) -> list[tuple[int, int, int]]:
-    """(batch id, input rows, rows dropped by the watermark) per finished batch."""
-    out = []
-    for p in query.recentProgress:
-        dropped = sum(int(op.get("numRowsDroppedByWatermark", 0) or 0)
-                      for op in p.get("stateOperators", []))
-        out.append((int(p["batchId"]), int(p["numInputRows"]), dropped))
-    return out
+LATE_ROWS_SCHEMA = "input_rows bigint, dropped_rows bigint, newest bigint"
+
+
+def on_time_counts_stream(events: DataFrame, counts: str, report: str, checkpoint: str,
+                          time_col: str = "msg_ts", key: str = "ua_os", size: str = "5 seconds",
+                          delay: str = "1 second", available_now: bool = True) -> StreamingQuery:
+    """Counts per (key, window) without late rows, and a report of how many those were.
+
+    A window is closed once an earlier batch held a time ``delay`` or more past
+    its end; rows that arrive for it afterwards are dropped.  Late rows are
+    counted one by one, before the windows are, and the report of each batch
+    is stored with it, so none is lost on a long run or a restart.
+    """
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark, w = batch.sparkSession, F.window(time_col, size)
+        last = keyed.read_batches(spark, report, LATE_ROWS_SCHEMA) \
+            .where(F.col(keyed.BATCH_COL) == batch_id - 1).first()
+        newest = F.lit(last["newest"] if last else None).cast("bigint")
+        closed = w.end <= F.timestamp_micros(newest) - F.expr(f"INTERVAL {delay}")
+        rows = batch.select(F.col(key).alias("ua_os"), w.start.alias("window_start"), w.end.alias("window_end"),
+                            F.coalesce(closed, F.lit(False)).alias("late"), F.unix_micros(time_col).alias("micros"))
+        path = keyed.write_batch(rows.groupBy("ua_os", "window_start", "window_end", "late").agg(
+            F.count(F.lit(1)).alias("cnt"), F.max("micros").alias("micros")), counts, batch_id)
+        keyed.write_batch(spark.read.parquet(path).agg(
+            F.coalesce(F.sum("cnt"), F.lit(0)).alias("input_rows"),
+            F.coalesce(F.sum(F.when(F.col("late"), F.col("cnt"))), F.lit(0)).alias("dropped_rows"),
+            F.greatest(F.max("micros"), newest).alias("newest")), report, batch_id)
+
+    return for_each_batch(events, merge, checkpoint, available_now=available_now)
+
+
+def read_on_time_counts(spark: SparkSession, counts: str) -> DataFrame:
+    """Rows per (key, window) that were on time."""
+    return keyed.read_batches(spark, counts, f"{WINDOW_SCHEMA}, late boolean, micros bigint").where(~F.col("late")) \
+        .groupBy("ua_os", "window_start", "window_end").agg(F.sum("cnt").alias("cnt"))
+
+
+def read_late_rows(spark: SparkSession, report: str) -> DataFrame:
+    """Per batch: rows that arrived, and how many of them were too late."""
+    return keyed.read_batches(spark, report, LATE_ROWS_SCHEMA) \
+        .select(F.col(keyed.BATCH_COL).alias("batch_id"), "input_rows", "dropped_rows")
 
 
 def text_lines_stream(lines: DataFrame, root: str, table: str, checkpoint: str,
@@ -366,6 +399,7 @@ __all__ = ["hourly_counts_stream", "read_hourly_counts", "running_total_stream",
            "read_running_total", "partition_counts_stream", "read_latest_report",
            "upsert_stream", "read_upserted", "split_stream", "read_appended",
            "tumbling_counts_stream", "windowed_table_stream", "read_windowed_table",
-           "changelog_stream", "proctime_counts_stream", "late_row_report", "stream_select",
+           "changelog_stream", "proctime_counts_stream", "on_time_counts_stream",
+           "read_on_time_counts", "read_late_rows", "stream_select",
            "text_lines_stream",
            "derived_stream"]

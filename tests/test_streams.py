@@ -101,7 +101,7 @@ def _message(sec: int) -> dict:
             "key": None, "value": text.encode()}
 
 
-def test_late_rows_are_dropped_and_reported(spark):
+def test_late_rows_are_dropped(spark):
     # Made-up messages: the row at 104 s arrives after the watermark passed its window.
     schema = pa.schema([("topic", pa.string()), ("partition", pa.int32()), ("offset", pa.int64()),
                         ("timestamp", pa.timestamp("us")), ("key", pa.binary()),
@@ -112,9 +112,7 @@ def test_late_rows_are_dropped_and_reported(spark):
     write_arrivals(groups[0], src, groups)
     messages = table_stream(spark, src, 1)
     events = weblogs.events_from_space_messages(messages, topic=None, keep=("msg_ts",))
-    query = jobs.tumbling_counts_stream(events, f"{work}/w", f"{work}/t", f"{work}/cp")
-    report = jobs.late_row_report(query)
-    assert sum(r[2] for r in report) == 1
+    jobs.tumbling_counts_stream(events, f"{work}/w", f"{work}/t", f"{work}/cp")
     base = dt.datetime(2024, 1, 1)
     windows = {int((r.window_start - base).total_seconds()): r.cnt for r in
                jobs.read_appended(spark, f"{work}/w", jobs.WINDOW_SCHEMA).collect()}
@@ -123,6 +121,30 @@ def test_late_rows_are_dropped_and_reported(spark):
     assert sorted(r.value.decode() for r in rows) == ["(Mac,3)"]
 
 
+def test_each_late_row_is_reported_across_restarts(spark):
+    # Made-up messages: the window of 100 s is closed by the one at 120 s; three rows of it come later.
+    schema = pa.schema([("topic", pa.string()), ("partition", pa.int32()), ("offset", pa.int64()),
+                        ("timestamp", pa.timestamp("us")), ("key", pa.binary()),
+                        ("value", pa.binary())])
+    groups = [pa.Table.from_pylist([_message(s) for s in d], schema)
+              for d in [[101, 102], [120], [102, 103, 104, 121], [100, 122]]]
+    src, work = new_dir("src"), new_dir("work")
+
+    def run():
+        events = weblogs.events_from_space_messages(table_stream(spark, src, 1), topic=None, keep=("msg_ts",))
+        jobs.on_time_counts_stream(events, f"{work}/w", f"{work}/late", f"{work}/cp")
+        return {r.batch_id: (r.input_rows, r.dropped_rows) for r in jobs.read_late_rows(spark, f"{work}/late").collect()}
+
+    write_arrivals(groups[0], src, groups[:3])
+    assert run() == {0: (2, 0), 1: (1, 0), 2: (4, 3)}
+    forget_last_commit(f"{work}/cp")
+    write_arrivals(groups[0], src, groups[3:], start=3)
+    assert run() == {0: (2, 0), 1: (1, 0), 2: (4, 3), 3: (2, 1)}
+    base = dt.datetime(2024, 1, 1)
+    assert {int((r.window_start - base).total_seconds()): r.cnt
+            for r in jobs.read_on_time_counts(spark, f"{work}/w").collect()} == {100: 2, 120: 3}
+
+
 def test_changelog_numbers_each_record_once(spark):
     # Made-up JSON messages of one OS in one minute, across two drops.
     schema = pa.schema([("topic", pa.string()), ("partition", pa.int32()), ("offset", pa.int64()),
