@@ -55,12 +55,13 @@ def flat_map_records(df: DataFrame, fn: Callable[[dict], Iterable[dict]],
     return df.mapInPandas(_apply, spark_schema)
 
 
-def reduce_by_key(df: DataFrame, key: str, value: str, fn: Callable, value_type: str
-                  ) -> DataFrame:
+def reduce_by_key(df: DataFrame, key: str, value: str, fn: Callable, value_type: str,
+                  held_keys: int = 100_000) -> DataFrame:
     """Fold each key's values with an associative ``fn``, combining early.
 
-    Step 1 folds within each partition (the combiner), step 2 shuffles one
-    partial per key and partition and folds those (the reducer).
+    Step 1 folds within each partition (the combiner), step 2 shuffles the
+    partials and folds those of each key (the reducer).  The combiner passes its
+    partials on whenever it holds ``held_keys`` keys, so memory stays bounded.
     """
     schema = f"{key} string, {value} {value_type}"
 
@@ -69,6 +70,9 @@ def reduce_by_key(df: DataFrame, key: str, value: str, fn: Callable, value_type:
         for pdf in batches:
             for k, v in zip(pdf[key], pdf[value]):
                 acc[k] = fn(acc[k], v) if k in acc else v
+            if len(acc) >= held_keys:
+                yield pd.DataFrame({key: list(acc.keys()), value: list(acc.values())})
+                acc = {}
         if acc:
             yield pd.DataFrame({key: list(acc.keys()), value: list(acc.values())})
 

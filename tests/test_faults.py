@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from logmill.operators import json_logs, weblogs
-from logmill.operators.callbacks import pipe_map_reduce
+from logmill.operators.callbacks import pipe_map_reduce, reduce_by_key
 from logmill.plans import log_jobs, stream_jobs, table_jobs
 from logmill.sinks import tables as keyed
 from logmill.sinks.topics import write_topic
@@ -59,6 +59,12 @@ def test_failing_program_fails_the_job(spark, broken):
         pipe_map_reduce(spark.createDataFrame([("a\t1",)], "value string"), **programs).collect()
 
 
+def test_fold_with_more_keys_than_are_held_at_once(spark):
+    rows = spark.range(1000).selectExpr("cast(id % 7 as string) as k", "id as v").coalesce(1)
+    got = reduce_by_key(rows, "k", "v", lambda a, b: a + b, "bigint", held_keys=3).collect()
+    assert {r["k"]: r["v"] for r in got} == {str(k): sum(range(k, 1000, 7)) for k in range(7)}
+
+
 def test_late_file_counts_when_a_stream_starts_over_many_files(spark):
     src = new_dir("topic")
     line = "u 2024-03-05T00:00:00.000Z http://x user-1 US Chrome Mac 200 0.1"
