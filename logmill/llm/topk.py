@@ -82,13 +82,16 @@ def _ranges(block: dict):
     return run
 
 
-def _histograms(block: dict, low: np.ndarray, width: np.ndarray):
-    """Per task and query: how many scores fall into each of the bins above ``low``."""
+def _histograms(block: dict, low: np.ndarray, high: np.ndarray, width: np.ndarray):
+    """Per task and query: how many scores from ``low`` to ``high`` fall into each of the bins.
+
+    The last bins can reach past ``high``; scores there were counted before.
+    """
     def run(batches):
         counts = np.zeros(len(low) * BINS, np.int64)
         for at, query_ids, row_ids, scores in _scored(batches, block):
             bins = (scores - low[at]) // width[at]
-            inside = (bins >= 0) & (bins < BINS) & (row_ids[:, None] != query_ids[None, :])
+            inside = (scores >= low[at]) & (scores <= high[at]) & (row_ids[:, None] != query_ids[None, :])
             counts += np.bincount((at[None, :] * BINS + bins)[inside], minlength=len(counts))
         full = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (full // BINS, full % BINS, counts[full])],
@@ -128,7 +131,7 @@ def _select(rows: DataFrame, block: dict, n: int, k: int) -> DataFrame:
     open_ = np.flatnonzero(high > low)
     while len(open_):
         width = np.maximum(1, -((low - high - 1) // BINS))
-        counts = rows.mapInArrow(_histograms(block, low, width), "q long, bin long, n long") \
+        counts = rows.mapInArrow(_histograms(block, low, high, width), "q long, bin long, n long") \
             .groupBy("q", "bin").agg(F.sum("n").alias("n"))
         above = F.sum("n").over(Window.partitionBy("q").orderBy(F.desc("bin")))
         wanted = F.element_at(F.lit([int(x) for x in need]), (F.col("q") + 1).cast("int"))

@@ -32,6 +32,14 @@ def test_top_k_equals_sorting_all_scores(spark):
     assert 400 not in got and topk.exact_top_k(vectors, vectors.limit(0), 10).count() == 0
 
 
+def test_top_k_counts_scores_above_a_split_bin_once(spark):
+    scores = [1000] * 5 + [990] * 100 + [0]
+    vectors = spark.createDataFrame([(i, [s / 1024]) for i, s in enumerate(scores)], "vec_id long, embedding array<double>")
+    asked = spark.createDataFrame([(-1, [1 / 1024])], "vec_id long, embedding array<double>")
+    got = topk.exact_top_k(vectors, asked, 10).orderBy("rank").collect()
+    assert [(r["vec_id"], r["score"]) for r in got] == [(i, scores[i]) for i in range(10)]
+
+
 def test_tokens_equal_the_librarys_and_decode_to_the_text(spark):
     rng = random.Random(1)
     texts = [None, "", "it's <|endoftext|> 12 34", "  \n\n  x", "日本語 ümläut 🙂", "a" * 250_000, " " * 250_000, "\x1c \x85 y" * 40_000]
