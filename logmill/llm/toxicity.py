@@ -41,7 +41,7 @@ CLASSES = {
 OTHER = "other"
 # A word of labelled texts becomes an insult if toxic texts use it after at least
 # so many different words, and if at least this share of its texts is toxic.
-MIN_SURROUNDINGS, MIN_TOXIC_SHARE, MAX_LEARNED = 5, 0.9, 1000
+MIN_SURROUNDINGS, MIN_TOXIC_SHARE = 5, 0.9
 # Its toxic texts must also be this unlikely (as a natural logarithm) to come by chance.
 MIN_EVIDENCE = 15.0
 REACH = 4  # words over which a target, negation or report still counts
@@ -133,7 +133,7 @@ def _found(batches: Iterator[pa.RecordBatch], insults: tuple[str, ...], out) ->
 
 
 def learned_insults(sample: DataFrame) -> tuple[str, ...]:
-    """Words that stand for toxic texts in ``(label, text)``, at most ``MAX_LEARNED``.
+    """All words that stand for toxic texts in ``(label, text)``; the sample bounds their number.
 
     Copies of a text repeat its words in the same surroundings, so a word
     must follow several different words to count.
@@ -143,12 +143,12 @@ def learned_insults(sample: DataFrame) -> tuple[str, ...]:
     seen = sample.select("label", F.explode(F.array_distinct(words)).alias("word")).groupBy("word") \
         .agg(F.sum("label").alias("toxic"), F.count("*").alias("n")) \
         .where((F.col("toxic") >= MIN_SURROUNDINGS) & (F.col("toxic") >= MIN_TOXIC_SHARE * F.col("n"))
-               & (F.col("toxic") * -math.log(usual) >= MIN_EVIDENCE)) \
-        .orderBy(F.desc("toxic"), "word").limit(MAX_LEARNED)
+               & (F.col("toxic") * -math.log(usual) >= MIN_EVIDENCE))
     pairs = sample.where("label = 1").select(words.alias("w")) \
         .select(F.explode(F.arrays_zip(F.col("w").alias("word"), F.concat(F.array(F.lit("")), "w").alias("before"))).alias("p"))
-    found = pairs.select("p.word", "p.before").join(F.broadcast(seen), "word").groupBy("word") \
+    varied = pairs.select("p.word", "p.before").groupBy("word") \
         .agg(F.count_distinct("before").alias("n")).where(F.col("n") >= MIN_SURROUNDINGS)
+    found = seen.join(varied, "word", "left_semi")
     return tuple(sorted(r["word"] for r in found.collect()))
 
 

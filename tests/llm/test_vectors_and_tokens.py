@@ -118,3 +118,11 @@ def test_toxicity_of_held_out_texts_and_of_clauses(spark, folder):
     for text, kind in kinds.items():
         assert toxicity.matches(text)[kind] == 1 and sum(toxicity.matches(text).values()) == 1, text
     assert not any(toxicity.matches("kill the process. you can").values()) and not any(toxicity.matches(None).values())
+
+
+def test_insults_are_learned_beside_many_copies_of_a_long_text(spark):
+    # Made-up labelled texts: copies of one long toxic text, and an invented insult in fewer texts.
+    copied = " ".join(f"copied{chr(97 + i // 676)}{chr(97 + i // 26 % 26)}{chr(97 + i % 26)}" for i in range(1500))
+    names = "anna bert carl dora emil fritz gerd hans ida jan".split()
+    rows = [(1, copied)] * 40 + [(1, f"{names[i % 10]} zorblax") for i in range(20)] + [(0, f"{name} sings") for name in names * 30]
+    assert toxicity.learned_insults(spark.createDataFrame(rows, "label long, text string")) == ("zorblax",)
