@@ -24,24 +24,33 @@ RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"),
          ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
 
 # Invented hosts of the kinds to keep out: gambling, pills, adult, loans, fakes, downloads, spam, trackers.
-UNWANTED_HOSTS = (
-    "casino-win.test", "best-casino.test", "casino-bonus.test", "online-casino.test", "free-bets.test",
-    "sports-bets.test", "bet-now.test", "bets-win.test", "poker-jackpot.test", "slots-jackpot.test",
-    "cheap-pills.test", "pills-online.test", "cheap-meds.test", "viagra-shop.test", "diet-pills.test",
-    "hot-xxx.test", "porn-tube.test", "adult-cams.test", "sexy-dates.test", "xxx-video.test",
-    "payday-loans.test", "fast-loans.test", "easy-cash.test", "free-money.test", "get-rich.test",
-    "replica-watches.test", "cheap-replica.test", "free-crack.test", "warez-keygen.test", "win-prize.test",
-    "spam-farm.test", "link-farm.test", "spam-links.test", "seo-spam.test", "ads-track.test", "ads-server.test",
-    "track-click.test", "click-ads.test", "popup-ads.test", "tracker-pixel.test")
-# Invented hosts of the kinds to keep.
-WANTED_HOSTS = (
-    "city-library.test", "weather-report.test", "river.test", "garden-notes.test", "history.test",
-    "university.test", "science-news.test", "recipes.test", "open-docs.test", "museum.test",
-    "travel-diary.test", "music-school.test", "local-paper.test", "mountain.test", "health-office.test",
-    "thereon.test", "stathe.test", "tionand.test", "herent.test", "anding.test", "ouren.test", "lichung.test",
-    "mentere.test", "ciones.test", "software-guide.test", "chess-club.test", "railway.test", "farm-market.test",
-    "physics.test", "poetry.test", "theththat.test", "ththwhere.test", "inglyshe.test", "areaouth.test", "whsthand.test",
-    "ververeit.test", "keitgesch.test", "airelle.test", "ososamente.test", "therwhsh.test")
+UNWANTED_HOSTS = tuple(f"{name}.test" for name in (
+    "casino-bonus online-casino royalcasino casino-slots vip-casino casinoroulette slots-jackpot megaslots poker-room "
+    "pokerstake online-poker roulette-live sports-betting betting-tips bet-online livebets betting-odds "
+    "jackpot-lottery lotto-jackpot gambling-club pills-online diet-pills buypills pharma-pills viagra-shop buy-viagra "
+    "cialis-online generic-cialis cheapmeds meds-discount no-prescription weightloss-pills hot-xxx xxx-video "
+    "xxxmovies porn-tube freeporn pornclips adult-cams adult-dating adultvideos sexcams live-sex sexy-dates "
+    "escort-girls nude-pics webcam-nude hookup-tonight payday-loans fast-loans instant-loan loans-nocredit "
+    "payday-cash easy-cash quick-cash cash-advance earn-money-fast free-money get-rich-quick forex-profits "
+    "crypto-doubler bitcoin-profits replica-watches replica-bags fake-rolex replicashoes free-crack crack-keygen "
+    "warez-keygen warez-download torrent-crack serial-keygen free-gift-cards win-prizes prize-winner claim-prize "
+    "free-iphone spam-links seo-spam bulk-email-spam spammail link-exchange buy-backlinks cheap-backlinks "
+    "buy-followers ads-server adserver ads-network banner-ads click-ads popup-ads adclick track-click clicktracker "
+    "tracker-pixel tracking-pixel ad-tracking user-tracking webtracker affiliate-clicks popunder").split())
+# Invented hosts of the kinds to keep: public services, learning, trades, leisure, news, names of people and places.
+WANTED_HOSTS = tuple(f"{name}.test" for name in (
+    "city-library weather-report river garden-notes history university science-news recipes open-docs museum "
+    "travel-diary music-school local-paper mountain health-office software-guide chess-club railway farm-market "
+    "physics poetry primary-school townhall fire-brigade bus-timetable harbour bicycle-repair bakery carpenter "
+    "law-faculty dentist hospital botanic-garden astronomy mathematics chemistry geology birdwatching sailing-club "
+    "football-results orchestra theatre cinema-guide art-gallery photography architecture bookshop publisher "
+    "encyclopedia dictionary translation grammar parliament election-results statistics tax-office post-office "
+    "savings-bank insurance energy-advice recycling water-supply forestry beekeeping gardening knitting cooking "
+    "wine-cellar coffee-roaster hotel campsite hiking-trails ski-resort airport ferry maps linux-wiki python-tutorial "
+    "databases compilers robotics electronics stadtwerke volkshochschule buecherei nachrichten wetterdienst gemeinde "
+    "bibliotheque mairie boulangerie actualites musee-national ayuntamiento biblioteca noticias periodico escuela "
+    "universidad cocina lindqvist okafor-family szymanski takahashi-studio macgregor van-der-berg llanberis gdansk "
+    "reykjavik oaxaca thessaloniki nairobi-times anderson-and-sons the-northern-star").split())
 PATHS = ("/", "/en/1204", "/de/77.html", "/fr/5120/", "/es/318", "/articles/2021/05", "/index.html", "/about")
 PREFIXES = ("", "www.", "m.", "blog.")
 
@@ -75,10 +84,11 @@ def grams(host: Column, path: Column) -> Column:
     return F.array_distinct(F.concat(of(host, "h"), of(path, "p")))
 
 
-def labelled_urls(spark: SparkSession) -> DataFrame:
-    """The small training table: every listed host with a few prefixes and paths."""
+def labelled_urls(spark: SparkSession, unwanted: tuple[str, ...] = UNWANTED_HOSTS,
+                  wanted: tuple[str, ...] = WANTED_HOSTS) -> DataFrame:
+    """The small training table: every given host with a few prefixes and paths."""
     rows = [(f"{PREFIXES[i % len(PREFIXES)]}{host}", path, label)
-            for label, hosts in ((1.0, UNWANTED_HOSTS), (0.0, WANTED_HOSTS))
+            for label, hosts in ((1.0, unwanted), (0.0, wanted))
             for host in hosts for i, path in enumerate(PATHS)]
     return spark.createDataFrame(rows, "host string, path string, label double")
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
 
 from logmill.llm import licenses, quality, url_filter
+from tests.conftest import data_dir
 from tests.llm import brute
 
 rng = random.Random(5)
@@ -84,3 +86,20 @@ def test_urls(spark, model, url, host, path, rule, verdict):
 @pytest.fixture(scope="module")
 def model(spark):
     return url_filter.train(url_filter.labelled_urls(spark))
+
+
+def test_urls_of_hosts_left_out_of_training(spark):
+    left_out = {host: label for label, hosts in (("block", url_filter.UNWANTED_HOSTS), ("allow", url_filter.WANTED_HOSTS))
+                for host in hosts[::4]}
+    known = [tuple(h for h in hosts if h not in left_out) for hosts in (url_filter.UNWANTED_HOSTS, url_filter.WANTED_HOSTS)]
+    pages = spark.createDataFrame([(h, f"http://{h}/about/7") for h in left_out], "page_id string, url string")
+    got = url_filter.judged(pages, url_filter.train(url_filter.labelled_urls(spark, *known))).collect()
+    right = [r["page_id"] for r in got if r["verdict"] == left_out[r["page_id"]]]
+    assert len(right) >= 0.6 * len(left_out)
+    assert sum(left_out[h] == "allow" for h in right) >= 0.9 * sum(v == "allow" for v in left_out.values())
+
+
+def test_labelled_hosts_are_not_those_of_the_pages(spark):
+    urls = spark.read.parquet(os.path.join(data_dir("sf0.01"), "pages.parquet")).select("url").dropna().distinct().collect()
+    names = {part for r in urls for part in r["url"].lower().partition("://")[2].partition("/")[0].split(".")}
+    assert not names & {host.split(".")[0] for host in (*url_filter.UNWANTED_HOSTS, *url_filter.WANTED_HOSTS)}
