@@ -20,10 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logmill.llm.storage import stored
+
 UNDETERMINED = "und"
 BUCKETS = 1 << 16
 SWITCH = 12.0
-SAMPLE_ROWS = 20_000
+SAMPLE_ROWS = 20_000  # of each language
 SAMPLE_TASKS = 16
 CHARS_AT_ONCE = 2_000_000
 WORDS_PER_PIECE = 1024
@@ -99,16 +101,20 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", rows: int = SAMPLE_ROWS) -> Model:
-    """Learn the scores from a sample of about ``rows`` labelled texts, chosen by hash.
+    """Learn the scores from up to about ``rows`` labelled texts of each language, chosen by hash.
 
-    Rows without text or language teach nothing.  The sample bounds what is
-    counted; the driver receives one table of counts per task and language.
+    A language with fewer texts gives them all, so each one is learned at any
+    table size.  Rows without text or language teach nothing, and copies of a
+    text count once.  The driver reads the counts one partition at a time.
     """
     known = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
-    share = min(1.0, rows / max(1, known.count()))
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts"))
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 20))
+    sample = known.join(F.broadcast(sizes), "lang").where(place * F.col("texts") < F.lit(rows << 20)) \
+        .select("text", "lang").distinct()
+    counts = stored(sample.coalesce(SAMPLE_TASKS).mapInArrow(_counts, "lang string, counts binary"), "languages")
     total: dict[str, np.ndarray] = {}
-    for lang, packed in sample.coalesce(SAMPLE_TASKS).mapInArrow(_counts, "lang string, counts binary").collect():
+    for lang, packed in counts.toLocalIterator():
         total[lang] = total.get(lang, 0) + np.frombuffer(packed, np.int64)
     languages = tuple(sorted(total))
     counts = np.array([total[x] for x in languages], float).reshape(len(languages), BUCKETS + len(_NAMES)).T

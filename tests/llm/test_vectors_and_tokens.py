@@ -104,6 +104,11 @@ def test_languages_of_held_out_and_mixed_texts(spark, folder):
     assert [got[i]["lang_pred"] for i in (2, 3, 4)] == ["und"] * 3 and got[5]["lang_pred"] in model.languages
 
 
+def test_rare_languages_are_learned_from_a_sample(spark):
+    rows = [(f"common words number {i}", "en") for i in range(3000)] + [("harvinaisia sanoja", "fi"), ("gleiche Worte", "de")] + [("gleiche Worte", "de")] * 50
+    assert languages.train(spark.createDataFrame(rows, "text string, lang string"), rows=20).languages == ("de", "en", "fi")
+
+
 def test_toxicity_of_held_out_texts_and_of_clauses(spark, folder):
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").join(labels, "doc_id")
