@@ -20,10 +20,9 @@ SHINGLE_WORDS = 5
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality rules keep."""
-    verdicts = quality.judged(docs, read_table(spark, sf_dir, "labels"))
-    kept = verdicts.where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*COLUMNS)
+    """Documents that the quality rules keep; each row is judged by itself, also without an id of its own."""
+    verdicts = quality.judged(docs, read_table(spark, sf_dir, "labels"), keep_columns=COLUMNS[1:])
+    return verdicts.where("kept").select(*COLUMNS)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

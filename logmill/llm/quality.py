@@ -79,8 +79,14 @@ def repeated_words(hashes: Column, n: int = PHRASE_WORDS) -> Column:
                .otherwise(covered(repeated(hs)))).cast("long")
 
 
-def measured(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Counts and junk measures (0 to 1) per row; null counts as a text without words."""
+def measured(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+             keep_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Counts and junk measures (0 to 1) per row; null counts as a text without words.
+
+    ``keep_columns`` come along as the struct ``row``.
+    """
+    row = [F.struct(*keep_columns).alias("row")] if keep_columns else []
+    carried = ["row"] if keep_columns else []
     size = lambda x: F.length(x).cast("long")
     lines = F.transform(F.filter(F.split("text", "\n"), lambda x: x.rlike(NO_SPACE)), lambda x: F.xxhash64(x))
     of_words = lambda ws: F.struct(F.size(ws).cast("long").alias("n"), size(F.array_join(ws, "")).alias("chars"),
@@ -88,16 +94,16 @@ def measured(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     of_lines = lambda x: F.struct(F.size(x).cast("long").alias("n"),
                                   (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("copies"))
     count = lambda chars: size(F.col("marks")) - size(F.translate("marks", chars, ""))
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).select(
-        "doc_id", let(words(F.col("text")), of_words).alias("w"), let(lines, of_lines).alias("l"),
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), *row).select(
+        "doc_id", *carried, let(words(F.col("text")), of_words).alias("w"), let(lines, of_lines).alias("l"),
         F.regexp_replace("text", f"[^A-Z!{SYMBOLS}]+", "").alias("marks")).select(
-        "doc_id", "w", "l", F.col("w.chars").alias("word_chars"), count(SYMBOLS).alias("n_symbols"),
+        "doc_id", *carried, "w", "l", F.col("w.chars").alias("word_chars"), count(SYMBOLS).alias("n_symbols"),
         count("ABCDEFGHIJKLMNOPQRSTUVWXYZ").alias("n_capitals"), count("!").alias("n_shouts"),
         count("|").alias("n_bars"))
     share = lambda part, whole: F.when(whole > 0, F.least(F.lit(1.0), part / whole)).otherwise(0.0)
     n = F.col("w.n")
     return rows.select(
-        "doc_id", n.alias("n_words"), "word_chars", "n_symbols", F.col("l.copies").alias("n_dup_lines"),
+        "doc_id", *carried, n.alias("n_words"), "word_chars", "n_symbols", F.col("l.copies").alias("n_dup_lines"),
         F.col("w.repeated").alias("n_repeat_words"), share(F.col("n_symbols"), n).alias("symbols"),
         share(F.col("n_capitals"), F.col("word_chars")).alias("capitals"), share(F.col("n_shouts"), n).alias("shouts"),
         share(F.col("n_bars"), n).alias("bars"), share(F.col("l.copies"), F.col("l.n")).alias("line_copies"),
@@ -151,16 +157,18 @@ def thresholds(rows: DataFrame, labels: DataFrame, risk: float = RISK,
     return found
 
 
-def judged(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Counts, ``base_failed`` and ``kept`` for every row of ``docs``.
+def judged(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+           keep_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Counts, ``base_failed``, ``kept`` and ``keep_columns`` for every row of ``docs``.
 
     A row is kept if it passes the fixed rules and stays at or below every
     threshold learned from ``labels``.  Without usable labels only the fixed
     rules apply.  Repeated rows stay; other columns are ignored.
     """
-    rows = stored(measured(docs, id_col, text_col), "quality")
+    rows = stored(measured(docs, id_col, text_col, keep_columns), "quality")
     junk = F.lit(False)
     for (part, measure), cutoff in sorted(thresholds(rows, labels).items()):
         junk = junk | ((stratum() == part) & (F.col(measure) > cutoff))
     return rows.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                       base_failed().alias("base_failed"), (~base_failed() & ~junk).alias("kept"))
+                       base_failed().alias("base_failed"), (~base_failed() & ~junk).alias("kept"),
+                       *(["row.*"] if keep_columns else []))
