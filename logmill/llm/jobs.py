@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logmill.llm import bpe, languages, licenses, mixing, near_dups, quality, suffix_dedup, topk, toxicity, url_filter
+from logmill.llm import bpe, languages, licenses, mixing, near_dups, quality, suffix_dedup, topk, toxicity, url_filter, warc
+from logmill.session import run_dir
 from logmill.sources.tables import read_table
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -90,3 +91,12 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the passages that occur more than once."""
     return suffix_dedup.without_repeats(read_table(spark, folder, "documents")) \
         .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The pages written to WARC archives, normalised, and read back record by record."""
+    work = run_dir(spark, "page_archives")
+    archives = warc.written(read_table(spark, folder, "pages"), f"{work}/streams")
+    read = warc.records(warc.normalised(archives, f"{work}/archives"), with_payload=False)
+    return read.select(warc.page_number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                       warc.page_number("refers_to").alias("refers_to"))
