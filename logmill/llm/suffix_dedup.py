@@ -32,7 +32,8 @@ SIZE = 200
 RUN = 32
 PLACES = SIZE - RUN + 1
 GROUP_STRETCHES = 256
-BYTES_AT_ONCE = 4_000_000
+#: Hashes and windows take some hundred bytes of memory for each byte looked at together.
+BYTES_AT_ONCE = 250_000
 STRETCHES_AT_ONCE = 20_000
 
 # Strings per part of a stretch, from one level of narrowing to the next.
@@ -267,7 +268,8 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """``doc, start, end`` of bytes to remove from ``(doc, text)``; spans may overlap."""
-    found = texts.select("doc", "text").mapInArrow(_anchors, "run long, whole long, doc long, at long, first long, last long")
+    found = stored(texts.select("doc", "text").mapInArrow(_anchors, "run long, whole long, doc long, at long, first long, last long"),
+                   "suffix_found")
     again = found.groupBy("run").count().where("count > 1").select("run")
     live = stored(found.join(again, "run", "left_semi"), "suffix_anchors")
     kinds = stored(live.groupBy("run", "whole").agg(F.count("*").alias("n"), F.min(F.struct("doc", "at", "first", "last")).alias("one")),
