@@ -60,7 +60,7 @@ def iso_instant_z(c: Column | str) -> Column:
 def plain_datetime(c: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` with a four-digit year, read as UTC."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.when(col.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
+    return F.when(col.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"),
                   _parse(col, PLAIN_DATETIME))
 
 

@@ -19,9 +19,9 @@ from logmill.operators.materialize import stop_pushdown
 _COMMON = r'(\S+) (\S+) (\S+) \[([^\]]*)\] "([^"]*)" ([+-]?[0-9]+) (-|[0-9]+)'
 _COMBINED = _COMMON + r' "([^"]*)" "([^"]*)"'
 _COMBINEDIO = _COMBINED + r" (-|[0-9]+) (-|[0-9]+)"
-FORMATS = {"common": f"^{_COMMON}$", "combined": f"^{_COMBINED}$",
-           "combinedio": f"^{_COMBINEDIO}$"}
-_ANY = rf"^{_COMMON}(?: \"([^\"]*)\" \"([^\"]*)\"(?: (-|[0-9]+) (-|[0-9]+))?)?$"
+FORMATS = {"common": rf"^{_COMMON}\z", "combined": rf"^{_COMBINED}\z",
+           "combinedio": rf"^{_COMBINEDIO}\z"}
+_ANY = rf"^{_COMMON}(?: \"([^\"]*)\" \"([^\"]*)\"(?: (-|[0-9]+) (-|[0-9]+))?)?\z"
 
 
 def _dash_null(c):

@@ -29,3 +29,13 @@ def classify_traffic(lines: DataFrame) -> DataFrame:
 
 
 TRAFFIC_SCHEMA = "clock timestamp, node_id string, bits_sent bigint, bits_received bigint"
+
+
+def per_node_hour(loaded: DataFrame) -> DataFrame:
+    """Readings and exact sums of both counters per node and UTC hour.
+
+    A long has 19 digits, so the sums are decimals of 38.
+    """
+    return loaded.groupBy("node_id", F.date_trunc("hour", "clock").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        *(F.sum(F.col(c).cast("decimal(28,0)")).cast("decimal(38,0)").alias(c) for c in ("bits_sent", "bits_received")))

@@ -6,10 +6,10 @@ shared ``spark.checkpoint.dir`` root."""
 
 def jobs() -> dict:
     """Every runnable job by name."""
-    from logmill.plans import (log_jobs, message_jobs, record_jobs, stream_jobs, table_jobs,
+    from logmill.plans import (audience_jobs, log_jobs, message_jobs, record_jobs, stream_jobs, table_jobs,
                                text_jobs)
     found = {}
-    for module in (log_jobs, record_jobs, message_jobs, table_jobs, text_jobs, stream_jobs):
+    for module in (log_jobs, record_jobs, message_jobs, audience_jobs, table_jobs, text_jobs, stream_jobs):
         for name, fn in vars(module).items():
             if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") \
                     == module.__name__ and _takes_folder(fn):

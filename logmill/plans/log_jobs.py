@@ -20,7 +20,7 @@ from logmill.plans import sql_parts as _sql
 from logmill.session import run_dir, use_utc
 from logmill.sinks import tables as keyed
 from logmill.sinks.text import tsv_line, tuple_line, write_lines
-from logmill.sinks.topics import write_topic
+from logmill.sinks.topics import read_topic, write_topic
 from logmill.sources.files import filter_glob
 from logmill.sources.tables import read_table
 
@@ -246,7 +246,7 @@ def publish_log_files_to_topic(spark: SparkSession, folder: str, location: str |
     write_topic(messages, location, topic, fmt)
     if fmt == "kafka":
         return messages.select(F.decode("value", "UTF-8").alias("value"))
-    return spark.read.parquet(location).select(F.decode("value", "UTF-8").alias("value"))
+    return read_topic(spark, location).select(F.decode("value", "UTF-8").alias("value"))
 
 
 def scan_log_lines_glob(spark: SparkSession, folder: str,

@@ -19,6 +19,7 @@ from logmill.plans import sql_parts as _sql
 from logmill.plans import table_jobs as _tab
 from logmill.session import run_dir, use_utc
 from logmill.sinks.tables import latest_by_key
+from logmill.sinks.topics import read_topic
 from logmill.sources.tables import table_path
 from logmill.streaming import jobs
 from logmill.streaming.sinks import to_files, to_topic
@@ -107,8 +108,8 @@ def ship_text_files_to_topic(spark: SparkSession, folder: str, work: str | None
     messages = eligible.select(
         F.concat_ws(":", "file_name", F.col("line_no").cast("string")).cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"))
-    to_topic(messages, f"{work}/topic", f"{work}/_checkpoint")
-    shipped = spark.read.parquet(f"{work}/topic")
+    to_topic(messages, f"{work}/topic", f"{work}/_checkpoint", "text-lines")
+    shipped = read_topic(spark, f"{work}/topic")
     key = F.decode("key", "UTF-8")
     return shipped.select(F.regexp_extract(key, r"^(.*):([0-9]+)$", 1).alias("file_name"),
                           F.regexp_extract(key, r"^(.*):([0-9]+)$", 2).cast("bigint")
@@ -124,8 +125,8 @@ def stream_uppercase_messages(spark: SparkSession, folder: str, work: str | None
     messages = _input(spark, folder, "log_messages", source, max_files_per_trigger)
     upper = messages.select(F.lit(None).cast("binary").alias("key"),
                             F.upper(F.make_valid_utf8(F.col("value").cast("string"))).cast("binary").alias("value"))
-    to_topic(upper, f"{work}/topic", f"{work}/_checkpoint")
-    return spark.read.parquet(f"{work}/topic").select(F.decode("value", "UTF-8").alias("value"))
+    to_topic(upper, f"{work}/topic", f"{work}/_checkpoint", "upper-case")
+    return read_topic(spark, f"{work}/topic").select(F.decode("value", "UTF-8").alias("value"))
 
 
 def stream_typed_json_events(spark: SparkSession, folder: str, work: str | None = None,

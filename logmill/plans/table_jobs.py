@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logmill.operators import access, aggregates as agg, readings, reviews, traffic
@@ -93,6 +93,25 @@ def payments_per_name_day(spark: SparkSession, folder: str) -> DataFrame:
     return agg.sum_amounts(current)
 
 
+def amount_history(writes: DataFrame) -> DataFrame:
+    """Every amount that a payment has had, with the time from and to which it was in force.
+
+    A write opens a version if it is the payment's first or changes its amount;
+    null differs from every number.  The last version has no end.  Rows are put in
+    order per payment, never per payer.
+    """
+    by_key = Window.partitionBy(*PAYMENT_KEYS).orderBy("write_id")
+    first, same = F.lag("write_id").over(by_key).isNull(), F.col("amt").eqNullSafe(F.lag("amt").over(by_key))
+    opened = writes.select(*PAYMENT_KEYS, "write_id", "amt", "written_at", (first | ~same).alias("opens")).where("opens")
+    return opened.select(*PAYMENT_KEYS, F.row_number().over(by_key).cast("bigint").alias("version"), "amt",
+                         F.col("written_at").alias("valid_from"), F.lead("written_at").over(by_key).alias("valid_to"))
+
+
+def payment_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every amount a payment has had and the time it was in force, from the write log."""
+    return amount_history(_table(spark, folder, "payment_writes"))
+
+
 # ---- traffic --------------------------------------------------------------
 
 def traffic_bulk_load(spark: SparkSession, folder: str, location: str | None = None,
@@ -109,6 +128,11 @@ def traffic_bulk_load(spark: SparkSession, folder: str, location: str | None = N
     return spark.read.schema(traffic.TRAFFIC_SCHEMA).parquet(f"{location}/{table}")
 
 
+def traffic_per_node_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly totals per node over the traffic lines that load."""
+    return traffic.per_node_hour(traffic.classify_traffic(_table(spark, folder, "traffic_lines")).where("loaded"))
+
+
 # ---- access lines ---------------------------------------------------------
 
 def ingest_access_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -173,6 +197,12 @@ CURRENT_PAYMENTS_SQL = """SELECT name, CAST(dt AS TIMESTAMP) AS dt, uuid, amt FR
   SELECT *, row_number() OVER (PARTITION BY name, dt, uuid ORDER BY write_id DESC) AS _rn
   FROM payment_writes) WHERE _rn = 1"""
 
+PAYMENT_HISTORY_SQL = """WITH log AS (SELECT *, row_number() OVER k AS n, lag(amt) OVER k AS before FROM payment_writes
+  WINDOW k AS (PARTITION BY name, dt, uuid ORDER BY write_id))
+SELECT name, CAST(dt AS TIMESTAMP) AS dt, uuid, row_number() OVER k AS version, amt, CAST(written_at AS TIMESTAMP) AS valid_from,
+  CAST(lead(written_at) OVER k AS TIMESTAMP) AS valid_to
+FROM log WHERE n = 1 OR amt IS DISTINCT FROM before WINDOW k AS (PARTITION BY name, dt, uuid ORDER BY write_id)"""
+
 PAYMENTS_PER_NAME_DAY_SQL = f"""SELECT name, dt, CAST(sum(amt) AS DECIMAL(28,2)) AS total_amt
 FROM ({CURRENT_PAYMENTS_SQL}) GROUP BY name, dt"""
 
@@ -185,6 +215,10 @@ LOADED_TRAFFIC_SQL = f"""SELECT clock, node_id, bits_sent, bits_received FROM (
   FROM (SELECT string_split(value, ',') AS _f FROM traffic_lines))
 WHERE n = 4 AND clock IS NOT NULL AND bits_sent IS NOT NULL AND bits_received IS NOT NULL"""
 
+TRAFFIC_PER_NODE_HOUR_SQL = f"""SELECT node_id, date_trunc('hour', clock) AS hour_start, count(*) AS readings,
+  CAST(sum(CAST(bits_sent AS HUGEINT)) AS DECIMAL(38,0)) AS bits_sent, CAST(sum(CAST(bits_received AS HUGEINT)) AS DECIMAL(38,0)) AS bits_received
+FROM ({LOADED_TRAFFIC_SQL}) GROUP BY 1, 2"""
+
 _ACC_COMMON = r'(\S+) (\S+) (\S+) \[([^\]]*)\] "([^"]*)" ([+-]?[0-9]+) (-|[0-9]+)'
 _ACC_COMBINED = _ACC_COMMON + r' "([^"]*)" "([^"]*)"'
 _ACC_IO = _ACC_COMBINED + r" (-|[0-9]+) (-|[0-9]+)"

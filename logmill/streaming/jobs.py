@@ -18,6 +18,7 @@ from logmill.functions.render import json_row
 from logmill.operators import aggregates as agg
 from logmill.operators import json_logs, weblogs
 from logmill.sinks import tables as keyed
+from logmill.sinks.topics import write_topic
 from logmill.streaming.sinks import for_each_batch
 
 # ---- hourly counts merged by hour ----------------------------------------
@@ -198,8 +199,7 @@ def tumbling_counts_stream(events: DataFrame, result: str, topic: str, checkpoin
         keyed.write_batch(batch, result, batch_id)
         message = F.concat(F.lit("("), F.col(key), F.lit(","), F.col("cnt").cast("string"),
                            F.lit(")"))
-        keyed.write_batch(batch.select(F.lit(None).cast("binary").alias("key"),
-                                       message.cast("binary").alias("value")), topic, batch_id)
+        write_topic(batch.select(message.alias("value")), topic, "window-counts", write_id=f"windows-{batch_id}")
         batch.unpersist()
 
     return for_each_batch(counts, publish, checkpoint, output_mode="append",

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from logmill.sinks.topics import write_topic
+
 
 def run(writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start a stream with its checkpoint; with ``available_now`` drain the input and stop."""
@@ -31,13 +34,14 @@ def to_files(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet"
 
 def to_topic(stream: DataFrame, location: str, checkpoint: str, topic: str | None = None,
              fmt: str = "parquet", available_now: bool = True) -> StreamingQuery:
-    """Publish ``key``/``value`` rows to Kafka, or append them to a Parquet topic store."""
-    if fmt == "kafka":
-        writer = (stream.writeStream.format("kafka")
-                  .option("kafka.bootstrap.servers", location).option("topic", topic)
-                  .option("kafka.acks", "all"))
-        return run(writer, checkpoint, available_now)
-    return to_files(stream, location, checkpoint, "parquet", available_now=available_now)
+    """Publish ``value`` rows to Kafka or to a Parquet topic store, see ``write_topic``.
+
+    A store takes every batch once: one that is replayed after a failure finds
+    its messages there, with their offsets.  Kafka may get them again.
+    """
+    producer = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
+    return for_each_batch(stream, lambda batch, batch_id: write_topic(batch, location, topic, fmt, f"{producer}-{batch_id}"),
+                          checkpoint, available_now=available_now)
 
 
 def for_each_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,

@@ -11,6 +11,10 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+from logmill.sinks.topics import TOPIC_SCHEMA, ensure_folder, is_topic_store
 
 
 def _file_source(spark: SparkSession, path: str) -> tuple[str, str | None]:
@@ -54,10 +58,33 @@ def text_file_stream(spark: SparkSession, folder: str, glob: str | None = None,
     return reader.load(folder).select("value", "_metadata")
 
 
+def _after_end(spark: SparkSession, messages: DataFrame, location: str, position: str) -> DataFrame:
+    """Messages beyond the end that the topics had when ``position`` was first written.
+
+    The end is one offset per topic partition, so it becomes a plain condition
+    that Parquet skips older files by.  Partitions unknown then are read in full.
+    """
+    try:
+        ends = spark.read.parquet(position)
+    except AnalysisException:
+        stored = spark.read.schema(TOPIC_SCHEMA).option("recursiveFileLookup", "true").parquet(location)
+        stored.groupBy("topic", "partition").agg(F.max("offset").alias("last")).coalesce(1).write.parquet(position)
+        ends = spark.read.parquet(position)
+    older = F.lit(False)
+    for end in ends.collect():
+        older |= F.col("topic").eqNullSafe(end.topic) & (F.col("partition") == end.partition) & (F.col("offset") <= end["last"])
+    return messages.where(~older)
+
+
 def topic_stream(spark: SparkSession, location: str, topic: str | None = None,
                  fmt: str = "parquet", starting: str = "earliest",
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Messages of a topic: Kafka (``location`` = bootstrap servers) or a Parquet store."""
+                 max_files_per_trigger: int | None = None, position: str | None = None) -> DataFrame:
+    """Messages of a topic: Kafka (``location`` = bootstrap servers) or a Parquet store.
+
+    ``starting`` is ``earliest`` or ``latest`` and counts when a job starts for the
+    first time; later it goes on where its checkpoint says.  To start a stored
+    topic at its end, ``position`` names where the job keeps that end.
+    """
     if fmt == "kafka":
         reader = (spark.readStream.format("kafka")
                   .option("kafka.bootstrap.servers", location)
@@ -65,5 +92,15 @@ def topic_stream(spark: SparkSession, location: str, topic: str | None = None,
         if topic:
             reader = reader.option("subscribe", topic)
         return reader.load()
-    stream = table_stream(spark, location, max_files_per_trigger)
+    if starting not in ("earliest", "latest") or (starting == "latest") != bool(position):
+        raise ValueError("starting is 'earliest', or 'latest' with a position")
+    if is_topic_store(spark, location):
+        reader = spark.readStream.schema(TOPIC_SCHEMA).option("recursiveFileLookup", "true")
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        stream = reader.parquet(ensure_folder(spark, location))
+    else:
+        stream = table_stream(spark, location, max_files_per_trigger)
+    if starting == "latest":
+        stream = _after_end(spark, stream, location, position)
     return stream.where(stream.topic == topic) if topic else stream

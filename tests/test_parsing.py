@@ -180,3 +180,16 @@ def test_on_error_choices(spark):
     assert weblogs.events_from_lines(_lines(spark, [GOOD]), on_error="fail").count() == 1
     with pytest.raises(Exception, match="invalid line: (empty|bad_time)"):
         weblogs.events_from_lines(lines, on_error="fail").collect()
+
+
+def test_line_ends_are_no_part_of_numbers_and_lines(spark):
+    fields = ["u", "2024-03-05T00:00:00Z", "http://x", "user", "US", "IE", "Mac", "200", "0.5"]
+    lines = [",".join(fields[:i] + [fields[i] + end] + fields[i + 1:]) for i in (1, 7, 8) for end in ("\n", "\r", "\r\n", " ")]
+    df = spark.createDataFrame([("f", i, v) for i, v in enumerate([*lines, ",".join(fields)])], "file_name string, line_no long, value string")
+    assert [r.line_no for r in weblogs.events_from_lines(df).collect()] == [len(lines)]
+    counters = spark.createDataFrame([("f", 1, "2024-03-05 00:00:00,n,1,2\r"), ("f", 2, "2024-03-05 00:00:00\n,n,1,2"), ("f", 3, "2024-03-05 00:00:00,n,1,2")],
+                                     "file_name string, line_no long, value string")
+    assert [r.line_no for r in traffic.classify_traffic(counters).where("loaded").collect()] == [3]
+    access_line = '192.0.2.1 - - [05/Mar/2024:13:07:55 +0000] "GET / HTTP/1.1" 200 5'
+    served = spark.createDataFrame([("f", i, access_line + end) for i, end in enumerate(["\r", "\n", ""])], "file_name string, line_no long, value string")
+    assert [r.line_no for r in access.access_from_lines(served).collect()] == [2]
