@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logmill.functions.render import MICRO_INSTANT, json_row, space_message
 from logmill.operators import json_logs, weblogs
 from logmill.plans import log_jobs as _log
 from logmill.plans import message_jobs as _msg
@@ -19,8 +20,8 @@ from logmill.plans import sql_parts as _sql
 from logmill.plans import table_jobs as _tab
 from logmill.session import run_dir, use_utc
 from logmill.sinks.tables import latest_by_key
-from logmill.sinks.topics import read_topic
-from logmill.sources.tables import table_path
+from logmill.sinks.topics import TOPIC_SCHEMA, read_topic, write_topic
+from logmill.sources.tables import read_table, table_path
 from logmill.streaming import jobs
 from logmill.streaming.sinks import to_files, to_topic
 from logmill.streaming.sources import table_stream, topic_stream
@@ -259,6 +260,89 @@ def stream_late_row_drops(spark: SparkSession, folder: str, work: str | None = N
     return jobs.read_late_rows(spark, f"{work}/late_rows")
 
 
+def stream_late_rows_per_batch(spark: SparkSession, folder: str, work: str | None = None,
+                               source: DataFrame | None = None, delay: str = "1 second",
+                               max_files_per_trigger: int | None = 1) -> DataFrame:
+    """Late messages of every batch and topic, counted one by one before any aggregation."""
+    work = _work(spark, "stream_late_messages", work)
+    messages = _input(spark, folder, "log_messages", source, max_files_per_trigger)
+    jobs.late_messages_stream(messages, f"{work}/late_messages", f"{work}/_checkpoint", delay)
+    return jobs.read_late_messages(spark, f"{work}/late_messages")
+
+
+def stream_without_retries(spark: SparkSession, folder: str, work: str | None = None,
+                           source: DataFrame | None = None,
+                           max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
+    """Topics copied to a topic without the messages that producers sent again."""
+    work = _work(spark, "stream_without_retries", work)
+    messages = _input(spark, folder, "log_messages", source, max_files_per_trigger)
+    to_topic(jobs.without_retries(messages), f"{work}/topic", f"{work}/_checkpoint")
+    return read_topic(spark, f"{work}/topic").select("topic", F.decode("value", "UTF-8").alias("value"))
+
+
+def replay_logs_to_url_windows(spark: SparkSession, folder: str, work: str | None = None,
+                               size: str = "5 seconds") -> DataFrame:
+    """Log files replayed through a topic, and the clicks per URL and 5-second window counted from it.
+
+    Messages carry the time of their event and are keyed by URL, so counting
+    needs no parsing.  With an earlier run's ``work``, nothing is published or
+    counted again.
+    """
+    work = _work(spark, "replay_logs", work)
+    events = weblogs.events_from_lines(read_table(spark, folder, "log_lines"), keep=())
+    write_topic(events.select(F.col("url").alias("key"), F.col("event_ts").alias("timestamp"), space_message().alias("value")),
+                f"{work}/topic", "weblogs-text", write_id="replay")
+    jobs.key_windows_stream(topic_stream(spark, f"{work}/topic"), f"{work}/windows", f"{work}/_checkpoint", size)
+    return jobs.read_key_windows(spark, f"{work}/windows") \
+        .select(F.decode("key", "UTF-8").alias("url"), "window_start", "window_end", F.col("cnt").alias("clicks"))
+
+
+def stream_text_topic_as_json(spark: SparkSession, folder: str, work: str | None = None,
+                              source: DataFrame | None = None,
+                              max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
+    """Space-separated messages published again as JSON, and read from there as typed events.
+
+    Messages keep their timestamp; invalid ones are set aside.
+    """
+    work = _work(spark, "stream_text_as_json", work)
+    messages = _input(spark, folder, "log_messages", source, max_files_per_trigger, "weblogs-text")
+    parsed = weblogs.classify_space_messages(messages.withColumn("original", F.col("value")), topic=None, keep=("timestamp", "original"))
+    keys = {column: key for column, key in json_logs.JSON_KEYS.items() if column != "event_time"} | {"event_ts": "eventTimestamp"}
+    event = json_row(*((keys[c], F.col(c)) for c in weblogs.EVENT_COLUMNS), time_format=MICRO_INSTANT)
+    jobs.republish_stream(parsed.select("timestamp", event.alias("value"), "original", "reason"), F.col("reason") == "ok",
+                          f"{work}/topic", "weblogs-json", f"{work}/set_aside", f"{work}/_checkpoint")
+    to_files(topic_stream(spark, f"{work}/topic", "weblogs-json"), f"{work}/read", f"{work}/_checkpoint_read")
+    events = json_logs.typed_json_events(spark.read.schema(TOPIC_SCHEMA).parquet(f"{work}/read"), keep=("partition", "offset", "timestamp"))
+    return events.select("partition", "offset", F.col("timestamp").alias("msg_ts"), *weblogs.EVENT_COLUMNS)
+
+
+def publish_text_files(spark: SparkSession, root: str, work: str | None = None, topic: str = "weblogs-json") -> DataFrame:
+    """Every line of the text files under ``root`` published unparsed as a message, and the topic read back.
+
+    Returns the messages as a stream job reads them.  Empty lines are left out.
+    """
+    work = _work(spark, "publish_text_files", work)
+    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(root)
+    write_topic(lines.where("value != ''"), f"{work}/topic", topic, write_id="files")
+    to_files(topic_stream(spark, f"{work}/topic", topic), f"{work}/read", f"{work}/_checkpoint")
+    return spark.read.schema(TOPIC_SCHEMA).parquet(f"{work}/read") \
+        .select("partition", "offset", "timestamp", F.decode("value", "UTF-8").alias("value"))
+
+
+def copy_from_topic_end(spark: SparkSession, location: str, work: str) -> DataFrame:
+    """Messages that arrive at a stored topic after this job's first start.
+
+    The first run notes where the topics end.  Later runs with the same ``work``
+    go on where the last one stopped.
+    """
+    use_utc(spark)
+    messages = topic_stream(spark, location, starting="latest", position=f"{work}/position")
+    text = F.try_validate_utf8(F.col("value").cast("string"))
+    to_files(messages.select("topic", "partition", "offset", F.col("timestamp").alias("msg_ts"), text.alias("value")),
+             f"{work}/messages", f"{work}/_checkpoint")
+    return spark.read.parquet(f"{work}/messages")
+
+
 # ---- SQL checks (DuckDB) for the final state of each stream -------------
 
 
@@ -306,3 +390,10 @@ TYPED_JSON_EVENTS_SQL = f"""SELECT * FROM (SELECT
   CASE WHEN json_type(v, '$.ttfb') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
        THEN CAST(json_extract_string(v, '$.ttfb') AS DOUBLE) END AS ttfb
   FROM {_sql.JSON_OBJECTS}) WHERE event_ts IS NOT NULL"""
+
+
+MESSAGES_WITHOUT_RETRIES_SQL = "SELECT DISTINCT topic, decode(value) AS value FROM log_messages WHERE value IS NOT NULL"
+
+URL_WINDOWS_SQL = f"""SELECT url, time_bucket(INTERVAL 5 SECOND, event_ts) AS window_start,
+  time_bucket(INTERVAL 5 SECOND, event_ts) + INTERVAL 5 SECOND AS window_end, count(*) AS clicks
+FROM {_sql.valid_lines()} GROUP BY 1, 2"""

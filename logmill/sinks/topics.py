@@ -44,6 +44,11 @@ def is_topic_store(spark: SparkSession, location: str) -> bool:
     return not system.exists(path) or bool(_published(spark, location)) or not system.listStatus(path)
 
 
+def is_published(spark: SparkSession, location: str, write_id: str) -> bool:
+    """Whether a topic store holds the messages of the write with this id."""
+    return write_id in _published(spark, location.rstrip("/"))
+
+
 def write_topic(messages: DataFrame, location: str, topic: str | None = None, fmt: str = "parquet",
                 write_id: str | None = None) -> str:
     """Publish ``value`` rows to a topic; every row is one message.

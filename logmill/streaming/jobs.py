@@ -355,6 +355,88 @@ def read_late_rows(spark: SparkSession, report: str) -> DataFrame:
         .select(F.col(keyed.BATCH_COL).alias("batch_id"), "input_rows", "dropped_rows")
 
 
+LATE_MESSAGES_SCHEMA = "topic string, watermark timestamp, messages bigint, late_messages bigint, newest timestamp"
+
+
+def late_messages_stream(messages: DataFrame, report: str, checkpoint: str, delay: str = "1 second",
+                         available_now: bool = True) -> StreamingQuery:
+    """Count each batch's messages per topic, and those older than the watermark it began with.
+
+    The watermark is ``delay`` before the newest message of all earlier batches of
+    the topic; the first batch has none.  No window is involved, so this tells
+    how much disorder a topic has before a lateness bound is chosen.
+    """
+    def count(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        # One row per topic and batch: small enough to send to every task.
+        known = keyed.read_batches(spark, report, LATE_MESSAGES_SCHEMA, upto=batch_id - 1).groupBy("topic") \
+            .agg(F.max("newest").alias("before")).withColumn("watermark", F.col("before") - F.expr(f"INTERVAL {delay}"))
+        late = F.count_if(F.col("timestamp") < F.col("watermark"))
+        keyed.write_batch(batch.join(F.broadcast(known), "topic", "left").groupBy("topic", "watermark").agg(
+            F.count(F.lit(1)).alias("messages"), late.alias("late_messages"),
+            F.greatest(F.max("timestamp"), F.max("before")).alias("newest")), report, batch_id)
+
+    return for_each_batch(messages, count, checkpoint, available_now=available_now)
+
+
+def read_late_messages(spark: SparkSession, report: str) -> DataFrame:
+    """Per batch and topic: the watermark, the messages and how many of them were late."""
+    return keyed.read_batches(spark, report, LATE_MESSAGES_SCHEMA) \
+        .select(F.col(keyed.BATCH_COL).alias("batch_id"), "topic", "watermark", "messages", "late_messages")
+
+
+def without_retries(messages: DataFrame) -> DataFrame:
+    """The first of all messages of a topic with the same value, however far apart they are.
+
+    The state holds a 32-byte digest per distinct message for as long as the
+    stream lives, so a retry is recognised after any time; use the RocksDB state
+    store for large topics.  Values that are null or no UTF-8 text are left out.
+    """
+    text = F.col("value").isNotNull() & F.try_validate_utf8(F.col("value").cast("string")).isNotNull()
+    return messages.where(text).withColumn("digest", F.unhex(F.sha2("value", 256))) \
+        .dropDuplicates(["topic", "digest"]).drop("digest")
+
+
+KEY_WINDOW_SCHEMA = "key binary, window_start timestamp, window_end timestamp, cnt bigint"
+
+
+def _sum_key_windows(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("key", "window_start", "window_end").agg(F.sum("cnt").alias("cnt"))
+
+
+def key_windows_stream(messages: DataFrame, table: str, checkpoint: str, size: str = "5 seconds",
+                       available_now: bool = True, compact_every: int | None = 100) -> StreamingQuery:
+    """Messages per key and window of message time, merged into ``table``.
+
+    Each batch adds its own counts, so no message is ever late and the newest
+    windows are there as soon as they have a message.
+    """
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        keyed.compacting(compact_every, batch.sparkSession, table, KEY_WINDOW_SCHEMA, _sum_key_windows, batch_id)
+        w = F.window("timestamp", size)
+        keyed.write_batch(batch.groupBy("key", w.start.alias("window_start"), w.end.alias("window_end"))
+                          .agg(F.count(F.lit(1)).alias("cnt")), table, batch_id)
+
+    return for_each_batch(messages, merge, checkpoint, available_now=available_now)
+
+
+def read_key_windows(spark: SparkSession, table: str) -> DataFrame:
+    """Current counts per key and window."""
+    return _sum_key_windows(keyed.read_batches(spark, table, KEY_WINDOW_SCHEMA))
+
+
+def republish_stream(rows: DataFrame, ok: Column, location: str, topic: str, rejects: str, checkpoint: str,
+                     available_now: bool = True) -> StreamingQuery:
+    """Publish the rows passing ``ok`` as messages of ``topic`` and set the others aside, from one read of the source."""
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        keyed.write_batch(batch.where(~ok), rejects, batch_id)
+        write_topic(batch.where(ok), location, topic, write_id=f"valid-{batch_id}")
+        batch.unpersist()
+
+    return for_each_batch(rows, publish, checkpoint, available_now=available_now)
+
+
 def text_lines_stream(lines: DataFrame, root: str, table: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
     """Number the lines of arriving text files and append them to ``table``.
@@ -401,5 +483,6 @@ __all__ = ["hourly_counts_stream", "read_hourly_counts", "running_total_stream",
            "tumbling_counts_stream", "windowed_table_stream", "read_windowed_table",
            "changelog_stream", "proctime_counts_stream", "on_time_counts_stream",
            "read_on_time_counts", "read_late_rows", "stream_select",
-           "text_lines_stream",
+           "text_lines_stream", "late_messages_stream", "read_late_messages", "without_retries",
+           "key_windows_stream", "read_key_windows", "republish_stream",
            "derived_stream"]

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from logmill.sinks.topics import write_topic
+from logmill.sinks.topics import is_published, write_topic
 
 
 def run(writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -40,8 +40,16 @@ def to_topic(stream: DataFrame, location: str, checkpoint: str, topic: str | Non
     its messages there, with their offsets.  Kafka may get them again.
     """
     producer = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
-    return for_each_batch(stream, lambda batch, batch_id: write_topic(batch, location, topic, fmt, f"{producer}-{batch_id}"),
-                          checkpoint, available_now=available_now)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        write_id = f"{producer}-{batch_id}"
+        if fmt != "kafka" and is_published(batch.sparkSession, location, write_id):
+            # The batch still has to run, so that the stream's state moves on.
+            batch.write.format("noop").mode("overwrite").save()
+        else:
+            write_topic(batch, location, topic, fmt, write_id)
+
+    return for_each_batch(stream, publish, checkpoint, available_now=available_now)
 
 
 def for_each_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
