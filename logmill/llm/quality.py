@@ -1,12 +1,13 @@
 """Quality rules whose thresholds keep the risk of rejecting good text in bounds.
 
 Each document gets a few measures of junk: symbols per word, capitals, doubled
-exclamation marks, table bars, repeated lines and repeated phrases.  A cutoff
-for a measure is accepted only if labelled documents show, by an exact
-binomial test, that it rejects at most a given share of the good ones.  Tests
-are made per stratum (short, medium and long texts) and their level is divided
-by their number.  Everything is DataFrame expressions; a few counts per cutoff
-reach the driver.
+exclamation marks, table bars, repeated lines and repeated phrases.  One half of
+the labelled documents puts the cutoffs in order, those that reject fewest good
+documents first.  The other half then says how far down this order the rules
+may go: all cutoffs up to there, taken together, must reject at most a given
+share of the good documents by an exact binomial test.  This is done per stratum
+(short, medium and long texts).  Everything is DataFrame expressions; a few
+counts per cutoff reach the driver.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from logmill.llm.storage import stored
@@ -124,36 +125,60 @@ def binomial_at_most(k: int, n: int, p: float) -> float:
     """Probability of ``k`` or fewer successes in ``n`` tries."""
     log = lambda i: (math.lgamma(n + 1) - math.lgamma(i + 1) - math.lgamma(n - i + 1)
                      + i * math.log(p) + (n - i) * math.log1p(-p))
-    return min(1.0, math.fsum(math.exp(log(i)) for i in range(k, -1, -1)))
+    total = 0.0
+    for i in range(k, -1, -1):
+        term = math.exp(log(i))
+        total += term
+        if i < n * p and term < total * 1e-17:  # the terms below are smaller still
+            break
+    return min(1.0, total)
+
+
+def _ordered_cutoffs(good: Row, bad: Row) -> list[tuple[str, float]]:
+    """Cutoffs that reject more of the bad than of the good, those with fewest good ones first."""
+    shares = [(good[f"{m}_{i}"] / good["n"], -bad[f"{m}_{i}"] / bad["n"], m, cutoff)
+              for m in MEASURES for i, cutoff in enumerate(CUTOFFS)]
+    return [(m, cutoff) for lost, caught, m, cutoff in sorted(shares) if -caught > lost]
 
 
 def thresholds(rows: DataFrame, labels: DataFrame, risk: float = RISK,
                level: float = ERROR_LEVEL) -> dict[tuple[int, str], float]:
-    """The lowest safe cutoff per stratum and measure; none where no cutoff is safe.
+    """The cutoff per stratum and measure; none where no cutoff is safe.
 
     ``rows`` comes from ``measured``; ``labels`` has ``doc_id`` and ``quality``
-    (1 is good).  With ``m`` cutoffs tested in all and ``k`` of ``n`` good
-    documents above one, it is safe if ``k`` or fewer rejections would have a
-    probability of at most ``level / m`` were the true share ``risk``.  A
-    cutoff must also reject more of the bad documents than of the good.
+    (1 is good).  With probability ``1 - level``, the cutoffs of each stratum
+    together reject at most the share ``risk`` of its good documents.
+
+    The documents that order the cutoffs take no part in the tests.  Tests follow
+    that order and end at the first that fails, so their number costs nothing;
+    the level is divided among the strata.
     """
-    labelled = rows.where(~base_failed()).join(labels.select("doc_id", "quality").where("quality in (0, 1)"), "doc_id")
+    stratum_of = stratum().alias("stratum")
+    labelled = stored(rows.where(~base_failed()).join(labels.select("doc_id", "quality").where("quality in (0, 1)"), "doc_id")
+                      .select(stratum_of, "quality", (F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0).alias("ordering"), *MEASURES),
+                      "quality_labels")
     above = [F.sum((F.col(m) > c).cast("long")).alias(f"{m}_{i}") for m in MEASURES for i, c in enumerate(CUTOFFS)]
     counts = {(r["stratum"], r["quality"]): r for r in
-              labelled.groupBy(stratum().alias("stratum"), "quality").agg(F.count("*").alias("n"), *above).collect()}
-    tests = len(MEASURES) * len(CUTOFFS) * (len(STRATA) + 1)
+              labelled.where("ordering").groupBy("stratum", "quality").agg(F.count("*").alias("n"), *above).collect()}
+    orders = {part: _ordered_cutoffs(good, counts[part, 0])
+              for (part, quality), good in counts.items() if quality == 1 and (part, 0) in counts}
+    # The place in its stratum's order of the first cutoff that rejects a document.
+    place = F.lit(None).cast("int")
+    for part, order in orders.items():
+        first = F.coalesce(*[F.when(F.col(m) > cutoff, i) for i, (m, cutoff) in enumerate(order)], F.lit(len(order)))
+        place = F.when(F.col("stratum") == part, first).otherwise(place)
+    rejected: dict[int, dict[int, int]] = {}
+    for part, at, n in labelled.where("quality = 1 and not ordering").groupBy("stratum", place.alias("place")) \
+            .agg(F.count("*")).where("place is not null").collect():
+        rejected.setdefault(part, {})[at] = n
     found: dict[tuple[int, str], float] = {}
-    for (part, quality), good in counts.items():
-        bad = counts.get((part, 0))
-        if quality != 1 or bad is None:
-            continue
-        for m in MEASURES:
-            for i, cutoff in reversed(list(enumerate(CUTOFFS))):
-                k, useful = good[f"{m}_{i}"], bad[f"{m}_{i}"] / bad["n"] > good[f"{m}_{i}"] / good["n"]
-                if k > risk * good["n"] or binomial_at_most(k, good["n"], risk) > level / tests:
-                    break
-                if useful:
-                    found[part, m] = cutoff
+    for part, at_place in rejected.items():
+        n, k = sum(at_place.values()), 0
+        for i, (measure, cutoff) in enumerate(orders[part]):
+            k += at_place.get(i, 0)
+            if k > risk * n or binomial_at_most(k, n, risk) > level / (len(STRATA) + 1):
+                break
+            found[part, measure] = min(cutoff, found.get((part, measure), cutoff))
     return found
 
 

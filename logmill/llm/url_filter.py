@@ -14,6 +14,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logmill.llm.quality import let
+
 FEATURES = 1 << 14
 GRAMS = (3, 4, 5)
 BLOCK_FROM = 0.7  # score from which an unknown URL is blocked; most URLs are wanted
@@ -75,12 +77,15 @@ def matching_rule(host: Column, path: Column, rules=RULES) -> Column:
 
 
 def grams(host: Column, path: Column) -> Column:
-    """Character n-grams of host and path, marked by the part they come from."""
+    """Character n-grams of host and path, marked by the part they come from.
+
+    Each part is split into characters once, so the work grows with its length.
+    """
     def of(part: Column, mark: str) -> Column:
-        padded = F.concat(F.lit("^"), part, F.lit("$"))
-        each = [F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(padded) - F.lit(n - 1))),
-                            lambda i, n=n: F.concat(F.lit(mark), F.substring(padded, i, F.lit(n)))) for n in GRAMS]
-        return F.concat(*each)
+        def each(chars: Column, n: int) -> Column:
+            gram = lambda c, i: F.concat(F.lit(mark), c, *[F.coalesce(F.get(chars, i + k), F.lit("")) for k in range(1, n)])
+            return F.slice(F.transform(chars, gram), F.lit(1), F.greatest(F.lit(1), F.size(chars) - F.lit(n - 1)))
+        return let(F.split(F.concat(F.lit("^"), part, F.lit("$")), ""), lambda chars: F.concat(*[each(chars, n) for n in GRAMS]))
     return F.array_distinct(F.concat(of(host, "h"), of(path, "p")))
 
 
@@ -109,7 +114,8 @@ def judged(pages: DataFrame, model: LogisticRegressionModel, id_col: str = "page
 
     ``verdict`` is the longest fitting rule's, else block where the classifier
     gives ``score`` of ``BLOCK_FROM`` or more.  A null URL or one without ``://`` has an
-    empty host and path, and is allowed, as there is nothing to judge.
+    empty host and path, and is allowed, as there is nothing to judge.  URLs of
+    any length are judged whole.
     Repeated rows stay; other columns are ignored.
     """
     host, path = host_and_path(F.col(url_col))

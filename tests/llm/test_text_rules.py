@@ -46,7 +46,28 @@ def test_quality_keeps_clean_text_and_rejects_what_labels_call_junk(spark):
     assert all(r["kept"] for r in quality.judged(docs, labels.limit(0)).collect())
 
 
+def test_quality_thresholds_bound_what_all_measures_reject_together(spark):
+    # Made-up measures: each one alone is too high for 1.5 % of the good documents, always for other ones.
+    rows = []
+    for i in range(40_000):
+        good = i % 4 > 0
+        odd = rng.randrange(1000) // 15 if good else rng.randrange(len(quality.MEASURES))
+        rows.append((i, 50, 0, int(good), *[0.9 if odd == m else 0.0 for m in range(len(quality.MEASURES))]))
+    table = spark.createDataFrame(rows, ["doc_id", "n_words", "n_repeat_words", "quality", *quality.MEASURES])
+    found = quality.thresholds(table.drop("quality"), table.select("doc_id", "quality"))
+    used = {quality.MEASURES.index(measure) for _, measure in found}
+    lost = [r for r in rows if r[3] and any(r[4 + m] for m in used)]
+    assert len(used) == 1
+    assert len(lost) <= quality.RISK * sum(r[3] for r in rows)
+
+
+def test_quality_of_an_empty_table(spark, docs):
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    assert quality.judged(docs.limit(0), labels).count() == 0
+
+
 def test_binomial_tail():
+    assert quality.binomial_at_most(15_000_000, 1_000_000_000, 0.02) < 1e-300
     assert quality.binomial_at_most(0, 10, 0.5) == pytest.approx(0.5 ** 10)
     assert quality.binomial_at_most(10, 10, 0.3) == pytest.approx(1)
     assert quality.binomial_at_most(2, 4, 0.5) == pytest.approx(11 / 16)
@@ -83,6 +104,23 @@ def test_urls(spark, model, url, host, path, rule, verdict):
     assert (r["host"], r["path"], r["rule"], r["verdict"]) == (host, path, rule, verdict)
 
 
+def test_long_repeated_and_missing_urls(spark, model):
+    long = "http://weather.test/" + "".join(rng.choice("abcdefgh/\u00e9\U0001f600") for _ in range(300_000))
+    pages = spark.createDataFrame([(1, long), (2, "http://weather.test/a"), (2, "http://weather.test/a")], "page_id long, url string")
+    got = url_filter.judged(pages, model).collect()
+    assert sorted((r["page_id"], len(r["path"])) for r in got) == [(1, 300_001), (2, 2), (2, 2)]
+    assert url_filter.judged(pages.limit(0), model).count() == 0
+
+
+def test_url_grams_are_the_substrings(spark):
+    host, path = "a.b\U0001f600c", ""
+    want = {mark + f"^{part}$"[i:i + n] for mark, part in (("h", host), ("p", path)) for n in url_filter.GRAMS
+            for i in range(max(1, len(part) + 3 - n))}
+    row = spark.createDataFrame([(host, path)], "host string, path string")
+    grams, = row.select(url_filter.grams(row["host"], row["path"])).first()
+    assert sorted(grams) == sorted(want)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return url_filter.train(url_filter.labelled_urls(spark))
