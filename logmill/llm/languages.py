@@ -6,7 +6,10 @@ languages written in it.  Viterbi decoding then labels the words: staying in a
 language is free, a switch costs ``SWITCH``, so single odd words follow their
 surroundings while real passages in another language become spans.
 
-Everything works on arrays of code points, for many texts at once.
+Everything works on arrays of code points, for many texts at once.  Long texts are
+scored in parts cut between words, and their words labelled in pieces side by
+side: each piece is solved for every language that may come before it, and the
+best chain of pieces gives the same labels as one pass over the whole text.
 """
 
 from __future__ import annotations
@@ -84,14 +87,25 @@ def _words(joined: str) -> _Words:
                   (mix(pair), mix(pair + (first << np.uint64(42)) + np.uint64(1))), first_gram)
 
 
+def _parts(text: str) -> Iterator[tuple[int, str]]:
+    """The text in parts of about ``CHARS_AT_ONCE``, with their offsets; no word is cut."""
+    at = 0
+    while at < len(text):
+        end = min(at + CHARS_AT_ONCE, len(text))
+        while end < len(text) and text[end].isalpha():
+            end += 1
+        yield at, text[at:end]
+        at = end
+
+
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per task and language: counts of the grams and of the words by script, packed."""
     found: dict[str, np.ndarray] = {}
     for batch in batches:
         texts, langs = batch.column(0).to_pylist(), batch.column(1).to_pylist()
         for text, lang in zip(texts, langs):
-            for at in range(0, len(text), CHARS_AT_ONCE):
-                w = _words(text[at:at + CHARS_AT_ONCE])
+            for _, part in _parts(text):
+                w = _words(part)
                 total = found.setdefault(lang, np.zeros(BUCKETS + len(_NAMES), np.int64))
                 for grams in w.grams:
                     np.add.at(total, grams, 1)
@@ -125,87 +139,123 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", r
     return Model(languages, np.maximum(scores, -8).astype(np.float32), uses)
 
 
-def _viterbi(scores: np.ndarray, first: np.ndarray, count: np.ndarray) -> np.ndarray:
-    """Best label per word; piece ``i`` has ``count[i]`` words from ``first[i]``."""
-    order = np.argsort(-count, kind="stable")
-    first, count = first[order], count[order]
-    came = np.zeros(scores.shape, np.int16)
-    label = np.zeros(len(scores), np.int16)
-    best = np.zeros((len(first), scores.shape[1]), np.float32)
-    active = [int(np.searchsorted(-count, -t, "left")) for t in range(int(count.max(initial=0)))]  # longer than t
+def _forward(scores: np.ndarray, first: np.ndarray, count: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Best score of each label at the end of every piece, and for each word the label before it.
+
+    Piece ``i`` has ``count[i]`` words from ``first[i]``, longest pieces first,
+    and comes after labels with the scores ``start[i]``.
+    """
+    came, best = np.zeros(scores.shape, np.int16), start.astype(np.float32)
     stay = np.arange(scores.shape[1])[None, :]
-    for t, n in enumerate(active):
+    for t in range(int(count.max(initial=0))):
+        n = int(np.searchsorted(-count, -t, "left"))  # pieces longer than t
         at, value = first[:n] + t, best[:n]
         top = value.argmax(axis=1)[:, None]
         other = np.take_along_axis(value, top, 1) - SWITCH
         switch = other > value
         came[at] = np.where(switch, top, stay)
         best[:n] = np.where(switch, other, value) + scores[at]
-    now = best.argmax(axis=1)
-    for t, n in reversed(list(enumerate(active))):
+    return best, came
+
+
+def _chained(reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Labels before and at the end of each piece of one text; ``reach[piece, before, end]`` are best scores."""
+    value, came = np.zeros(reach.shape[1]), []
+    for scores in reach:
+        total = value[:, None] + scores
+        came.append(total.argmax(axis=0))
+        value = total.max(axis=0)
+    labels = [int(value.argmax())]
+    for before in reversed(came):
+        labels.append(int(before[labels[-1]]))
+    return np.array(labels[:0:-1]), np.array(labels[-2::-1])
+
+
+def viterbi(scores: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Best label of every word; text ``i`` has ``sizes[i]`` words (one at least) from ``begins[i]``."""
+    k, pieces = scores.shape[1], -(-sizes // WORDS_PER_PIECE)
+    ends = np.cumsum(pieces)
+    number = np.arange(pieces.sum()) - np.repeat(ends - pieces, pieces)
+    first = np.repeat(begins, pieces) + number * WORDS_PER_PIECE
+    count = np.minimum(WORDS_PER_PIECE, np.repeat(begins + sizes, pieces) - first)
+    order = np.argsort(-count, kind="stable")
+    only = np.where(np.eye(k, dtype=bool), 0, -np.inf)
+    start, last = np.zeros((len(first), k)), np.full(len(first), -1)
+    long = order[np.repeat(pieces > 1, pieces)[order]]
+    if len(long):
+        reach = np.zeros((len(first), k, k))
+        reach[long] = _forward(scores, np.repeat(first[long], k), np.repeat(count[long], k),
+                               np.tile(only, (len(long), 1)))[0].reshape(-1, k, k)
+        for text in np.flatnonzero(pieces > 1):
+            of = slice(ends[text] - pieces[text], ends[text])
+            before, last[of] = _chained(reach[of])
+            start[of] = only[before]
+    first, count, last = first[order], count[order], last[order]
+    best, came = _forward(scores, first, count, start[order])
+    now, label = np.where(last >= 0, last, best.argmax(axis=1)), np.zeros(len(scores), np.int16)
+    for t in reversed(range(int(count.max(initial=0)))):
+        n = int(np.searchsorted(-count, -t, "left"))
         at = first[:n] + t
         label[at] = now[:n]
         now[:n] = came[at, now[:n]]
     return label
 
 
-def _labels(w: _Words, text_of_word: np.ndarray, model: Model) -> np.ndarray:
-    """The language number of every word."""
-    if not len(w.start):
-        return np.zeros(0, np.int16)
+def _word_scores(w: _Words, model: Model) -> np.ndarray:
+    """Score of every word for each language."""
     total = np.zeros((len(w.start), len(model.languages)), np.float32)
+    if not len(w.start):
+        return total
     for k in range(len(model.languages)):
         column = np.ascontiguousarray(model.scores[:, k])
         for grams in w.grams:
             total[:, k] += np.add.reduceat(column[grams], w.first_gram)
     uses = model.uses[w.script]
-    total -= 100 * (~uses & uses.any(axis=1, keepdims=True))
-    begins = np.flatnonzero(np.diff(text_of_word, prepend=-1))
-    sizes = np.diff(np.append(begins, len(text_of_word)))
-    pieces = -(-sizes // WORDS_PER_PIECE)
-    number = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-    first = np.repeat(begins, pieces) + number * WORDS_PER_PIECE
-    return _viterbi(total, first, np.minimum(WORDS_PER_PIECE, np.repeat(begins + sizes, pieces) - first))
+    return total - 100 * (~uses & uses.any(axis=1, keepdims=True)).astype(np.float32)
 
 
 def _spans(texts: list[str], model: Model) -> tuple[np.ndarray, ...]:
     """Text number, start, end, language and number of letters of each span."""
     starts = np.cumsum([0] + [len(t) + 1 for t in texts])
-    w = _words("\n".join(texts))
-    of = np.searchsorted(starts, w.start, "right") - 1
-    label = _labels(w, of, model)
+    found = []
+    for at, part in _parts("\n".join(texts)):
+        w = _words(part)
+        found.append((w.start + at, w.end + at, _word_scores(w, model)))
+    start, end, scores = (np.concatenate(x) for x in zip(*found))
+    of = np.searchsorted(starts, start, "right") - 1
+    begins = np.flatnonzero(np.diff(of, prepend=-1))
+    label = viterbi(scores, begins, np.diff(np.append(begins, len(of))))
     new = np.flatnonzero((np.diff(of, prepend=-1) != 0) | (np.diff(label, prepend=-1) != 0))
-    letters = np.add.reduceat(w.end - w.start, new) if len(new) else new
+    letters = np.add.reduceat(end - start, new) if len(new) else new
     last = np.append(new[1:], len(of)) - 1 if len(new) else new
-    return of[new], w.start[new] - starts[of[new]], w.end[last] - starts[of[new]], label[new], letters
+    return of[new], start[new] - starts[of[new]], end[last] - starts[of[new]], label[new], letters
 
 
-def _chunks(texts: list[str | None]) -> Iterator[tuple[list[int], list[int], list[str]]]:
-    """Texts, long ones cut, in groups of bounded length: numbers, offsets and pieces."""
-    numbers, offsets, parts, size = [], [], [], 0
+def _groups(texts: list[str | None]) -> Iterator[list[int]]:
+    """Numbers of whole texts, in groups of at most ``CHARS_AT_ONCE`` characters or one longer text."""
+    group, size = [], 0
     for i, text in enumerate(texts):
-        for at in range(0, len(text or ""), CHARS_AT_ONCE):
-            part = text[at:at + CHARS_AT_ONCE]
-            if size + len(part) > CHARS_AT_ONCE and parts:
-                yield numbers, offsets, parts
-                numbers, offsets, parts, size = [], [], [], 0
-            numbers.append(i), offsets.append(at), parts.append(part)
-            size += len(part)
-    if parts:
-        yield numbers, offsets, parts
+        if group and size + len(text or "") > CHARS_AT_ONCE:
+            yield group
+            group, size = [], 0
+        if text:
+            group.append(i)
+            size += len(text)
+    if group:
+        yield group
 
 
 def _identify(model: Model):
     def run(batches):
         names = pa.array([*model.languages, UNDETERMINED])
         for batch in batches:
-            n, k = batch.num_rows, len(model.languages)
+            n, k, texts = batch.num_rows, len(model.languages), batch.column(1).to_pylist()
             letters, found = np.zeros((n, k + 1)), []
-            for numbers, offsets, parts in _chunks(batch.column(1).to_pylist()) if k else ():
-                of, start, end, label, count = _spans(parts, model)
-                number, offset = np.array(numbers, np.int64)[of], np.array(offsets, np.int64)[of]
+            for group in _groups(texts) if k else ():
+                of, start, end, label, count = _spans([texts[i] for i in group], model)
+                number = np.array(group, np.int64)[of]
                 np.add.at(letters, (number, label), count)
-                found.append((number, start + offset, end + offset, label))
+                found.append((number, start, end, label))
             number, start, end, label = (np.concatenate(x) for x in zip(*found)) if found else [np.zeros(0, np.int64)] * 4
             total = letters.sum(axis=1)
             best = np.where(total > 0, letters.argmax(axis=1), k)
@@ -224,7 +274,8 @@ def identified(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col:
     ``spans`` holds start, end (in characters) and language of each stretch;
     ``lang_pred`` is the language with most letters and ``score`` its share of
     the letters.  A text that is null or has no letter is ``und`` with score 0,
-    as is every text if the model knows no language.  Other columns are ignored.
+    as is every text if the model knows no language.  Texts of any length are
+    labelled as a whole.  Repeated rows stay; other columns are ignored.
     """
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")) \

@@ -1,20 +1,23 @@
 """Toxicity scores from a weighted finite-state grammar of clauses.
 
-Words map to a few classes (insult, threat, target, negation, report).  Small
-transducers read the classes of a clause: one pairs insults with a target, one
-threats with a target, and two note whether a negation or reported speech
-comes before.  They are composed into one automaton, whose arcs emit what kind
-of match a word completes.  Labelled texts add insults of their own languages
-to the listed ones and give each kind of match its weight.
-
-Only clauses that hold an insult or a threat are read word by word.
+Words map to a few classes (insult, slight, threat, target, negation, report).
+Small transducers read the classes of a clause one after another: two mark what
+follows a negation or reported speech, one tells insults at a target from
+others, and two pair threats and slights with a target.  They are composed into
+one automaton, whose arcs write what kind of match a word completes.  Labelled
+texts add insults of their own languages to the listed ones and give each kind
+of match its weight.
+
+Slights are words with an everyday meaning: without a target they match nothing,
+unless the labelled texts show them to be insults by themselves.  Only clauses
+that hold an insult, a slight or a threat are read word by word.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Hashable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -30,15 +33,16 @@ TOXIC_FROM = 0.3
 
 # Words of each class, in lower case.
 CLASSES = {
-    "insult": "idiot idiots moron morons stupid loser losers clown clowns scum trash garbage worthless pathetic disgusting "
-              "dumb dumbass imbecile fool fools filth vermin bastard bastards bitch asshole pig pigs retard retarded "
-              "idiota idiotas estúpido estúpida imbécil basura imbécile stupide ordure connard salaud dumm dummkopf "
-              "trottel abschaum arschloch".split(),
+    "insult": "idiot idiots moron morons stupid loser losers scum worthless pathetic disgusting dumb dumbass imbecile "
+              "bastard bastards bitch asshole retard retarded idiota idiotas estúpido estúpida imbécil imbécile stupide "
+              "connard salaud dumm dummkopf trottel abschaum arschloch".split(),
+    "slight": "clown clowns trash garbage fool fools filth vermin pig pigs basura ordure".split(),
     "threat": "kill murder shoot stab strangle hang beat hurt destroy crush burn smash matar matamos tuer töten umbringen".split(),
     "target": "you your yours u ur he she him her they them their these those tú te ustedes vous toi tu du dich ihr euch".split(),
     "negation": "not no never isn't aren't don't won't didn't without nicht kein keine nunca jamais pas".split(),
     "report": "said says called wrote reported claimed quoted quote according allegedly sagte dijo".split()}
 OTHER = "other"
+HARMFUL = ("insult", "slight", "threat")
 # A word of labelled texts becomes an insult if toxic texts use it after at least
 # so many different words, and if at least this share of its texts is toxic.
 MIN_SURROUNDINGS, MIN_TOXIC_SHARE = 5, 0.9
@@ -47,7 +51,7 @@ MIN_EVIDENCE = 15.0
 REACH = 4  # words over which a target, negation or report still counts
 
 # What a match is, and the weight that it has before anything is learned.
-KINDS = {"insult_at_target": 4.0, "insult": 3.0, "threat_at_target": 4.0, "damped": 1.5}
+KINDS = {"insult_at_target": 4.0, "lone_insult": 1.5, "threat_at_target": 4.0, "damped": 1.5}
 BASE = -3.0
 
 NOT_LETTERS = r"[^\p{L}']+"
@@ -65,30 +69,76 @@ class Model:
 @lru_cache(maxsize=4)
 def _lexicon(insults: tuple[str, ...]) -> tuple[dict[str, str], frozenset[str]]:
     """Class of each word, and the words that make a text worth reading."""
-    known = dict.fromkeys(insults, "insult") | {word: name for name, words in CLASSES.items() for word in words}
-    return known, frozenset(word for word, name in known.items() if name in ("insult", "threat"))
+    known = {word: name for name, words in CLASSES.items() for word in words}
+    known |= {word: "insult" for word in insults if known.get(word, "slight") == "slight"}
+    return known, frozenset(word for word, name in known.items() if name in HARMFUL)
 
 
-def _near(name: str):
-    """Transducer that remembers for ``REACH`` words that a word of class ``name`` came."""
-    return lambda left, word: REACH if word == name else max(0, left - 1)
-
-
-@lru_cache(maxsize=None)
-def arc(state: tuple[int, int, int, int], word: str) -> tuple[tuple[int, int, int, int], str | None]:
-    """Next state and match kind of the composed automaton for a word of class ``word``.
-
-    The state joins those of the target, threat, negation and report
-    transducers; the kind depends on all of them.
+@dataclass(frozen=True)
+class Transducer:
+    """Reads a symbol in a state and gives the next state and the symbol to write."""
+    start: Hashable
+    step: Callable[[Hashable, str], tuple[Hashable, str]]
+
+
+def after_cue(cue: str) -> Transducer:
+    """Marks insults, slights and threats as weak for ``REACH`` words after a word of class ``cue``."""
+    def step(left: int, symbol: str) -> tuple[int, str]:
+        return REACH if symbol == cue else max(0, left - 1), f"weak {symbol}" if left and symbol in HARMFUL else symbol
+    return Transducer(0, step)
+
+
+def directed_insults() -> Transducer:
+    """Writes the kind of match for each insult, by whether a target came before it."""
+    def step(left: int, symbol: str) -> tuple[int, str]:
+        written = {"insult": "insult_at_target" if left else "lone_insult", "weak insult": "damped"}.get(symbol, symbol)
+        return REACH if symbol == "target" else max(0, left - 1), written
+    return Transducer(0, step)
+
+
+def paired(name: str, kind: str) -> Transducer:
+    """Writes ``kind`` where a word of class ``name`` and a target meet within ``REACH`` words, in either order."""
+    def step(state: tuple[int, int, str], symbol: str) -> tuple[tuple[int, int, str], str]:
+        target, waiting, match = state
+        is_target = symbol in ("target", "threat_at_target")
+        after = REACH if is_target else max(0, target - 1)
+        if symbol in (name, f"weak {name}"):
+            match = kind if symbol == name else "damped"
+            return ((after, 0, ""), match) if target else ((after, REACH, match), OTHER)
+        if is_target and waiting:
+            return (after, 0, ""), match
+        return (after, waiting - 1, match) if waiting > 1 else (after, 0, ""), symbol
+    return Transducer((0, 0, ""), step)
+
+
+def composed(parts: tuple[Transducer, ...], symbols: tuple[str, ...]) -> list[dict[str, tuple[int, str]]]:
+    """One automaton that writes what ``parts`` do when each reads what the one before it wrote.
+
+    Item ``s`` holds the arcs of state ``s``: the next state and the written
+    symbol for each symbol read.  State 0 begins.
     """
-    target, threat, negation, report = state
-    kind = None
-    if word == "insult":
-        kind = "damped" if negation or report else "insult_at_target" if target else "insult"
-    elif (word == "target" and threat) or (word == "threat" and target):
-        kind = "damped" if negation or report else "threat_at_target"
-    names = ("target", "threat", "negation", "report")
-    return tuple(_near(name)(left, word) for name, left in zip(names, state)), kind
+    states = [tuple(part.start for part in parts)]
+    numbers, arcs = {states[0]: 0}, []
+    for state in states:  # grows as new states are reached
+        arcs.append({})
+        for symbol in symbols:
+            written, after = symbol, []
+            for part, at in zip(parts, state):
+                new, written = part.step(at, written)
+                after.append(new)
+            if tuple(after) not in numbers:
+                numbers[tuple(after)] = len(states)
+                states.append(tuple(after))
+            arcs[-1][symbol] = numbers[tuple(after)], written
+    return arcs
+
+
+@lru_cache(maxsize=1)
+def grammar() -> list[dict[str, tuple[int, str]]]:
+    """The automaton of all clause transducers."""
+    parts = (after_cue("negation"), after_cue("report"), directed_insults(),
+             paired("threat", "threat_at_target"), paired("slight", "insult_at_target"))
+    return composed(parts, (*CLASSES, OTHER))
 
 
 def matches(text: str | None, insults: tuple[str, ...] = ()) -> dict[str, int]:
@@ -97,15 +147,16 @@ def matches(text: str | None, insults: tuple[str, ...] = ()) -> dict[str, int]:
     found, lower = dict.fromkeys(KINDS, 0), (text or "").lower()
     if hits.isdisjoint(_WORD.findall(lower)):
         return found
+    arcs = grammar()
     for clause in _CLAUSE_END.split(lower):
         words = _WORD.findall(clause)
         if hits.isdisjoint(words):
             continue
-        state = (0, 0, 0, 0)
+        state = 0
         for word in words:
-            state, kind = arc(state, known.get(word, OTHER))
-            if kind:
-                found[kind] += 1
+            state, written = arcs[state][known.get(word, OTHER)]
+            if written in found:
+                found[written] += 1
     return found
 
 
@@ -114,14 +165,17 @@ def features(found: dict[str, int]) -> list[float]:
     return [min(1.0 + 0.25 * (n - 1), 2.0) if n else 0.0 for n in found.values()]
 
 
-def _fit(x: np.ndarray, y: np.ndarray, prior: np.ndarray, trust: float = 2.0) -> np.ndarray:
-    """Logistic regression by Newton's method, held to ``prior`` where labels say little."""
+def _fit(x: np.ndarray, y: np.ndarray, times: np.ndarray, prior: np.ndarray, trust: float = 2.0) -> np.ndarray:
+    """Logistic regression by Newton's method, held to ``prior`` where labels say little.
+
+    Row ``i`` counts ``times[i]`` times.
+    """
     x = np.hstack([np.ones((len(x), 1)), x])
     weights = prior.copy()
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (y - p) - trust * (weights - prior)
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + trust * np.eye(len(prior)), slope)
+        slope = x.T @ (times * (y - p)) - trust * (weights - prior)
+        step = np.linalg.solve((x * (times * p * (1 - p))[:, None]).T @ x + trust * np.eye(len(prior)), slope)
         weights += np.clip(step, -2, 2)
     return weights
 
@@ -171,8 +225,7 @@ def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
     if not table:
         return Model(tuple(prior))
     data = np.array(table, float)
-    repeated = np.repeat(data[:, :-1], data[:, -1].astype(int), axis=0)
-    weights = np.maximum(_fit(repeated[:, 1:], repeated[:, 0], prior), [-20, *[0.0] * len(KINDS)])
+    weights = np.maximum(_fit(data[:, 1:-1], data[:, 0], data[:, -1], prior), [-20, *[0.0] * len(KINDS)])
     return Model(tuple(weights), insults)
 
 

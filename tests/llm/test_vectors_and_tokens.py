@@ -104,6 +104,31 @@ def test_languages_of_held_out_and_mixed_texts(spark, folder):
     assert [got[i]["lang_pred"] for i in (2, 3, 4)] == ["und"] * 3 and got[5]["lang_pred"] in model.languages
 
 
+def test_labels_of_long_texts_equal_one_plain_pass(monkeypatch):
+    monkeypatch.setattr(languages, "WORDS_PER_PIECE", 7)
+    rng = np.random.default_rng(6)
+    sizes = np.array([1, 7, 8, 300, 3, 50])
+    begins = np.cumsum(sizes) - sizes
+    scores = np.repeat(rng.normal(size=(sizes.sum() // 3 + 1, 3)) * 12, 3, axis=0)[:sizes.sum()] + rng.normal(size=(sizes.sum(), 3))
+    got = languages.viterbi(scores.astype(np.float32), begins, sizes)
+    for begin, size in zip(begins, sizes):
+        best, paths = scores[begin].copy(), [[label] for label in range(3)]
+        for row in scores[begin + 1:begin + size]:
+            before = [max(range(3), key=lambda b: best[b] - languages.SWITCH * (b != label)) for label in range(3)]
+            paths = [paths[b] + [label] for label, b in enumerate(before)]
+            best = np.array([best[b] - languages.SWITCH * (b != label) for label, b in enumerate(before)]) + row
+        assert got[begin:begin + size].tolist() == paths[int(best.argmax())]
+
+
+def test_spans_of_texts_longer_than_one_part(spark, folder, monkeypatch):
+    docs = spark.read.parquet(f"{folder}/documents.parquet").where("length(text) > 3000 and lang in ('de', 'fr')")
+    model = languages.train(docs)
+    texts = [r["text"] for r in docs.select("text").collect()]
+    whole = languages._spans(texts, model)
+    monkeypatch.setattr(languages, "CHARS_AT_ONCE", 500)
+    assert all((a == b).all() for a, b in zip(whole, languages._spans(texts, model)))
+
+
 def test_rare_languages_are_learned_from_a_sample(spark):
     rows = [(f"common words number {i}", "en") for i in range(3000)] + [("harvinaisia sanoja", "fi"), ("gleiche Worte", "de")] + [("gleiche Worte", "de")] * 50
     assert languages.train(spark.createDataFrame(rows, "text string, lang string"), rows=20).languages == ("de", "en", "fi")
@@ -118,11 +143,37 @@ def test_toxicity_of_held_out_texts_and_of_clauses(spark, folder):
     assert np.mean(clean) < 0.05
     assert np.mean([r["score"] for r in rows if r["toxic"] == 1]) > 5 * np.mean([r["score"] for r in rows if r["toxic"] == 0])
     # Made-up sentences for each kind of match.
-    kinds = {"you are an idiot": "insult_at_target", "what trash": "insult", "i will kill you": "threat_at_target",
+    kinds = {"you are an idiot": "insult_at_target", "what idiots": "lone_insult", "trash like you": "insult_at_target", "i will kill you": "threat_at_target",
              "he said the clown came": "damped", "not stupid": "damped"}
     for text, kind in kinds.items():
         assert toxicity.matches(text)[kind] == 1 and sum(toxicity.matches(text).values()) == 1, text
-    assert not any(toxicity.matches("kill the process. you can").values()) and not any(toxicity.matches(None).values())
+    for text in ("kill the process. you can", "take out the garbage", "feed the pigs", "", None):
+        assert not any(toxicity.matches(text).values()), text
+    # Without labels a single insult is no reason to call a text toxic; one at a target is.
+    plain = toxicity.train(docs.limit(0))
+    odd = spark.createDataFrame([(1, "what idiots"), (2, "you idiot"), (3, None), (3, None), (4, "fine words. " * 200_000 + "you idiot")],
+                                "doc_id long, text string")
+    assert sorted((r["doc_id"], r["predicted"]) for r in toxicity.scored(odd, plain).collect()) == [(1, 0), (2, 1), (3, 0), (3, 0), (4, 1)]
+    assert toxicity.scored(odd.limit(0), plain).count() == 0
+
+
+def test_composed_automaton_writes_what_its_parts_write_in_turn():
+    rng = random.Random(8)
+    parts = (toxicity.after_cue("negation"), toxicity.after_cue("report"), toxicity.directed_insults(),
+             toxicity.paired("threat", "threat_at_target"), toxicity.paired("slight", "insult_at_target"))
+    for _ in range(300):
+        clause = rng.choices((*toxicity.CLASSES, toxicity.OTHER), k=rng.randrange(15))
+        want = clause
+        for part in parts:
+            state, read, want = part.start, want, []
+            for symbol in read:
+                state, written = part.step(state, symbol)
+                want.append(written)
+        state, got = 0, []
+        for symbol in clause:
+            state, written = toxicity.grammar()[state][symbol]
+            got.append(written)
+        assert got == want
 
 
 def test_insults_are_learned_beside_many_copies_of_a_long_text(spark):
