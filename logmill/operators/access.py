@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from logmill.functions import access_log_time
 from logmill.operators.materialize import stop_pushdown
 
-_COMMON = r'(\S+) (\S+) (\S+) \[([^\]]*)\] "([^"]*)" ([+-]?[0-9]+) (-|[0-9]+)'
-_COMBINED = _COMMON + r' "([^"]*)" "([^"]*)"'
-_COMBINEDIO = _COMBINED + r" (-|[0-9]+) (-|[0-9]+)"
-FORMATS = {"common": rf"^{_COMMON}\z", "combined": rf"^{_COMBINED}\z",
-           "combinedio": rf"^{_COMBINEDIO}\z"}
-_ANY = rf"^{_COMMON}(?: \"([^\"]*)\" \"([^\"]*)\"(?: (-|[0-9]+) (-|[0-9]+))?)?\z"
+# All forms at once.  The groups after the first seven are those of the longer forms;
+# the eighth is the space before the referer.  Other lines match with all groups empty.
+_LINE = (r'^(?:(\S+) (\S+) (\S+) \[([^\]]*)\] "([^"]*)" ([+-]?[0-9]+) (-|[0-9]+)'
+         r'(?:( )"([^"]*)" "([^"]*)"(?: (-|[0-9]+) (-|[0-9]+))?)?|(?s:.*))\z')
+# Fields that can't hold a quote come first, split by quotes; then three without a space, and the time.
+_SPLIT = '$5"$6"$7"$8"$9"$10"$11"$12"$1 $2 $3 $4'
 
 
 def _dash_null(c):
@@ -33,35 +33,35 @@ FIELDS = ("host", "ident", "user_name", "ts", "request", "status", "bytes", "ref
 ACCESS_COLUMNS = ("file_name", "line_no", "fmt", *FIELDS)
 
 
-def _fields(v, fmt) -> dict:
-    g = {i: F.regexp_extract(v, _ANY, i) for i in range(1, 12)}
-    has_agent = fmt.isin("combined", "combinedio")
-    has_io = fmt == "combinedio"
+def _fields() -> dict:
+    quoted, spaced = (lambda i: F.get("_quoted", F.lit(i))), (lambda i: F.get("_spaced", F.lit(i)))
+    has_agent = F.col("fmt").isin("combined", "combinedio")
     return {
-        "host": _dash_null(g[1]).alias("host"),
-        "ident": _dash_null(g[2]).alias("ident"),
-        "user_name": _dash_null(g[3]).alias("user_name"),
-        "ts": access_log_time(g[4]).alias("ts"),
-        "request": g[5].alias("request"),
-        "status": g[6].try_cast("int").alias("status"),
-        "bytes": _dash_null(g[7]).try_cast("bigint").alias("bytes"),
-        "referer": F.when(has_agent, _dash_null(g[8])).alias("referer"),
-        "agent": F.when(has_agent, _dash_null(g[9])).alias("agent"),
-        "bytes_in": F.when(has_io, _dash_null(g[10]).try_cast("bigint")).alias("bytes_in"),
-        "bytes_out": F.when(has_io, _dash_null(g[11]).try_cast("bigint")).alias("bytes_out"),
+        "host": _dash_null(spaced(0)).alias("host"),
+        "ident": _dash_null(spaced(1)).alias("ident"),
+        "user_name": _dash_null(spaced(2)).alias("user_name"),
+        "ts": access_log_time(spaced(3)).alias("ts"),
+        "request": F.when(F.col("fmt").isNotNull(), quoted(0)).alias("request"),
+        "status": quoted(1).try_cast("int").alias("status"),
+        "bytes": _dash_null(quoted(2)).try_cast("bigint").alias("bytes"),
+        "referer": F.when(has_agent, _dash_null(quoted(4))).alias("referer"),
+        "agent": F.when(has_agent, _dash_null(quoted(5))).alias("agent"),
+        "bytes_in": _dash_null(quoted(6)).try_cast("bigint").alias("bytes_in"),
+        "bytes_out": _dash_null(quoted(7)).try_cast("bigint").alias("bytes_out"),
     }
 
 
 def classify_access_lines(lines: DataFrame, columns: tuple[str, ...] = FIELDS,
                           keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
     """Every access line with the ``keep`` columns, ``fmt`` (null when no form
-    matches), the requested typed fields and ``reason`` ('ok' or 'unmatched')."""
-    v = F.col("value")
-    fmt = (F.when(v.rlike(FORMATS["combinedio"]), "combinedio")
-           .when(v.rlike(FORMATS["combined"]), "combined")
-           .when(v.rlike(FORMATS["common"]), "common"))
-    with_fmt = lines.select(*keep, "value", fmt.alias("fmt"))
-    fields = _fields(F.col("value"), F.col("fmt"))
+    matches), the requested typed fields and ``reason`` ('ok' or 'unmatched').
+
+    Each line is matched once, for all forms and fields."""
+    split = lines.select(*keep, F.split(F.regexp_replace("value", _LINE, _SPLIT), '"', 9).alias("_quoted"))
+    written = lambda i: F.get("_quoted", F.lit(i)) != ""
+    fmt = F.when(written(6), "combinedio").when(written(3), "combined").when(written(1), "common")
+    with_fmt = split.select(*keep, "_quoted", F.split(F.get("_quoted", F.lit(8)), " ", 4).alias("_spaced"), fmt.alias("fmt"))
+    fields = _fields()
     needed = [c for c in FIELDS if c in set(columns) | {"ts", "status"}]
     typed = with_fmt.select(*keep, "fmt", *[fields[c] for c in needed])
     ok = F.col("fmt").isNotNull() & F.col("ts").isNotNull() & F.col("status").isNotNull()

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logmill.operators import access, aggregates as agg, readings, reviews, traffic
+from logmill.operators import access, aggregates as agg, click_graph, readings, reviews, traffic
 from logmill.operators.materialize import reject_text, write_by_reason
 from logmill.plans import sql_parts as _sql
 from logmill.session import run_dir, use_utc
@@ -48,12 +48,14 @@ def daily_max_temperature_job(spark: SparkSession, folder: str, out: str | None
     """True maximum temperature per UTC day, also written as ``yy-MM-dd<TAB>max`` text.
 
     The text has six decimals; the rows returned have the value itself."""
-    out = out or f"{run_dir(spark, 'daily_max_temperature')}/text"
+    work = run_dir(spark, "daily_max_temperature")
     valid = readings.readings_from_lines(_table(spark, folder, "reading_lines"), keep=())
-    result = agg.max_per_day(valid)
-    write_lines(result, tsv_line("day_key", "max_temp", float_digits=6), out,
+    maxima = agg.max_per_day(valid)
+    maxima.write.parquet(f"{work}/table")
+    stored = spark.read.schema(maxima.schema).parquet(f"{work}/table")
+    write_lines(stored, tsv_line("day_key", "max_temp", float_digits=6), out or f"{work}/text",
                 sort_within=["day_key"])
-    return result
+    return stored
 
 
 # ---- reviews --------------------------------------------------------------
@@ -116,15 +118,17 @@ def payment_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def traffic_bulk_load(spark: SparkSession, folder: str, location: str | None = None,
                       table: str = "traffic") -> DataFrame:
-    """Append loadable traffic lines to a typed table; rejected lines are counted."""
+    """Append loadable traffic lines to a typed table and warn of rejected ones.
+
+    Rejected lines are counted while the others are written."""
     location = location or run_dir(spark, "traffic_load")
-    classified = traffic.classify_traffic(_table(spark, folder, "traffic_lines"))
-    classified.where(~F.col("loaded")).agg(F.count(F.lit(1)).alias("rejected_lines")) \
-        .write.mode("overwrite").parquet(f"{location}/_rejected_count")
-    rejected = spark.read.parquet(f"{location}/_rejected_count").first()["rejected_lines"]
-    logging.getLogger("logmill").info("traffic_bulk_load: %d lines rejected", rejected)
-    classified.where(F.col("loaded")).select("clock", "node_id", "bits_sent", "bits_received") \
+    seen = Observation("traffic lines")
+    traffic.classify_traffic(_table(spark, folder, "traffic_lines")) \
+        .observe(seen, F.count_if(~F.col("loaded")).alias("rejected")) \
+        .where("loaded").select("clock", "node_id", "bits_sent", "bits_received") \
         .write.mode("append").parquet(f"{location}/{table}")
+    if rejected := seen.get.get("rejected"):
+        logging.getLogger("logmill").warning("%d traffic lines rejected", rejected)
     return spark.read.schema(traffic.TRAFFIC_SCHEMA).parquet(f"{location}/{table}")
 
 
@@ -151,6 +155,12 @@ def access_hits_per_path(spark: SparkSession, folder: str) -> DataFrame:
     return access.hits_per_path(access.access_from_lines(lines, ("request", "bytes"), keep=()))
 
 
+def click_rank(spark: SparkSession, folder: str, site: str = "http://example.com") -> DataFrame:
+    """Pages of the site and those that link to it, ranked by the clicks that lead to them."""
+    served = access.access_from_lines(_table(spark, folder, "access_lines"), ("request", "referer"), keep=())
+    return click_graph.click_rank(click_graph.clicks_between_pages(served, site), run_dir(spark, "click_rank"))
+
+
 # ---- SQL checks (DuckDB) over the same tables --------------------------
 
 _READING_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z"

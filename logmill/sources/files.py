@@ -111,8 +111,13 @@ def glob_regex(glob: str) -> str:
 
 
 def filter_glob(lines: DataFrame, glob: str, col: str = "file_name") -> DataFrame:
-    """Keep rows whose ``col`` path matches ``glob`` as a whole."""
-    return lines.where(F.col(col).rlike(glob_regex(glob)))
+    """Keep rows whose ``col`` path matches ``glob`` as a whole.
+
+    The text before the first wildcard is a filter of its own, by which a
+    Parquet scan skips the row groups of other folders.
+    """
+    fixed = re.split(r"[*?\[{]", glob, maxsplit=1)[0]
+    return lines.where(F.col(col).startswith(fixed) & F.col(col).rlike(glob_regex(glob)))
 
 
 def write_text_lines(df: DataFrame, path: str, col: str = "value", mode: str = "overwrite") -> str:

@@ -103,3 +103,11 @@ def test_daily_maximum_is_exact(spark):
     pq.write_table(pa.table({"file_name": ["f"], "line_no": [1], "value": ["u,2024-03-05T01:00:00.000Z,8.12345678"]}),
                    f"{folder}/reading_lines.parquet")
     assert table_jobs.daily_max_temperature_job(spark, folder).collect()[0]["max_temp"] == 8.12345678
+
+
+def test_bulk_load_warns_of_rejected_lines(spark, tmp_path, caplog):
+    values = ["2024-03-04 00:00:00,n1,1,2", "2024-03-04 00:00:00,n1,x,2", "short"]
+    rows = spark.createDataFrame([("f", i, v) for i, v in enumerate(values)], "file_name string, line_no long, value string")
+    rows.write.parquet(str(tmp_path / "traffic_lines.parquet"))
+    assert table_jobs.traffic_bulk_load(spark, str(tmp_path)).count() == 1
+    assert "2 traffic lines rejected" in caplog.text
