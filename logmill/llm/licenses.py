@@ -5,7 +5,8 @@ few license notices.  A document that holds a notice matches it at many places
 with the same offset between document and notice: a diagonal.  Votes are
 counted per diagonal, neighbouring diagonals are merged (an inserted or
 missing word shifts the offset), and a span counts once it covers enough of the
-notice.  All steps are joins, groupings and windows over columns.
+notice.  Equal hashes vote only if their words are equal too, so a span's cover
+counts words that stand there.  All steps are joins, groupings and windows over columns.
 """
 
 from __future__ import annotations
@@ -74,12 +75,19 @@ def phrase_places(rows: DataFrame) -> DataFrame:
                            x, labels, lambda p, label: F.when(F.size(p) > 0, label))).alias("labels"))).alias("s"))
 
 
+def _run_text(ws: Column, i: Column) -> Column:
+    """The run of words that begins at ``i``."""
+    return F.array_join(F.slice(ws, i + 1, F.lit(GRAM_WORDS)), " ")
+
+
 def notice_grams(spark: SparkSession) -> DataFrame:
-    """``gram, notice, label, at, n_grams`` for every run of words of the notices."""
+    """``notice, label, n_grams, at, gram, said`` for every run of words of the notices: its place, hash and words."""
     rows = spark.createDataFrame([(i, label, text.split()) for i, (label, text) in enumerate(NOTICES)],
                                  "notice int, label string, ws array<string>")
     n = F.size("ws") - F.lit(GRAM_WORDS - 1)
-    return rows.select("notice", "label", n.alias("n_grams"), F.posexplode(run_hashes(F.col("ws"), GRAM_WORDS)).alias("at", "gram"))
+    runs = F.transform(run_hashes(F.col("ws"), GRAM_WORDS), lambda h, i: F.struct(
+        i.alias("at"), h.alias("gram"), _run_text(F.col("ws"), i).alias("said")))
+    return rows.select("notice", "label", n.alias("n_grams"), F.inline(runs))
 
 
 def notice_spans(rows: DataFrame) -> DataFrame:
@@ -88,10 +96,14 @@ def notice_spans(rows: DataFrame) -> DataFrame:
     ``cover`` is the share of the notice's word runs found in the span, at
     least ``MIN_COVER``.
     """
-    hashed = rows.select("doc_id", F.xxhash64("text").alias("key"),
-                         F.posexplode(let(words(F.lower("text")), lambda ws: run_hashes(ws, GRAM_WORDS))).alias("pos", "gram"))
     # The notices are constants of this module, a few hundred rows.
-    hits = hashed.join(F.broadcast(notice_grams(rows.sparkSession)), "gram")
+    notices = notice_grams(rows.sparkSession)
+    known = [r["gram"] for r in notices.select("gram").distinct().collect()]
+    # Words are written out only where a notice has the same hash, to compare them too.
+    votes = lambda ws: F.array_compact(F.transform(run_hashes(ws, GRAM_WORDS), lambda h, i: F.when(
+        h.isin(known), F.struct(i.alias("pos"), h.alias("gram"), _run_text(ws, i).alias("said")))))
+    hashed = rows.select("doc_id", F.xxhash64("text").alias("key"), F.inline(let(words(F.lower("text")), votes)))
+    hits = hashed.join(F.broadcast(notices), ["gram", "said"])
     of = ["doc_id", "key", "notice", "label", "n_grams"]
     diagonals = hits.withColumn("diagonal", F.col("pos") - F.col("at")).groupBy(*of, "diagonal") \
         .agg(F.min("pos").alias("first"), F.max("pos").alias("last"), F.collect_set("at").alias("at"))

@@ -6,6 +6,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from logmill.llm import licenses, quality, url_filter
 from tests.conftest import data_dir
@@ -80,6 +81,20 @@ def test_license_phrases_equal_plain_search(spark, docs):
         assert set(filter(None, r["base_labels"].split(","))) <= set(r["labels"].split(","))
 
 
+def test_license_votes_compare_words_where_hashes_collide(spark, docs, monkeypatch):
+    notices = spark.createDataFrame([(100 + i, f"before {text} after") for i, (_, text) in enumerate(licenses.NOTICES)],
+                                    "doc_id long, text string")
+    rows = docs.select("doc_id", "text").unionByName(notices)
+    want = sorted(map(str, licenses.scanned(rows).collect()))
+    hashes = licenses.run_hashes
+    monkeypatch.setattr(licenses, "run_hashes", lambda ws, n: F.transform(hashes(ws, n), lambda h: F.pmod(h, F.lit(8))))
+    assert sorted(map(str, licenses.scanned(rows).collect())) == want
+
+
+def test_license_scan_of_no_documents_is_empty(spark):
+    assert licenses.scanned(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
 def test_license_notice_with_changed_words_is_found(spark):
     notice = dict((label, text) for label, text in licenses.NOTICES)["bsd"].split()
     notice[7:8] = ["inserted", "words", "here"]
