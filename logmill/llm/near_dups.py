@@ -46,13 +46,15 @@ BRANCHES = 4
 BRANCHINGS = 2
 NODE_MEMBERS = 256
 PERCENT = 80
-#: Common tokens of a node are those in a quarter of about so many of its members; they only steer the branching.
-COMMON_AMONG = 64
+#: Common tokens of a node are those that at least so many percent of its members have.
+COMMON_PERCENT = 25
 #: Members with at most so many percent of tokens that aren't common stay together; those with at least so many branch.
 STAY_PERCENT, BRANCH_PERCENT = 50, 10
 SKETCH = 32
 #: Minwise tokens to branch by: the least ones in each of several orders.
 ORDERS, TOKENS = 8, 4
+#: Stands for the missing tokens of sets with fewer than ``TOKENS`` shingles.
+NO_TOKEN = b"\xff" * 4
 #: Sets in more than one of so many documents are few enough to broadcast.
 HOT_SHARE = 1000
 HASHES_AT_ONCE = 10_000
@@ -131,16 +133,6 @@ def _sketches(n: int):
     return run
 
 
-def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The tokens that a quarter of a node's given members have; a node's rows follow one another."""
-    rows = ((node, tokens) for batch in batches for node, tokens in zip(*(c.to_pylist() for c in batch.columns)))
-    for node, members in groupby(rows, key=itemgetter(0)):
-        sets = [np.frombuffer(tokens, np.uint32) for _, tokens in members]
-        values, count = np.unique(np.concatenate(sets), return_counts=True)
-        common = values[(4 * count >= len(sets)) & (count > 1)]
-        yield pa.RecordBatch.from_arrays([pa.array([node], pa.int64()), pa.array([common.tobytes()], pa.binary())], names=["node", "common"])
-
-
 def _branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Send the members of large nodes to the nodes of their next tokens."""
     for batch in batches:
@@ -323,13 +315,19 @@ def _apart(parted: DataFrame) -> DataFrame:
     return every.unionByName(others).select("node", F.xxhash64("i", "j").alias("block"), "id").distinct()
 
 
+def _common(rows: DataFrame) -> DataFrame:
+    """``node, common``: the tokens that ``COMMON_PERCENT`` of all ``members`` of a node have, one after another."""
+    starts = F.explode(F.lit(list(range(1, 4 * ORDERS * TOKENS, 4))))
+    return rows.select("node", "members", "tokens", starts.alias("start")) \
+        .groupBy("node", "members", F.substring("tokens", F.col("start"), F.lit(4)).alias("token")).count() \
+        .where((100 * F.col("count") >= COMMON_PERCENT * F.col("members")) & (F.col("token") != F.lit(NO_TOKEN))) \
+        .groupBy("node").agg(F.listagg("token").alias("common"))
+
+
 def _branched(loose: DataFrame, signs: DataFrame) -> DataFrame:
     """``node, id`` of the next level for the members of nodes to branch."""
     rows = stored(loose.join(signs.select("id", "tokens"), "id"), "near_dup_loose")
-    few = F.pmod(F.xxhash64("id", "node", F.lit("common")), F.ceil(F.col("members") / COMMON_AMONG)) == 0
-    common = rows.where(few).select("node", "tokens").repartition("node").sortWithinPartitions("node") \
-        .mapInArrow(_common, "node long, common binary")
-    return rows.join(stored(common, "near_dup_common"), "node", "left").select("node", "id", "tokens", "common") \
+    return rows.join(stored(_common(rows), "near_dup_common"), "node", "left").select("node", "id", "tokens", "common") \
         .mapInArrow(_branch, "node long, id long").distinct()
 
 

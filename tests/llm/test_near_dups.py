@@ -64,6 +64,25 @@ def test_links_among_documents_that_share_a_passage(spark, monkeypatch):
     assert {r["doc_id"]: r["component_id"] for r in got} == brute.components(texts, 4)
 
 
+def test_common_tokens_are_counted_over_all_members_of_a_node(spark):
+    """Members meet again by a token that just less than a quarter of their node has, but not by one that a quarter has."""
+    loose, signs, size = [], [], 200
+    for node in range(20):
+        holders = 50 - node % 2
+        for i in range(node * size, (node + 1) * size):
+            tokens = np.arange(32, dtype=np.uint32).reshape(8, 4) + 100 * (i + 1)
+            if i % size < holders:
+                tokens[:, 0] = range(8)
+            loose.append((node, i, size))
+            signs.append((i, tokens.tobytes()))
+    children: dict[int, list[int]] = {}
+    for r in near_dups._branched(spark.createDataFrame(loose, "node long, id long, members long"),
+                                 spark.createDataFrame(signs, "id long, tokens binary")).collect():
+        children.setdefault(r["node"], []).append(r["id"])
+    met = sorted((min(ids) // size, len(ids)) for ids in children.values() if len(ids) > 1)
+    assert met == [(node, 49) for node in range(1, 20, 2) for _ in range(near_dups.BRANCHES)]
+
+
 def test_empty_table(spark):
     assert near_dups.grouped(spark.createDataFrame([], "doc_id long, text string"), 4).count() == 0
 
