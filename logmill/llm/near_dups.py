@@ -54,7 +54,7 @@ SKETCH = 32
 #: Minwise tokens to branch by: the least ones in each of several orders.
 ORDERS, TOKENS = 8, 4
 #: Stands for the missing tokens of sets with fewer than ``TOKENS`` shingles.
-NO_TOKEN = b"\xff" * 4
+NO_TOKEN = 2 ** 32 - 1
 #: Sets in more than one of so many documents are few enough to broadcast.
 HOT_SHARE = 1000
 HASHES_AT_ONCE = 10_000
@@ -133,6 +133,29 @@ def _sketches(n: int):
     return run
 
 
+def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The tokens that ``COMMON_PERCENT`` of the members in a node's block have; a block's rows follow one another."""
+    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+    for (node, _), members in groupby(rows, key=itemgetter(0, 1)):
+        sets = [tokens for _, _, tokens in members]
+        values, count = np.unique(np.frombuffer(b"".join(sets), np.uint32), return_counts=True)
+        often = [v.tobytes() for v in values[(100 * count >= COMMON_PERCENT * len(sets)) & (values != NO_TOKEN)]]
+        yield pa.RecordBatch.from_arrays([pa.array([node] * len(often), pa.int64()), pa.array(often, pa.binary())], names=["node", "token"])
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many of a batch's members have each of the tokens that may be common in their node."""
+    for batch in batches:
+        found = []
+        for (node, size, among), members in groupby(zip(*(c.to_pylist() for c in batch.columns)), key=itemgetter(0, 1, 2)):
+            values, count = np.unique(np.frombuffer(b"".join(tokens for *_, tokens in members), np.uint32), return_counts=True)
+            asked = np.isin(values, np.frombuffer(bytes.fromhex(among), np.uint32))
+            found += [(node, size, v.tobytes(), n) for v, n in zip(values[asked], count[asked].tolist())]
+        kinds = (pa.int64(), pa.int64(), pa.binary(), pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], t) for k, t in enumerate(kinds)],
+                                         names=["node", "members", "token", "count"])
+
+
 def _branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Send the members of large nodes to the nodes of their next tokens."""
     for batch in batches:
@@ -316,17 +339,25 @@ def _apart(parted: DataFrame) -> DataFrame:
 
 
 def _common(rows: DataFrame) -> DataFrame:
-    """``node, common``: the tokens that ``COMMON_PERCENT`` of all ``members`` of a node have, one after another."""
-    starts = F.explode(F.lit(list(range(1, 4 * ORDERS * TOKENS, 4))))
-    return rows.select("node", "members", "tokens", starts.alias("start")) \
-        .groupBy("node", "members", F.substring("tokens", F.col("start"), F.lit(4)).alias("token")).count() \
-        .where((100 * F.col("count") >= COMMON_PERCENT * F.col("members")) & (F.col("token") != F.lit(NO_TOKEN))) \
+    """``node, common``: the tokens that ``COMMON_PERCENT`` of all ``members`` of a node have, one after another.
+
+    Such a token is as common in one of the node's blocks at least.  So only
+    tokens that are common in some block are counted in all of them, and the many
+    tokens that few members have never leave their block.
+    """
+    some = rows.select("node", "block", "tokens").mapInArrow(_frequent, "node long, token binary") \
+        .groupBy("node").agg(F.array_join(F.collect_set(F.hex("token")), "").alias("among"))
+    return rows.join(stored(some, "near_dup_frequent"), "node").select("node", "members", "among", "tokens") \
+        .mapInArrow(_counted, "node long, members long, token binary, count long") \
+        .groupBy("node", "members", "token").agg(F.sum("count").alias("count")) \
+        .where(100 * F.col("count") >= COMMON_PERCENT * F.col("members")) \
         .groupBy("node").agg(F.listagg("token").alias("common"))
 
 
 def _branched(loose: DataFrame, signs: DataFrame) -> DataFrame:
     """``node, id`` of the next level for the members of nodes to branch."""
-    rows = stored(loose.join(signs.select("id", "tokens"), "id"), "near_dup_loose")
+    rows = stored(loose.join(signs.select("id", "tokens"), "id").withColumn("block", _block("all", "members"))
+                  .repartition("node", "block").sortWithinPartitions("node", "block"), "near_dup_loose")
     return rows.join(stored(_common(rows), "near_dup_common"), "node", "left").select("node", "id", "tokens", "common") \
         .mapInArrow(_branch, "node long, id long").distinct()
 

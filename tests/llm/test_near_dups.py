@@ -83,6 +83,32 @@ def test_common_tokens_are_counted_over_all_members_of_a_node(spark):
     assert met == [(node, 49) for node in range(1, 20, 2) for _ in range(near_dups.BRANCHES)]
 
 
+def _shuffled_rows(plan) -> int:
+    """Rows that all shuffles of a finished query wrote."""
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    return (written.get().value() if written.isDefined() else 0) + sum(_shuffled_rows(children.apply(i)) for i in range(children.size()))
+
+
+def test_tokens_of_few_members_stay_in_their_block(spark, monkeypatch):
+    """To count the common tokens of a node, members move, but not each of their tokens."""
+    monkeypatch.setattr(near_dups, "stored", lambda df, job: df)  # one query, so that all of its shuffles are counted
+    rows, size = [], 800
+    for i in range(2 * size):
+        tokens = np.arange(32, dtype=np.uint32) + 100 * (i + 1)
+        tokens[:3] = range(3)
+        rows.append((i // size, i // 200, size, tokens.tobytes()))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        common = near_dups._common(spark.createDataFrame(rows, "node long, block int, members long, tokens binary"))
+        found = {r["node"]: sorted(np.frombuffer(r["common"], np.uint32).tolist()) for r in common.collect()}
+        moved = _shuffled_rows(common._jdf.queryExecution().executedPlan())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert found == {0: [0, 1, 2], 1: [0, 1, 2]}
+    assert 0 < moved < 2 * len(rows)
+
+
 def test_empty_table(spark):
     assert near_dups.grouped(spark.createDataFrame([], "doc_id long, text string"), 4).count() == 0
 
