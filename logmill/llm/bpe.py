@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import base64
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECE_CHARS = 100_000
+#: Results leave a worker after so many texts, so that it never holds those of a whole batch.
+TEXTS_AT_ONCE = 200
 _SAFE = re.compile(r"(?<=\S)\s")
 
 
@@ -59,23 +62,21 @@ def encode(text: str | None, encoding: tiktoken.Encoding) -> bytes:
     return np.array(ids, "<u4").tobytes()
 
 
-def encoded(text: Column, ranks: bytes) -> Column:
-    """Column of packed token ids; null and empty texts have none."""
-    @F.pandas_udf("binary")
-    def run(texts: pd.Series) -> pd.Series:
+def _round_trips(ranks: bytes):
+    """Token ids of each text and the bytes that they stand for, ``TEXTS_AT_ONCE`` at a time."""
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoding = _encoding(ranks)
-        return pd.Series([encode(t, encoding) for t in texts], dtype=object)
-    return run(text)
+        for texts in batches:
+            for at in range(0, len(texts), TEXTS_AT_ONCE):
+                tokens = [encode(t, encoding) for t in texts.slice(at, TEXTS_AT_ONCE).to_pylist()]
+                back = [encoding.decode_bytes(np.frombuffer(x, "<u4").tolist()) for x in tokens]
+                yield pa.StructArray.from_arrays([pa.array(x, pa.binary()) for x in (tokens, back)], names=["tokens", "decoded"])
+    return run
 
 
-def decoded(tokens: Column, ranks: bytes) -> Column:
-    """Column of the bytes that packed token ids stand for."""
-    @F.pandas_udf("binary")
-    def run(packed: pd.Series) -> pd.Series:
-        encoding = _encoding(ranks)
-        return pd.Series([encoding.decode_bytes(np.frombuffer(x or b"", "<u4").tolist()) for x in packed],
-                         dtype=object)
-    return run(tokens)
+def round_trips(text: Column, ranks: bytes) -> Column:
+    """Column of packed token ids (``tokens``) and the bytes they stand for (``decoded``); null and empty texts have none."""
+    return F.arrow_udf(_round_trips(ranks), "tokens binary, decoded binary")(text)
 
 
 def tokenized(docs: DataFrame, ranks_path: str, text_col: str = "text") -> DataFrame:
@@ -85,7 +86,5 @@ def tokenized(docs: DataFrame, ranks_path: str, text_col: str = "text") -> DataF
     ordinary text.  Null counts as empty and has no tokens.  Columns of these
     three names in the input are replaced; all others stay, as do all rows.
     """
-    ranks = read_ranks(ranks_path)
-    return docs.withColumn("tokens", encoded(F.col(text_col), ranks)) \
-        .withColumn("n_tokens", (F.length("tokens") / 4).cast("long")) \
-        .withColumn("decoded", decoded(F.col("tokens"), ranks))
+    both = round_trips(F.col(text_col), read_ranks(ranks_path))
+    return docs.withColumns({"tokens": both["tokens"], "n_tokens": (F.length(both["tokens"]) / 4).cast("long"), "decoded": both["decoded"]})

@@ -7,6 +7,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -54,6 +55,20 @@ def test_tokens_equal_the_librarys_and_decode_to_the_text(spark):
         assert bytes(r["decoded"]) == text.encode() and r["n_tokens"] == len(r["tokens"]) // 4
 
 
+def test_each_text_is_encoded_once(spark):
+    docs = spark.createDataFrame([(1, "one two")], "doc_id long, text string")
+    plan = bpe.tokenized(docs, ranks_path())._jdf.queryExecution().executedPlan().toString()
+    calls = next(line for line in plan.splitlines() if "ArrowEvalPython" in line)
+    assert calls.count("run(") == 1, calls
+
+
+def test_results_leave_a_worker_before_its_batch_is_done():
+    texts = pa.array([None, "", *(f"text {i}" for i in range(2 * bpe.TEXTS_AT_ONCE))])
+    parts = list(bpe._round_trips(bpe.read_ranks(ranks_path()))([texts]))
+    assert [len(x) for x in parts] == [bpe.TEXTS_AT_ONCE, bpe.TEXTS_AT_ONCE, 2]
+    assert [r["decoded"].decode() for part in parts for r in part.to_pylist()] == [t or "" for t in texts.to_pylist()]
+
+
 def test_mix_meets_targets_and_keeps_limits(spark, monkeypatch):
     monkeypatch.setattr(mixing, "DOCS_PER_CHUNK", 64)  # several levels of chunks
     rng = random.Random(2)
